@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from acctlens.functions import email_key, hash_password
 from acctlens.operators.ordered import global_scan
 
-OK = F.col("is_authenticated")
+def _ok():
+    """The log row's success flag."""
+    return F.col("is_authenticated")
 MINUTE_US = 60 * 1_000_000
 
 
@@ -59,7 +61,7 @@ def login_verify_credentials(users: DataFrame,
 
 def known_addresses(sys_log: DataFrame) -> DataFrame:
     """Distinct (user_id, ip_address) pairs of successful log rows."""
-    return (sys_log.where(OK & F.col("user_id").isNotNull()
+    return (sys_log.where(_ok() & F.col("user_id").isNotNull()
                           & F.col("ip_address").isNotNull())
             .select("user_id", "ip_address").distinct())
 
@@ -151,8 +153,8 @@ def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return (sess.groupBy("user_id", "session_start")
             .agg(F.max("attempted_at").alias("session_end"),
                  F.count(F.lit(1)).alias("attempts"),
-                 F.count_if(~OK).alias("failures"),
-                 F.max(OK).alias("succeeded"),
+                 F.count_if(~_ok()).alias("failures"),
+                 F.max(_ok()).alias("succeeded"),
                  F.countDistinct("ip_address").alias("distinct_ips")))
 
 
@@ -169,7 +171,7 @@ def credential_stuffing_ips(sys_log: DataFrame, min_emails: int = 5,
     steps are global scans, so a hot address is spread over many tasks.
     """
     fails = (sys_log.dropDuplicates(["sys_log_id"])
-             .where(~OK & F.col("ip_address").isNotNull())
+             .where(~_ok() & F.col("ip_address").isNotNull())
              .select("sys_log_id", "ip_address", "attempted_at",
                      email_key("email").alias("email_key")))
     prev = global_scan(fails, ["ip_address", "email_key", "attempted_at",

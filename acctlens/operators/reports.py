@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
 
-OK = F.col("is_authenticated")
+def _ok():
+    """The log row's success flag."""
+    return F.col("is_authenticated")
 
 
 def _log_rows(sys_log: DataFrame) -> DataFrame:
@@ -33,8 +35,8 @@ def user_login_counts(users: DataFrame, sys_log: DataFrame) -> DataFrame:
     counts = (_log_rows(sys_log).where(F.col("user_id").isNotNull())
               .groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("attempts"),
-                   F.count_if(OK).alias("successes"),
-                   F.count_if(~OK).alias("failures")))
+                   F.count_if(_ok()).alias("successes"),
+                   F.count_if(~_ok()).alias("failures")))
     out = _accounts(users, "email").join(counts, "user_id", "left")
     out = out.select(
         "user_id", "email",
@@ -50,8 +52,8 @@ def user_last_logins(users: DataFrame, sys_log: DataFrame) -> DataFrame:
     """Latest successful and latest failed login time of every account."""
     last = (sys_log.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.max(F.when(OK, F.col("attempted_at"))).alias("last_success_at"),
-                 F.max(F.when(~OK, F.col("attempted_at"))).alias("last_failure_at")))
+            .agg(F.max(F.when(_ok(), F.col("attempted_at"))).alias("last_success_at"),
+                 F.max(F.when(~_ok(), F.col("attempted_at"))).alias("last_failure_at")))
     return (_accounts(users, "email").join(last, "user_id", "left")
             .select("user_id", "email", "last_success_at", "last_failure_at"))
 
@@ -64,9 +66,9 @@ def login_failure_counters(sys_log: DataFrame) -> DataFrame:
     """
     log = _log_rows(sys_log).withColumn("email_key", email_key("email"))
     order = F.struct("attempted_at", "sys_log_id")
-    last_ok = (log.where(OK).groupBy("email_key")
+    last_ok = (log.where(_ok()).groupBy("email_key")
                .agg(F.max(order).alias("last_ok")))
-    fails = log.where(~OK).join(last_ok, "email_key", "left")
+    fails = log.where(~_ok()).join(last_ok, "email_key", "left")
     fails = fails.where(F.col("last_ok").isNull() | (order > F.col("last_ok")))
     return (fails.groupBy(F.col("email_key").alias("email"))
             .agg(F.count(F.lit(1)).alias("failed_attempts"),
@@ -79,7 +81,7 @@ def last_failed_login(sys_log: DataFrame) -> DataFrame:
     Planned as a top-1 (``TakeOrderedAndProject``): each partition keeps
     its best row and no full sort happens.
     """
-    return (sys_log.where(~OK)
+    return (sys_log.where(~_ok())
             .orderBy(F.col("attempted_at").desc(), F.col("sys_log_id").desc())
             .limit(1)
             .select("sys_log_id", "user_id", "ip_address", "email",
@@ -91,8 +93,8 @@ def daily_login_stats(sys_log: DataFrame) -> DataFrame:
     log = _log_rows(sys_log)
     return (log.groupBy(F.to_date("attempted_at").alias("attempt_date"))
             .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count_if(OK).alias("successes"),
-                 F.count_if(~OK).alias("failures"),
+                 F.count_if(_ok()).alias("successes"),
+                 F.count_if(~_ok()).alias("failures"),
                  F.countDistinct("user_id").alias("distinct_users"),
                  F.countDistinct("ip_address").alias("distinct_ips"),
                  F.countDistinct(email_key("email")).alias("distinct_emails")))
@@ -103,7 +105,7 @@ def ip_failure_report(sys_log: DataFrame) -> DataFrame:
     log = _log_rows(sys_log).where(F.col("ip_address").isNotNull())
     return (log.groupBy("ip_address")
             .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count_if(~OK).alias("failures"),
+                 F.count_if(~_ok()).alias("failures"),
                  F.countDistinct(email_key("email")).alias("distinct_emails"),
                  F.countDistinct("user_id").alias("distinct_users"),
                  F.min("attempted_at").alias("first_seen"),
@@ -113,7 +115,7 @@ def ip_failure_report(sys_log: DataFrame) -> DataFrame:
 def top_attacked_accounts(sys_log: DataFrame, users: DataFrame,
                           k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most failed logins, ranked."""
-    fails = (_log_rows(sys_log).where(~OK & F.col("user_id").isNotNull())
+    fails = (_log_rows(sys_log).where(~_ok() & F.col("user_id").isNotNull())
              .groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("failures"),
                   F.countDistinct("ip_address").alias("distinct_ips")))
@@ -127,7 +129,7 @@ def top_attacked_accounts(sys_log: DataFrame, users: DataFrame,
 
 def new_ip_successes(sys_log: DataFrame) -> DataFrame:
     """First successful login of each account from each address."""
-    log = sys_log.where(OK & F.col("user_id").isNotNull()
+    log = sys_log.where(_ok() & F.col("user_id").isNotNull()
                         & F.col("ip_address").isNotNull())
     first = (log.groupBy("user_id", "ip_address")
              .agg(F.min(F.struct("attempted_at", "sys_log_id")).alias("f")))
@@ -143,7 +145,7 @@ def new_ip_successes(sys_log: DataFrame) -> DataFrame:
 def dormant_users(users: DataFrame, sys_log: DataFrame, as_of: str,
                   days: int = 90) -> DataFrame:
     """Active accounts whose last successful login is older than ``days``."""
-    last = (sys_log.where(OK & F.col("user_id").isNotNull())
+    last = (sys_log.where(_ok() & F.col("user_id").isNotNull())
             .groupBy("user_id")
             .agg(F.max("attempted_at").alias("last_success_at")))
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
@@ -250,9 +252,9 @@ def user_activity_summary(users: DataFrame, sys_log: DataFrame,
     """One profile row per account: login activity and purchases."""
     log = (_log_rows(sys_log).where(F.col("user_id").isNotNull())
            .groupBy("user_id")
-           .agg(F.count_if(OK).alias("successes"),
-                F.count_if(~OK).alias("failures"),
-                F.max(F.when(OK, F.col("attempted_at"))).alias("last_success_at")))
+           .agg(F.count_if(_ok()).alias("successes"),
+                F.count_if(~_ok()).alias("failures"),
+                F.max(F.when(_ok(), F.col("attempted_at"))).alias("last_success_at")))
     from acctlens.operators.orders import order_spend
     buys = order_spend(shop_orders, order_lines)
     acc = _accounts(users, "email")

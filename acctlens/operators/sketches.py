@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OK = F.col("is_authenticated")
+def _ok():
+    """The log row's success flag."""
+    return F.col("is_authenticated")
 
 
 def distinct_ips_approx(sys_log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -66,7 +68,7 @@ def heavy_hitter_ips(sys_log: DataFrame, share: float = 0.01) -> DataFrame:
     The per-address failure counts are exact: partial aggregation makes a
     count per address as cheap as a sketch and needs no error margin.
     """
-    fails = sys_log.where(~OK)
+    fails = sys_log.where(~_ok())
     total = fails.count()
     counts = (fails.where(F.col("ip_address").isNotNull())
               .groupBy("ip_address").agg(F.count(F.lit(1)).alias("est_failures")))

@@ -33,13 +33,15 @@ def split_valid(df: DataFrame, checks: list[tuple[str, Column]]):
     return valid, bad
 
 
-SYS_LOG_CHECKS = [
-    ("email_missing", F.col("email").isNull()),
-    ("attempted_at_missing", F.col("attempted_at").isNull()),
-    ("is_authenticated_missing", F.col("is_authenticated").isNull()),
-    ("email_too_long", F.length("email") > 255),
-    ("ip_address_too_long", F.length("ip_address") > 128),
-]
+def sys_log_checks() -> list[tuple[str, Column]]:
+    """Rules of a valid log row: required fields and length limits."""
+    return [
+        ("email_missing", F.col("email").isNull()),
+        ("attempted_at_missing", F.col("attempted_at").isNull()),
+        ("is_authenticated_missing", F.col("is_authenticated").isNull()),
+        ("email_too_long", F.length("email") > 255),
+        ("ip_address_too_long", F.length("ip_address") > 128),
+    ]
 
 CLEAN_LOG_COLUMNS = ["sys_log_id", "user_id", "ip_address", "email", "email_key",
                      "attempted_at", "is_authenticated", "attempt_date"]
@@ -48,7 +50,7 @@ CLEAN_LOG_COLUMNS = ["sys_log_id", "user_id", "ip_address", "email", "email_key"
 def clean_sys_log(raw: DataFrame):
     """Validate and normalize raw log rows: (clean rows, quarantined rows)."""
     rows = raw.dropDuplicates(["sys_log_id"])
-    valid, bad = split_valid(rows, SYS_LOG_CHECKS)
+    valid, bad = split_valid(rows, sys_log_checks())
     clean = (valid.withColumn("email_key", email_key("email"))
              .withColumn("attempt_date", F.to_date("attempted_at"))
              .select(*CLEAN_LOG_COLUMNS))
@@ -78,11 +80,13 @@ def sys_log_ingest(spark: SparkSession, raw_path: str, out_dir: str) -> DataFram
     return spark.read.parquet(f"{out_dir}/sys_log").select(*CLEAN_LOG_COLUMNS)
 
 
-ATTEMPT_CHECKS = [
-    ("email_missing", F.col("email").isNull()),
-    ("attempted_at_missing", F.col("attempted_at").isNull()),
-    ("email_too_long", F.length("email") > 255),
-]
+def attempt_checks() -> list[tuple[str, Column]]:
+    """Rules of a valid login attempt."""
+    return [
+        ("email_missing", F.col("email").isNull()),
+        ("attempted_at_missing", F.col("attempted_at").isNull()),
+        ("email_too_long", F.length("email") > 255),
+    ]
 CLEAN_ATTEMPT_COLUMNS = ["attempt_id", "email", "email_key", "password",
                          "ip_address", "attempted_at", "attempt_date"]
 
@@ -91,7 +95,7 @@ def login_attempts_ingest(spark: SparkSession, raw_path: str,
                           out_dir: str) -> DataFrame:
     """Load incoming login requests into a clean attempts table."""
     raw = spark.read.schema(SCHEMAS["login_attempts"]).parquet(raw_path)
-    valid, bad = split_valid(raw.dropDuplicates(["attempt_id"]), ATTEMPT_CHECKS)
+    valid, bad = split_valid(raw.dropDuplicates(["attempt_id"]), attempt_checks())
     clean = (valid.withColumn("email_key", email_key("email"))
              .withColumn("attempt_date", F.to_date("attempted_at"))
              .select(*CLEAN_ATTEMPT_COLUMNS))
