@@ -80,6 +80,17 @@ _ROW_SCHEMA = StructType([
     StructField("attempt_id", LongType()),
     StructField("outcome", StringType()),
     StructField("locked_until", TimestampNTZType()),
+    StructField("s1", LongType()), StructField("s2", LongType()),
+    StructField("s3", LongType()), StructField("lu", LongType()),
+])
+
+# State carried per account between runs (stream batches): up to three
+# strike times and the lock deadline, in microseconds.
+STATE_SCHEMA = StructType([
+    StructField("user_id", LongType()),
+    StructField("s1", LongType()), StructField("s2", LongType()),
+    StructField("s3", LongType()), StructField("lu", LongType()),
+    StructField("last_t", TimestampNTZType()),
 ])
 
 _SUMMARY_SCHEMA = StructType([
@@ -159,22 +170,33 @@ def _fold_partitions(starts: dict[int, tuple], emit_rows: bool):
             users = pdf["user_id"].values
             pw = pdf["password_ok"].values
             ip = pdf["ip_ok"].values
+            has_init = "_i_lu" in pdf.columns
+            if has_init:
+                init = pdf[["_i_s1", "_i_s2", "_i_s3", "_i_lu"]].astype(object).values
             outcomes = np.empty(len(pdf), dtype=object)
             locks = np.empty(len(pdf), dtype=np.int64)
+            after = [None] * len(pdf)
             for i in range(len(pdf)):
                 u = int(users[i])
                 if u != user:
-                    user, state = u, EMPTY_STATE
+                    user = u
+                    state = _unpack(*init[i]) if has_init else EMPTY_STATE
                 outcome, state = step(state, int(t[i]), bool(pw[i]), bool(ip[i]))
                 outcomes[i] = outcome
                 locks[i] = state[1]
+                after[i] = _pack(u, state)
             if emit_rows:
                 lock_ts = pd.Series(locks)
                 lock_ts = pd.to_datetime(lock_ts.where(lock_ts != NO_LOCK),
                                          unit="us")
+                packed = pd.DataFrame(after, columns=["u", "s1", "s2", "s3", "lu"])
                 yield pd.DataFrame({"attempt_id": pdf["attempt_id"].values,
                                     "outcome": outcomes,
-                                    "locked_until": lock_ts.values})
+                                    "locked_until": lock_ts.values,
+                                    "s1": packed["s1"].astype("Int64").values,
+                                    "s2": packed["s2"].astype("Int64").values,
+                                    "s3": packed["s3"].astype("Int64").values,
+                                    "lu": packed["lu"].astype("Int64").values})
         if not emit_rows and pid is not None:
             packed = _pack(user, state)
             yield pd.DataFrame([{
@@ -214,35 +236,57 @@ def _settle_starts(frozen: DataFrame, max_passes: int = 64) -> dict[int, tuple]:
     raise RuntimeError("lockout replay did not settle")
 
 
-def replay_judged(judged: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Apply the lockout rule to attempts that carry their checks.
+def fold_judged(judged: DataFrame, init_states: DataFrame | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Fold the attempts of active accounts; keep the state after each row.
 
-    ``judged`` has ``attempt_id, user_id, attempted_at, password_ok,
-    ip_ok, is_active``. Returns ``REPLAY_SCHEMA`` rows.
+    ``judged`` rows must belong to accounts that are active. With
+    ``init_states`` (``STATE_SCHEMA``), an account starts from its stored
+    state instead of an empty one. Returns ``attempt_id, user_id,
+    attempted_at, outcome, locked_until, s1, s2, s3, lu``.
     """
     spark = judged.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    active = judged.where(F.col("user_id").isNotNull()
-                          & F.coalesce(F.col("is_active"), F.lit(False)))
     order = [F.col("user_id"), F.col("attempted_at"), F.col("attempt_id")]
-    ranged = (active.select("attempt_id", "user_id", "attempted_at",
-                            "password_ok", "ip_ok")
-              .repartitionByRange(n, *order)
+    rows = judged.select("attempt_id", "user_id", "attempted_at", "password_ok",
+                         "ip_ok")
+    if init_states is not None:
+        init = init_states.select(
+            "user_id", *[F.col(c).alias(f"_i_{c}") for c in ("s1", "s2", "s3", "lu")])
+        rows = rows.join(init, "user_id", "left")
+    ranged = (rows.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id().cast("long")))
     frozen = _freeze(ranged)
     starts = _settle_starts(frozen)
     folded = frozen.mapInPandas(_fold_partitions(starts, True), _ROW_SCHEMA)
-    folded = folded.join(frozen.select("attempt_id", "user_id", "attempted_at"),
-                         "attempt_id")
-    others = judged.where(F.col("user_id").isNull()
-                          | ~F.coalesce(F.col("is_active"), F.lit(False)))
-    others = others.select(
+    return folded.join(frozen.select("attempt_id", "user_id", "attempted_at"),
+                       "attempt_id")
+
+
+def _is_active():
+    return F.col("user_id").isNotNull() & F.coalesce(F.col("is_active"), F.lit(False))
+
+
+def inactive_outcomes(judged: DataFrame) -> DataFrame:
+    """UNKNOWN_USER and DISABLED rows: they never touch account state."""
+    others = judged.where(~_is_active())
+    return others.select(
         "attempt_id", "user_id", "attempted_at",
         F.when(F.col("user_id").isNull(), F.lit("UNKNOWN_USER"))
         .otherwise(F.lit("DISABLED")).alias("outcome"),
         F.lit(None).cast("timestamp_ntz").alias("locked_until"))
-    return folded.select(*REPLAY_SCHEMA.fieldNames()).unionByName(others)
+
+
+def replay_judged(judged: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Apply the lockout rule to attempts that carry their checks.
+
+    ``judged`` has ``attempt_id, user_id, attempted_at, password_ok,
+    ip_ok, is_active``. Returns ``REPLAY_SCHEMA`` rows.
+    """
+    folded = fold_judged(judged.where(_is_active()), partitions=partitions)
+    return (folded.select(*REPLAY_SCHEMA.fieldNames())
+            .unionByName(inactive_outcomes(judged)))
 
 
 def judge_attempts(users: DataFrame, sys_log: DataFrame,
