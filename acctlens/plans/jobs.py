@@ -457,3 +457,24 @@ def order_value_quantiles(spark, root):
     t = Tables(spark, root)
     return sketches.order_value_quantiles(
         orders.order_totals(t.shop_orders, t.order_lines))
+
+
+# Learned jobs -----------------------------------------------------------------
+
+def user_behavior_clusters(spark, root):
+    from acctlens.operators import models
+    t = Tables(spark, root)
+    return models.user_behavior_clusters(t.users, t.sys_log, t.shop_orders,
+                                         t.order_lines)
+
+
+def product_recommendations(spark, root):
+    from acctlens.operators import models
+    t = Tables(spark, root)
+    return models.product_recommendations(t.shop_orders, t.order_lines, t.products)
+
+
+def login_risk_scores(spark, root):
+    from acctlens.operators import models
+    t = Tables(spark, root)
+    return models.login_risk_scores(t.users, t.sys_log, t.login_attempts)
