@@ -148,7 +148,7 @@ def users_disable(users: DataFrame, account_calls: DataFrame) -> Change:
     ids = (calls_of(account_calls, "disable_user")
            .where(F.col("user_id").isNotNull())
            .select("user_id").distinct().withColumn("_off", F.lit(True)))
-    snap = users.dropDuplicates(["user_id"]).join(ids, "user_id", "left")
+    snap = users.distinct().join(ids, "user_id", "left")
     snap = snap.withColumn(
         "is_active", F.when(F.col("_off"), F.lit(False)).otherwise(F.col("is_active"))
     ).select(*SCHEMAS["users"].fieldNames())
@@ -202,7 +202,7 @@ def reset_codes_issue(users: DataFrame, account_calls: DataFrame,
     """
     calls = calls_of(account_calls, "forgot_password")
     resolved = users_resolve(users, calls)
-    emails = users.dropDuplicates(["user_id"]).select(
+    emails = users.select("user_id", "email").distinct().select(
         F.col("user_id").alias("resolved_user_id"),
         F.col("email").alias("_stored"))
     out = resolved.join(emails, "resolved_user_id", "left")
@@ -321,8 +321,7 @@ def syslog_append(sys_log: DataFrame, replay: DataFrame,
     exactly when its outcome is SUCCESS. Existing rows are untouched; the
     new snapshot is the old log plus the new rows.
     """
-    att = login_attempts.dropDuplicates(["attempt_id"]).select(
-        "attempt_id", "ip_address", "email")
+    att = login_attempts.select("attempt_id", "ip_address", "email").distinct()
     rows = replay.select("attempt_id", "user_id", "attempted_at",
                          (F.col("outcome") == "SUCCESS").alias("is_authenticated")
                          ).join(att, "attempt_id")

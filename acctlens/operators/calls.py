@@ -25,7 +25,7 @@ OUTCOME_COLUMNS = ["call_id", "proc", "outcome", "user_id"]
 def account_calls_apply(users: DataFrame, account_calls: DataFrame,
                         shop_orders: DataFrame, sys_log: DataFrame) -> accounts.Change:
     """One outcome per call and the final accounts and log snapshots."""
-    calls = account_calls.dropDuplicates(["call_id"])
+    calls = account_calls.distinct()
     added = accounts.users_add(users, calls)
     created = (added.outcomes.where(F.col("outcome") == "ADDED")
                .join(calls.select("call_id", "called_at"), "call_id")

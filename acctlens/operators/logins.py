@@ -36,7 +36,7 @@ def accounts_by_email(users: DataFrame) -> DataFrame:
 
 def distinct_attempts(login_attempts: DataFrame) -> DataFrame:
     """Attempts with redelivered copies collapsed (copies share the id)."""
-    return login_attempts.dropDuplicates(["attempt_id"])
+    return login_attempts.distinct()
 
 
 def login_verify_credentials(users: DataFrame,
@@ -134,10 +134,9 @@ def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     and then its session start; the aggregation per session is a plain
     ``groupBy`` with map-side partial aggregation.
     """
-    rows = (sys_log.dropDuplicates(["sys_log_id"])
-            .where(F.col("user_id").isNotNull())
-            .select("sys_log_id", "user_id", "attempted_at", "ip_address",
-                    "is_authenticated"))
+    rows = (sys_log.select("sys_log_id", "user_id", "attempted_at", "ip_address",
+                           "is_authenticated").distinct()
+            .where(F.col("user_id").isNotNull()))
     order = ["user_id", "attempted_at", "sys_log_id"]
     prev = global_scan(rows, order, {
         "_prev": ("max", F.struct("user_id", "attempted_at"), False)})
@@ -170,7 +169,8 @@ def credential_stuffing_ips(sys_log: DataFrame, min_emails: int = 5,
     a running sum of +1/-1 events per address, read at each failure. Both
     steps are global scans, so a hot address is spread over many tasks.
     """
-    fails = (sys_log.dropDuplicates(["sys_log_id"])
+    fails = (sys_log.select("sys_log_id", "ip_address", "attempted_at", "email",
+                            "is_authenticated").distinct()
              .where(~_ok() & F.col("ip_address").isNotNull())
              .select("sys_log_id", "ip_address", "attempted_at",
                      email_key("email").alias("email_key")))

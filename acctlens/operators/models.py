@@ -77,7 +77,7 @@ def product_recommendations(shop_orders: DataFrame, order_lines: DataFrame,
     bought, so removing a buyer's own products always leaves ``k``
     candidates when the catalog has them.
     """
-    bought = (distinct_lines(order_lines).join(
+    bought = (distinct_lines(order_lines, "order_id", "product_id", "quantity").join(
         shop_orders.select("order_id", "user_id").where(F.col("user_id").isNotNull()),
         "order_id")
         .groupBy("user_id", "product_id")
@@ -111,7 +111,9 @@ def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFra
     address and the same normalized email. With ``loo`` (training on the
     log itself) each row's own outcome is left out of its rates.
     """
-    log = sys_log.dropDuplicates(["sys_log_id"]).withColumn("_ek", email_key("email"))
+    log = (sys_log.select("sys_log_id", "user_id", "ip_address", "email",
+                          "is_authenticated").distinct()
+           .withColumn("_ek", email_key("email")))
     fail = (~F.col("is_authenticated")).cast("double")
     by_ip = log.groupBy("ip_address").agg(F.count(F.lit(1)).alias("ip_n"),
                                            F.sum(fail).alias("ip_f"))
@@ -147,7 +149,7 @@ RISK_FEATURES = ["ip_fail_rate", "email_fail_rate", "ip_volume", "known_address"
 
 def train_risk_model(sys_log: DataFrame, seed: int = 7):
     """Logistic regression of a log row failing on its history features."""
-    log = sys_log.dropDuplicates(["sys_log_id"]).withColumn(
+    log = sys_log.distinct().withColumn(
         "label", (~F.col("is_authenticated")).cast("double"))
     feats = _attempt_features(log, sys_log, loo=True)
     pipe = Pipeline(stages=[

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from acctlens.functions import line_amount
 from acctlens.operators.ordered import global_position
+from acctlens.sources.tables import unique_rows
 
 MONEY_SUM = "decimal(38,2)"
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines with exported copies collapsed (copies share the id)."""
-    return order_lines.dropDuplicates(["order_line_id"])
+def distinct_lines(order_lines: DataFrame, *cols: str) -> DataFrame:
+    """Order lines with delivered copies collapsed, keeping ``cols``.
+
+    Copies share the line id and are identical, so a ``distinct`` over the
+    needed columns is exact and reads only those columns.
+    """
+    cols = cols or tuple(order_lines.columns)
+    return unique_rows(order_lines, "order_line_id", *cols)
 
 
 def per_order_lines(order_lines: DataFrame) -> DataFrame:
     """Per order: number of lines, units and exact line total."""
-    return (distinct_lines(order_lines).groupBy("order_id")
+    return (distinct_lines(order_lines, "order_id", "quantity", "unit_price")
+            .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").alias("units"),
                  F.sum(line_amount()).cast(MONEY_SUM).alias("line_total")))
@@ -37,7 +44,7 @@ def order_details(shop_orders: DataFrame, users: DataFrame,
                   delivery_options: DataFrame,
                   payment_methods: DataFrame) -> DataFrame:
     """Each order with its buyer's email, delivery option and payment method."""
-    buyers = users.dropDuplicates(["user_id"]).select("user_id", "email")
+    buyers = unique_rows(users, "user_id", "email")
     delivery = delivery_options.select(
         F.col("delivery_id").alias("delivery_option"), "delivery_type",
         "delivery_price")
@@ -64,7 +71,9 @@ def order_line_details(order_lines: DataFrame, shop_orders: DataFrame,
                               F.col("product_name").alias("catalog_name"),
                               F.col("unit_price").alias("list_price"))
     depots = warehouse.select("warehouse_id", "warehouse_name")
-    out = (distinct_lines(order_lines).join(orders, "order_id")
+    out = (distinct_lines(order_lines, "order_id", "product_id", "product_name",
+                          "quantity", "unit_price", "shipped_date", "warehouse_id")
+           .join(orders, "order_id")
            .join(catalog, "product_id")
            .join(depots, "warehouse_id", "left"))
     return out.select("order_line_id", "order_id", "order_date", "user_id",
@@ -114,7 +123,8 @@ def revenue_by_day(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 def revenue_by_product(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per product seen on lines."""
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, "product_id", "order_id", "quantity",
+                           "unit_price")
     per_product_order = (lines.groupBy("product_id", "order_id")
                          .agg(F.sum("quantity").alias("units"),
                               F.sum(line_amount()).alias("revenue")))
@@ -131,7 +141,8 @@ def revenue_by_product(order_lines: DataFrame, products: DataFrame) -> DataFrame
 def revenue_by_supplier_country(order_lines: DataFrame, products: DataFrame,
                                 suppliers: DataFrame) -> DataFrame:
     """Lines, units and revenue per supplier country (lower-cased, trimmed)."""
-    per_product = (distinct_lines(order_lines).groupBy("product_id")
+    per_product = (distinct_lines(order_lines, "product_id", "quantity", "unit_price")
+                   .groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.sum("quantity").alias("units"),
                         F.sum(line_amount()).alias("revenue")))
@@ -200,7 +211,8 @@ def top_products(order_lines: DataFrame, products: DataFrame,
 def fulfilled_orders_unshipped(shop_orders: DataFrame,
                                order_lines: DataFrame) -> DataFrame:
     """Orders marked fulfilled that still have lines with no ship date."""
-    per_order = (distinct_lines(order_lines).groupBy("order_id")
+    per_order = (distinct_lines(order_lines, "order_id", "shipped_date")
+                 .groupBy("order_id")
                  .agg(F.count_if(F.col("shipped_date").isNull())
                       .alias("unshipped_lines"),
                       F.count(F.lit(1)).alias("lines"))
@@ -214,7 +226,8 @@ def line_price_drift(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines charged at a price other than the product's list price."""
     catalog = products.select("product_id",
                               F.col("unit_price").alias("list_price"))
-    out = distinct_lines(order_lines).join(catalog, "product_id")
+    out = distinct_lines(order_lines, "product_id", "unit_price").join(
+        catalog, "product_id")
     return (out.where(F.col("unit_price") != F.col("list_price"))
             .select("order_line_id", "product_id", "unit_price", "list_price",
                     (F.col("unit_price") - F.col("list_price"))
@@ -232,7 +245,8 @@ def orders_without_lines(shop_orders: DataFrame,
 def warehouse_shipments(order_lines: DataFrame,
                         warehouse: DataFrame) -> DataFrame:
     """Shipped lines and units per warehouse and month of shipping."""
-    shipped = distinct_lines(order_lines).where(F.col("shipped_date").isNotNull())
+    shipped = distinct_lines(order_lines, "warehouse_id", "shipped_date", "quantity") \
+        .where(F.col("shipped_date").isNotNull())
     per_month = (shipped.groupBy("warehouse_id",
                                  F.trunc("shipped_date", "month").alias("month"))
                  .agg(F.count(F.lit(1)).alias("lines"),

@@ -358,7 +358,7 @@ def account_status_as_of(users: DataFrame, replay: DataFrame, at: str) -> DataFr
                                | F.col("locked_until").isNotNull()))
     latest = deciding.groupBy("user_id").agg(
         F.max_by("outcome", F.struct("attempted_at", "attempt_id")).alias("_last"))
-    acc = users.dropDuplicates(["user_id"]).select("user_id", "is_active")
+    acc = users.select("user_id", "is_active").distinct()
     out = acc.join(latest, "user_id", "left")
     active = (F.coalesce(F.col("is_active"), F.lit(False))
               & (F.col("_last").isNull() | (F.col("_last") == "SUCCESS")))

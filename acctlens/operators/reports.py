@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
+from acctlens.sources.tables import unique_rows
 
 def _ok():
     """The log row's success flag."""
     return F.col("is_authenticated")
 
 
-def _log_rows(sys_log: DataFrame) -> DataFrame:
-    return sys_log.dropDuplicates(["sys_log_id"])
+def _log_rows(sys_log: DataFrame, *cols: str) -> DataFrame:
+    return unique_rows(sys_log, "sys_log_id", *cols)
 
 
 def _accounts(users: DataFrame, *cols: str) -> DataFrame:
-    return users.dropDuplicates(["user_id"]).select("user_id", *cols)
+    return unique_rows(users, "user_id", *cols)
 
 
 def user_login_counts(users: DataFrame, sys_log: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def user_login_counts(users: DataFrame, sys_log: DataFrame) -> DataFrame:
     Accounts with no log rows get zero counts and a NULL rate; log rows
     without an account id are ignored.
     """
-    counts = (_log_rows(sys_log).where(F.col("user_id").isNotNull())
+    counts = (_log_rows(sys_log, "user_id", "is_authenticated")
+              .where(F.col("user_id").isNotNull())
               .groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("attempts"),
                    F.count_if(_ok()).alias("successes"),
@@ -64,7 +66,8 @@ def login_failure_counters(sys_log: DataFrame) -> DataFrame:
     The last success per email is found by an aggregate and joined back
     to the failures, so no email's history has to sit in one window.
     """
-    log = _log_rows(sys_log).withColumn("email_key", email_key("email"))
+    log = _log_rows(sys_log, "email", "attempted_at", "is_authenticated") \
+        .withColumn("email_key", email_key("email"))
     order = F.struct("attempted_at", "sys_log_id")
     last_ok = (log.where(_ok()).groupBy("email_key")
                .agg(F.max(order).alias("last_ok")))
@@ -90,7 +93,8 @@ def last_failed_login(sys_log: DataFrame) -> DataFrame:
 
 def daily_login_stats(sys_log: DataFrame) -> DataFrame:
     """Attempts, outcomes and distinct users, addresses and emails per day."""
-    log = _log_rows(sys_log)
+    log = _log_rows(sys_log, "attempted_at", "is_authenticated", "user_id",
+                    "ip_address", "email")
     return (log.groupBy(F.to_date("attempted_at").alias("attempt_date"))
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if(_ok()).alias("successes"),
@@ -102,7 +106,8 @@ def daily_login_stats(sys_log: DataFrame) -> DataFrame:
 
 def ip_failure_report(sys_log: DataFrame) -> DataFrame:
     """Profile of every source address: volume, failures, targets, period."""
-    log = _log_rows(sys_log).where(F.col("ip_address").isNotNull())
+    log = _log_rows(sys_log, "ip_address", "is_authenticated", "email", "user_id",
+                    "attempted_at").where(F.col("ip_address").isNotNull())
     return (log.groupBy("ip_address")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if(~_ok()).alias("failures"),
@@ -115,7 +120,8 @@ def ip_failure_report(sys_log: DataFrame) -> DataFrame:
 def top_attacked_accounts(sys_log: DataFrame, users: DataFrame,
                           k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most failed logins, ranked."""
-    fails = (_log_rows(sys_log).where(~_ok() & F.col("user_id").isNotNull())
+    fails = (_log_rows(sys_log, "user_id", "is_authenticated", "ip_address")
+             .where(~_ok() & F.col("user_id").isNotNull())
              .groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("failures"),
                   F.countDistinct("ip_address").alias("distinct_ips")))
@@ -149,7 +155,7 @@ def dormant_users(users: DataFrame, sys_log: DataFrame, as_of: str,
             .groupBy("user_id")
             .agg(F.max("attempted_at").alias("last_success_at")))
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
-    accounts = (users.dropDuplicates(["user_id"])
+    accounts = (_accounts(users, "email", "is_active")
                 .where(F.col("is_active").isNull() | F.col("is_active"))
                 .select("user_id", "email"))
     out = accounts.join(last, "user_id", "left")
@@ -159,7 +165,7 @@ def dormant_users(users: DataFrame, sys_log: DataFrame, as_of: str,
 
 def log_email_mismatch(sys_log: DataFrame, users: DataFrame) -> DataFrame:
     """Log rows whose account id does not belong to the typed email."""
-    log = _log_rows(sys_log).where(F.col("user_id").isNotNull())
+    log = _log_rows(sys_log, "user_id", "email").where(F.col("user_id").isNotNull())
     acc = _accounts(users, "email").withColumnRenamed("email", "account_email")
     out = log.join(acc, "user_id", "left")
     bad = (F.col("account_email").isNull()
@@ -171,8 +177,7 @@ def log_email_mismatch(sys_log: DataFrame, users: DataFrame) -> DataFrame:
 
 def email_collisions(users: DataFrame) -> DataFrame:
     """Accounts whose emails are equal apart from case or trailing spaces."""
-    acc = (users.dropDuplicates(["user_id"]).select("user_id", "email")
-           .withColumn("email_key", email_key("email")))
+    acc = _accounts(users, "email").withColumn("email_key", email_key("email"))
     shared = (acc.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts"))
               .where(F.col("accounts") > 1))
     return acc.join(shared, "email_key").select("user_id", "email", "email_key",
@@ -182,7 +187,8 @@ def email_collisions(users: DataFrame) -> DataFrame:
 def unknown_email_attempts(users: DataFrame,
                            login_attempts: DataFrame) -> DataFrame:
     """Login attempts on emails that belong to no account, per email."""
-    att = (login_attempts.dropDuplicates(["attempt_id"])
+    att = (unique_rows(login_attempts, "attempt_id", "email", "ip_address",
+                       "attempted_at")
            .withColumn("email_key", email_key("email")))
     known = users.select(email_key("email").alias("email_key")).distinct()
     return (att.join(known, "email_key", "left_anti").groupBy("email_key")
@@ -215,7 +221,7 @@ def users_by_street_name(users: DataFrame,
 
 
 def _lookup(users: DataFrame, column: str, value: str | None) -> DataFrame:
-    acc = users.dropDuplicates(["user_id"])
+    acc = _accounts(users, *USER_LISTING[1:])
     if value is None:
         return acc.orderBy(column, "user_id").select(*USER_LISTING)
     return acc.where(_match_ci(column, value)).select(*USER_LISTING)
@@ -224,7 +230,7 @@ def _lookup(users: DataFrame, column: str, value: str | None) -> DataFrame:
 def users_by_postal_code(users: DataFrame, lo: str | None = None,
                          hi: str | None = None) -> DataFrame:
     """Users whose trimmed postal code lies in ``[lo, hi)`` in code-point order."""
-    acc = users.dropDuplicates(["user_id"])
+    acc = _accounts(users, *USER_LISTING[1:])
     if lo is None and hi is None:
         return acc.orderBy("postal_code", "user_id").select(*USER_LISTING)
     code = F.regexp_replace(F.col("postal_code"), r"^\s+|\s+$", "")
@@ -238,9 +244,9 @@ def users_by_postal_code(users: DataFrame, lo: str | None = None,
 
 def syslog_by_email(sys_log: DataFrame, value: str | None = None) -> DataFrame:
     """Every log row for one email, whether or not the email has an account."""
-    log = _log_rows(sys_log)
     cols = ["sys_log_id", "user_id", "ip_address", "email", "attempted_at",
             "is_authenticated"]
+    log = _log_rows(sys_log, *cols)
     if value is None:
         return log.orderBy(email_key("email"), "sys_log_id").select(*cols)
     return log.where(_match_ci("email", value)).select(*cols)
@@ -250,7 +256,8 @@ def user_activity_summary(users: DataFrame, sys_log: DataFrame,
                           shop_orders: DataFrame,
                           order_lines: DataFrame) -> DataFrame:
     """One profile row per account: login activity and purchases."""
-    log = (_log_rows(sys_log).where(F.col("user_id").isNotNull())
+    log = (_log_rows(sys_log, "user_id", "is_authenticated", "attempted_at")
+           .where(F.col("user_id").isNotNull())
            .groupBy("user_id")
            .agg(F.count_if(_ok()).alias("successes"),
                 F.count_if(~_ok()).alias("failures"),

@@ -46,7 +46,7 @@ def attempt_count_quantiles(sys_log: DataFrame,
     rank error is at most count / ``accuracy``.
     """
     per_user = (sys_log.where(F.col("user_id").isNotNull())
-                .dropDuplicates(["sys_log_id"]).groupBy("user_id")
+                .select("sys_log_id", "user_id").distinct().groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
     out = _quantile_rows(per_user, "n", list(qs), accuracy)
     return out.select(F.col("q").cast("double"), F.col("value").cast("bigint"))
@@ -86,6 +86,6 @@ def sys_log_sample(sys_log: DataFrame, fraction: float = 0.01,
     """
     scale = 1 << 53
     u = F.pmod(F.xxhash64(F.col("sys_log_id"), F.lit(seed)), F.lit(scale)) / float(scale)
-    return (sys_log.where(u < fraction).dropDuplicates(["sys_log_id"])
+    return (sys_log.where(u < fraction).distinct()
             .select("sys_log_id", "user_id", "ip_address", "email",
                     "attempted_at", "is_authenticated"))

@@ -49,7 +49,7 @@ CLEAN_LOG_COLUMNS = ["sys_log_id", "user_id", "ip_address", "email", "email_key"
 
 def clean_sys_log(raw: DataFrame):
     """Validate and normalize raw log rows: (clean rows, quarantined rows)."""
-    rows = raw.dropDuplicates(["sys_log_id"])
+    rows = raw.distinct()
     valid, bad = split_valid(rows, sys_log_checks())
     clean = (valid.withColumn("email_key", email_key("email"))
              .withColumn("attempt_date", F.to_date("attempted_at"))
@@ -95,7 +95,7 @@ def login_attempts_ingest(spark: SparkSession, raw_path: str,
                           out_dir: str) -> DataFrame:
     """Load incoming login requests into a clean attempts table."""
     raw = spark.read.schema(SCHEMAS["login_attempts"]).parquet(raw_path)
-    valid, bad = split_valid(raw.dropDuplicates(["attempt_id"]), attempt_checks())
+    valid, bad = split_valid(raw.distinct(), attempt_checks())
     clean = (valid.withColumn("email_key", email_key("email"))
              .withColumn("attempt_date", F.to_date("attempted_at"))
              .select(*CLEAN_ATTEMPT_COLUMNS))
@@ -119,10 +119,10 @@ def orders_ingest(spark: SparkSession, orders_path: str, lines_path: str,
     the quarantine folder. Notes are kept whole.
     """
     orders = (spark.read.schema(SCHEMAS["shop_orders"]).parquet(orders_path)
-              .dropDuplicates(["order_id"])
+              .distinct()
               .withColumn("order_month", F.trunc("order_date", "month")))
     lines = (spark.read.schema(SCHEMAS["order_lines"]).parquet(lines_path)
-             .dropDuplicates(["order_line_id"]))
+             .distinct())
     months = orders.select("order_id", "order_month",
                            F.lit(True).alias("_has_order"))
     joined = lines.join(months, "order_id", "left")
@@ -154,7 +154,7 @@ def table_write_clustered(sys_log: DataFrame, path: str,
     """
     spark = sys_log.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (sys_log.dropDuplicates(["sys_log_id"])
+    rows = (sys_log.distinct()
             .withColumn("email_key", email_key("email")))
     laid = (rows.repartitionByRange(n, "email_key", "sys_log_id")
             .sortWithinPartitions("email_key", "sys_log_id")

@@ -20,13 +20,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read one table with its declared names and types, collapsing repeats.
 
-    Exported repeats of a row are exact copies that share the primary
-    key, so collapsing on the key is the same as a full ``distinct`` but
-    hashes one column instead of all of them. Map-side partial
-    aggregation drops most copies before the shuffle.
+    Exported repeats of a row are exact copies, so a ``distinct`` collapses
+    them to one row per key. It is planned as a hash aggregate with a
+    map-side partial step that drops most copies before the shuffle; a
+    dedup on the key alone would keep a ``first()`` of every string column,
+    which Spark can only do by sorting.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return df.dropDuplicates([PRIMARY_KEYS[name]])
+    return df.distinct()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,9 +35,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table_scan(spark, name, table_path(root, name))
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """Collapse copies that share ``key`` (they are identical rows)."""
-    return df.dropDuplicates([key])
+def unique_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
+    """One row per ``key`` with the columns ``cols``.
+
+    Rows that share the key are identical copies, so a ``distinct`` over
+    the needed columns collapses them; projecting first lets the scan read
+    only those columns, and the hash aggregate never sorts.
+    """
+    return df.select(*dict.fromkeys([key, *cols])).distinct()
 
 
 def non_null(df: DataFrame, *cols: str) -> DataFrame:

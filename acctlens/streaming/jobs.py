@@ -59,7 +59,7 @@ class OrderedStream:
         also serves to recognize redelivered copies: copies share id and
         event time, so the lookup only touches the dates in the batch.
         """
-        fresh = (batch.dropDuplicates([self.id_col])
+        fresh = (batch.distinct()
                  .withColumn("_date", F.to_date(self.time_col)))
         seen = self.store.read("rows", self.rows_schema, upto=batch_id - 1)
         fresh = fresh.join(seen.select(self.id_col, "_date"),
@@ -175,11 +175,10 @@ class OrderRevenueStream:
     def __init__(self, spark: SparkSession, root: str, shop_orders: DataFrame):
         self.spark, self.store = spark, BatchStore(spark, root)
         self.orders = shop_orders.select(
-            "order_id", F.to_date("order_date").alias("order_day")).dropDuplicates(
-            ["order_id"])
+            "order_id", F.to_date("order_date").alias("order_day")).distinct()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["order_line_id"]).join(self.orders, "order_id")
+        lines = batch.distinct().join(self.orders, "order_id")
         seen_schema = StructType([StructField("order_line_id", LongType()),
                                   StructField("order_day", DateType())])
         seen = self.store.read("lines", seen_schema, upto=batch_id - 1)
