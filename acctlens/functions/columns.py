@@ -52,3 +52,52 @@ def line_amount(quantity: Column | str = "quantity",
     """Exact amount of an order line: quantity times the charged price."""
     return (_col(quantity).cast(DecimalType(10, 0))
             * _col(unit_price)).cast(DecimalType(38, 2))
+
+
+# An (event time, id) pair packed into one decimal that sorts like the
+# pair, so "latest row by time, then id" is a plain min/max that Spark
+# computes with a hash aggregate (a struct would force a sort).
+_ID_SHIFT = 1 << 63          # ids become non-negative
+_ID_SPAN = 10 ** 20          # room for any shifted 64-bit id
+KEY_TYPE = DecimalType(38, 0)
+
+
+def _dec(value: int) -> Column:
+    return F.lit(str(value)).cast(KEY_TYPE)
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, free of time zones."""
+    t = _col(c)
+    days = F.unix_date(F.to_date(t)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
+def micros_ntz(c: Column | str) -> Column:
+    """Inverse of :func:`ntz_micros`."""
+    return F.timestamp_add("MICROSECOND", _col(c),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def order_key(time: Column | str, row_id: Column | str) -> Column:
+    """Sortable decimal of (time, id)."""
+    shifted = _col(row_id).cast(KEY_TYPE) + _dec(_ID_SHIFT)
+    return (ntz_micros(time).cast(KEY_TYPE) * _dec(_ID_SPAN)
+            + shifted).cast(KEY_TYPE)
+
+
+def key_id(key: Column | str) -> Column:
+    """The id packed in an :func:`order_key`."""
+    k = _col(key)
+    return (F.pmod(k, _dec(_ID_SPAN))
+            - _dec(_ID_SHIFT)).cast("long")
+
+
+def key_time(key: Column | str) -> Column:
+    """The time packed in an :func:`order_key`."""
+    k = _col(key)
+    micros = F.floor(k / _dec(_ID_SPAN)).cast("long")
+    return micros_ntz(micros)

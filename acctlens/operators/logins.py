@@ -23,15 +23,14 @@ MINUTE_US = 60 * 1_000_000
 def accounts_by_email(users: DataFrame) -> DataFrame:
     """One account per normalized email: the lowest user_id wins.
 
-    A single aggregate; the minimum of a struct that starts with
-    ``user_id`` carries that account's other columns along.
+    A hash aggregate picks the id and a join on the id brings back the
+    account's columns (a minimum over a struct of strings would sort).
     """
-    acc = users.select(email_key("email").alias("email_key"), "user_id",
-                       "pwd_hash", "salt", "is_active", "email")
-    best = acc.groupBy("email_key").agg(
-        F.min(F.struct("user_id", "pwd_hash", "salt", "is_active", "email"))
-        .alias("a"))
-    return best.select("email_key", "a.*")
+    acc = users.select("user_id", "pwd_hash", "salt", "is_active", "email").distinct()
+    best = (acc.groupBy(email_key("email").alias("email_key"))
+            .agg(F.min("user_id").alias("user_id")))
+    return best.join(acc, "user_id").select("email_key", "user_id", "pwd_hash",
+                                            "salt", "is_active", "email")
 
 
 def distinct_attempts(login_attempts: DataFrame) -> DataFrame:

@@ -79,23 +79,31 @@ def global_scan(df: DataFrame, order: list[Column | str],
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = _ranged(df, cols, partitions)
     w_all = Window.partitionBy("_pid").orderBy(*cols)
-    local = ranged
-    summary_aggs = []
+    whole = w_all.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (ranged.withColumn("_rn", F.row_number().over(w_all))
+             .withColumn("_cnt", F.count(F.lit(1)).over(whole)))
     for name, (kind, expr, inclusive) in scans.items():
         agg = F.sum if kind == "sum" else F.max
-        frame = w_all.rowsBetween(Window.unboundedPreceding,
-                                  Window.currentRow if inclusive else -1)
-        local = local.withColumn(f"_l_{name}", agg(expr).over(frame))
-        summary_aggs.append(agg(expr).alias(f"_s_{name}"))
-    summary = ranged.groupBy("_pid").agg(*summary_aggs)
+        upto = w_all.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = local.withColumn(f"_i_{name}", agg(expr).over(upto))
+        if not inclusive:
+            local = local.withColumn(f"_l_{name}", agg(expr).over(
+                w_all.rowsBetween(Window.unboundedPreceding, -1)))
+        else:
+            local = local.withColumn(f"_l_{name}", F.col(f"_i_{name}"))
+    # The last row of each partition holds the partition's whole
+    # aggregate: one summary row per partition, with no extra aggregation.
+    summary = local.where(F.col("_rn") == F.col("_cnt")).select(
+        "_pid", *[f"_i_{name}" for name in scans])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, (kind, _expr, _inc) in scans.items():
         agg = F.sum if kind == "sum" else F.max
-        carry_cols.append(agg(f"_s_{name}").over(before).alias(f"_c_{name}"))
-    # One summary row per partition: bounded by the partition count.
+        carry_cols.append(agg(f"_i_{name}").over(before).alias(f"_c_{name}"))
+    # Bounded by the number of partitions, so safe to broadcast.
     carries = summary.select("_pid", *carry_cols)
-    out = local.join(F.broadcast(carries), "_pid")
+    out = local.join(F.broadcast(carries), "_pid").drop(
+        "_rn", "_cnt", *[f"_i_{name}" for name in scans])
     for name, (kind, _expr, _inc) in scans.items():
         loc, car = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if kind == "sum":

@@ -54,6 +54,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from acctlens.functions.columns import order_key
 from acctlens.operators.logins import login_verify_credentials, with_known_ip
 from acctlens.operators.ordered import _freeze
 
@@ -332,14 +333,13 @@ def lockout_intervals(replay: DataFrame) -> DataFrame:
               & (F.col("_lock.user_id") == F.col("user_id"))
               & (F.col("_other").isNull() | (F.col("_other") < F.col("_lock"))))
     members = scanned.where(member)
-    last = F.struct("attempted_at", "attempt_id", "locked_until")
     return (members.groupBy(F.col("_lock.attempt_id").alias("lock_attempt_id"))
-            .agg(F.first("user_id").alias("user_id"),
+            .agg(F.min("user_id").alias("user_id"),
                  F.min(F.col("_lock.attempted_at")).alias("locked_at"),
-                 F.max(last).alias("_last"),
+                 F.max_by("locked_until", order_key("attempted_at", "attempt_id"))
+                 .alias("locked_until"),
                  F.count_if(F.col("outcome") == "LOCKED").alias("blocked_attempts"))
-            .select("lock_attempt_id", "user_id", "locked_at",
-                    F.col("_last.locked_until").alias("locked_until"),
+            .select("lock_attempt_id", "user_id", "locked_at", "locked_until",
                     "blocked_attempts"))
 
 
@@ -357,11 +357,12 @@ def account_status_as_of(users: DataFrame, replay: DataFrame, at: str) -> DataFr
                             & ((F.col("outcome") == "SUCCESS")
                                | F.col("locked_until").isNotNull()))
     latest = deciding.groupBy("user_id").agg(
-        F.max_by("outcome", F.struct("attempted_at", "attempt_id")).alias("_last"))
+        F.max_by(F.col("outcome") == "SUCCESS",
+                 order_key("attempted_at", "attempt_id")).alias("_last_ok"))
     acc = users.select("user_id", "is_active").distinct()
     out = acc.join(latest, "user_id", "left")
     active = (F.coalesce(F.col("is_active"), F.lit(False))
-              & (F.col("_last").isNull() | (F.col("_last") == "SUCCESS")))
+              & F.coalesce(F.col("_last_ok"), F.lit(True)))
     return out.select("user_id", active.alias("effective_active"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
+from acctlens.functions.columns import key_id, key_time, order_key
 from acctlens.sources.tables import unique_rows
 
 def _ok():
@@ -68,7 +69,7 @@ def login_failure_counters(sys_log: DataFrame) -> DataFrame:
     """
     log = _log_rows(sys_log, "email", "attempted_at", "is_authenticated") \
         .withColumn("email_key", email_key("email"))
-    order = F.struct("attempted_at", "sys_log_id")
+    order = order_key("attempted_at", "sys_log_id")
     last_ok = (log.where(_ok()).groupBy("email_key")
                .agg(F.max(order).alias("last_ok")))
     fails = log.where(~_ok()).join(last_ok, "email_key", "left")
@@ -138,13 +139,13 @@ def new_ip_successes(sys_log: DataFrame) -> DataFrame:
     log = sys_log.where(_ok() & F.col("user_id").isNotNull()
                         & F.col("ip_address").isNotNull())
     first = (log.groupBy("user_id", "ip_address")
-             .agg(F.min(F.struct("attempted_at", "sys_log_id")).alias("f")))
+             .agg(F.min(order_key("attempted_at", "sys_log_id")).alias("f")))
     overall = (first.groupBy("user_id")
                .agg(F.min("f").alias("first_overall")))
     return (first.join(overall, "user_id")
             .select("user_id", "ip_address",
-                    F.col("f.sys_log_id").alias("sys_log_id"),
-                    F.col("f.attempted_at").alias("first_success_at"),
+                    key_id("f").alias("sys_log_id"),
+                    key_time("f").alias("first_success_at"),
                     (F.col("f") == F.col("first_overall")).alias("is_first_address")))
 
 
