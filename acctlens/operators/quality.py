@@ -55,13 +55,14 @@ def row_violations(users: DataFrame) -> DataFrame:
 
 
 def _key_dups(df: DataFrame, table: str, column: str, key) -> DataFrame:
-    # Exact copies collapse in the first aggregate (map-side as well), so
-    # the second one counts rows and distinct rows per key value.
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = (whole.withColumn("_k", key).where(F.col("_k").isNotNull())
-               .groupBy("_k").agg(F.sum("_n").alias("rows"),
-                                  F.count(F.lit(1)).alias("distinct_rows"))
-               .where(F.col("rows") > 1))
+    # Count rows per key value first (a cheap partial aggregate on one
+    # column); only rows of repeated values are then compared whole.
+    keyed = df.withColumn("_k", key)
+    repeated = (keyed.where(F.col("_k").isNotNull()).groupBy("_k")
+                .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
+    distinct = (keyed.join(repeated.select("_k"), "_k", "left_semi")
+                .distinct().groupBy("_k").agg(F.count(F.lit(1)).alias("distinct_rows")))
+    per_key = repeated.join(distinct, "_k")
     return per_key.select(F.lit(table).alias("table_name"),
                           F.lit(column).alias("key_column"),
                           F.col("_k").cast("string").alias("key_value"),
@@ -124,25 +125,31 @@ def table_report(tables: dict[str, DataFrame]) -> DataFrame:
     ``rows`` raw rows; ``exact_repeats`` rows minus distinct rows;
     ``repeated_keys`` key values on more than one row; ``null_keys`` rows
     with a NULL key; ``orphan_rows`` rows with a dangling foreign key.
+    Rows with a key value of their own cannot repeat another row, so only
+    rows with a repeated or NULL key are compared whole.
     """
     parts = []
     for name, df in tables.items():
         key = PRIMARY_KEYS[name]
         flagged = orphan_flags(tables, name)
-        whole = flagged.groupBy(*df.columns).agg(
-            F.count(F.lit(1)).alias("_n"), F.max("_orphan").alias("_o"))
-        per_key = whole.groupBy(key).agg(F.sum("_n").alias("_rows"),
-                                         F.count(F.lit(1)).alias("_distinct"),
-                                         F.sum(F.when(F.col("_o"), F.col("_n"))
-                                               .otherwise(0)).alias("_orph"))
-        report = per_key.agg(
-            F.sum("_rows").alias("rows"),
-            (F.sum("_rows") - F.sum("_distinct")).alias("exact_repeats"),
-            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))
-            .alias("repeated_keys"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))),
+        per_key = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.count_if("_orphan").alias("_o"))
+        shared = per_key.where(F.col(key).isNull() | (F.col("_n") > 1)).select(key)
+        suspects = df.join(shared, df[key].eqNullSafe(shared[key]), "left_semi")
+        dup_rows = suspects.distinct().agg(F.count(F.lit(1)).alias("_d"))
+        counts = per_key.agg(
+            F.sum("_n").alias("rows"),
+            F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))
+                  .otherwise(0)).alias("_shared"),
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))),
                        F.lit(0)).alias("null_keys"),
-            F.sum("_orph").alias("orphan_rows"))
+            F.sum("_o").alias("orphan_rows"))
+        # Both sides are single-row aggregates.
+        report = counts.withColumn("_j", F.lit(1)).join(
+            dup_rows.withColumn("_j", F.lit(1)), "_j")
+        report = report.withColumn("exact_repeats",
+                                   F.coalesce(F.col("_shared"), F.lit(0)) - F.col("_d"))
         parts.append(report.select(
             F.lit(name).alias("table_name"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
