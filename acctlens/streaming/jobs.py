@@ -75,8 +75,10 @@ class OrderedStream:
             late = F.coalesce(F.col(self.time_col) < ref - F.lit(self.delay),
                               F.lit(False))
             marked = scanned.withColumn("_late", late).drop("_prev")
+        # Partitioned by event date: the lookup of copies above reads only
+        # the dates present in a batch (dynamic partition pruning).
         self.store.write(marked.select(*self.rows_schema.fieldNames()), "rows",
-                         batch_id)
+                         batch_id, partition="_date")
         rows = self.store.read("rows", self.rows_schema, only=batch_id)
         top = rows.agg(F.max(self.time_col)).first()[0]
         if carried is not None and (top is None or top < carried):
@@ -184,7 +186,8 @@ class OrderRevenueStream:
         seen = self.store.read("lines", seen_schema, upto=batch_id - 1)
         new = lines.join(seen, ["order_line_id", "order_day"], "left_anti")
         self.store.write(new.select("order_line_id", "order_day", "order_id",
-                                    "quantity", "unit_price"), "lines", batch_id)
+                                    "quantity", "unit_price"), "lines", batch_id,
+                         partition="order_day")
         new = self.store.read("lines", StructType(
             seen_schema.fields + [StructField("order_id", LongType()),
                                   StructField("quantity", IntegerType()),
@@ -193,7 +196,7 @@ class OrderRevenueStream:
         pairs = self.store.read("pairs", self.PAIRS, upto=batch_id - 1)
         new_pairs = (new.select("order_day", "order_id").distinct()
                      .join(pairs, ["order_day", "order_id"], "left_anti"))
-        self.store.write(new_pairs, "pairs", batch_id)
+        self.store.write(new_pairs, "pairs", batch_id, partition="order_day")
         delta = new.groupBy("order_day").agg(
             F.sum("quantity").cast("bigint").alias("units"),
             F.sum(line_amount()).cast("decimal(38,2)").alias("revenue"))
