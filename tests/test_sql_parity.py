@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from acctlens.operators import reference_sql, reference_sql_names
-from acctlens.plans import jobs
+from acctlens.plans import jobs, streams
 from tests.compare import assert_same, duckdb_result
 from tests.conftest import data_dir
 
@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_sql(spark, name, scale):
     root = data_dir(scale)
-    got = getattr(jobs, name)(spark, root).toPandas()
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    got = job(spark, root).toPandas()
     want = duckdb_result(root, reference_sql(name))
     assert_same(got, want)
