@@ -6,7 +6,6 @@ import hashlib
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from acctlens.functions import hash_password
 from acctlens.operators import replay

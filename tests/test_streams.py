@@ -14,7 +14,6 @@ from datetime import timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from acctlens.operators import logins, orders, replay, reports
