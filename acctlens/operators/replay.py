@@ -77,8 +77,10 @@ REPLAY_SCHEMA = StructType([
     StructField("locked_until", TimestampNTZType()),
 ])
 
-_ROW_SCHEMA = StructType([
+FOLDED_SCHEMA = StructType([
     StructField("attempt_id", LongType()),
+    StructField("user_id", LongType()),
+    StructField("attempted_at", TimestampNTZType()),
     StructField("outcome", StringType()),
     StructField("locked_until", TimestampNTZType()),
     StructField("s1", LongType()), StructField("s2", LongType()),
@@ -192,6 +194,8 @@ def _fold_partitions(starts: dict[int, tuple], emit_rows: bool):
                                          unit="us")
                 packed = pd.DataFrame(after, columns=["u", "s1", "s2", "s3", "lu"])
                 yield pd.DataFrame({"attempt_id": pdf["attempt_id"].values,
+                                    "user_id": pdf["user_id"].values,
+                                    "attempted_at": pdf["attempted_at"].values,
                                     "outcome": outcomes,
                                     "locked_until": lock_ts.values,
                                     "s1": packed["s1"].astype("Int64").values,
@@ -260,9 +264,7 @@ def fold_judged(judged: DataFrame, init_states: DataFrame | None = None,
               .withColumn("_pid", F.spark_partition_id().cast("long")))
     frozen = _freeze(ranged)
     starts = _settle_starts(frozen)
-    folded = frozen.mapInPandas(_fold_partitions(starts, True), _ROW_SCHEMA)
-    return folded.join(frozen.select("attempt_id", "user_id", "attempted_at"),
-                       "attempt_id")
+    return frozen.mapInPandas(_fold_partitions(starts, True), FOLDED_SCHEMA)
 
 
 def _is_active():

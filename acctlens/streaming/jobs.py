@@ -458,13 +458,7 @@ class LoginReplayStream(OrderedStream):
         active = F.col("user_id").isNotNull() & F.coalesce(F.col("is_active"), F.lit(False))
         folded = replay.fold_judged(due.where(active), states)
         self.store.write(folded, "folded", batch_id)
-        folded = self.store.read("folded", StructType(
-            [StructField("attempt_id", LongType()), StructField("outcome", StringType()),
-             StructField("locked_until", TimestampNTZType()),
-             StructField("s1", LongType()), StructField("s2", LongType()),
-             StructField("s3", LongType()), StructField("lu", LongType()),
-             StructField("user_id", LongType()),
-             StructField("attempted_at", TimestampNTZType())]), only=batch_id)
+        folded = self.store.read("folded", replay.FOLDED_SCHEMA, only=batch_id)
         out = folded.select(*replay.REPLAY_SCHEMA.fieldNames()).unionByName(
             replay.inactive_outcomes(due))
         self.store.write(out, "outcomes", batch_id)
