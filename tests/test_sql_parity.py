@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from acctlens.operators import reference_sql, reference_sql_names
+from acctlens.operators import sql_statement, sql_statement_names
 from acctlens.plans import jobs, streams
 from tests.compare import assert_same, duckdb_result
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_sql(spark, name, scale):
     root = data_dir(scale)
     job = getattr(jobs, name, None) or getattr(streams, name)
     got = job(spark, root).toPandas()
-    want = duckdb_result(root, reference_sql(name))
+    want = duckdb_result(root, sql_statement(name))
     assert_same(got, want)
