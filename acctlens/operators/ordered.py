@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def _freeze(df: DataFrame) -> DataFrame:
@@ -91,10 +92,20 @@ def global_scan(df: DataFrame, order: list[Column | str],
                 w_all.rowsBetween(Window.unboundedPreceding, -1)))
         else:
             local = local.withColumn(f"_l_{name}", F.col(f"_i_{name}"))
-    # The last row of each partition holds the partition's whole
-    # aggregate: one summary row per partition, with no extra aggregation.
-    summary = local.where(F.col("_rn") == F.col("_cnt")).select(
-        "_pid", *[f"_i_{name}" for name in scans])
+    hashable = all(
+        not isinstance(ranged.select(expr).schema[0].dataType, (StructType, ArrayType))
+        for _kind, expr, _inc in scans.values())
+    if hashable:
+        # Numbers: a hash aggregate per partition is cheaper than reading
+        # the last row of a second window pass.
+        summary = ranged.groupBy("_pid").agg(*[
+            (F.sum if kind == "sum" else F.max)(expr).alias(f"_i_{name}")
+            for name, (kind, expr, _inc) in scans.items()])
+    else:
+        # Structs would force a sorted aggregate; the last row of each
+        # partition already holds the partition's whole aggregate.
+        summary = local.where(F.col("_rn") == F.col("_cnt")).select(
+            "_pid", *[f"_i_{name}" for name in scans])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, (kind, _expr, _inc) in scans.items():
