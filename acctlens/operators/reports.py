@@ -253,6 +253,20 @@ def syslog_by_email(sys_log: DataFrame, value: str | None = None) -> DataFrame:
     return log.where(_match_ci("email", value)).select(*cols)
 
 
+def syslog_by_email_key(clustered: DataFrame, value: str) -> DataFrame:
+    """Log rows of one email from the email-clustered log table.
+
+    The table written by ``table_write_clustered`` stores the normalized
+    key, so the comparison is on a plain column: Spark pushes it into the
+    Parquet scan, and the files' min/max statistics skip every file and
+    row group whose key range does not contain the value.
+    """
+    key = email_key(F.lit(value))  # folded to a literal by the optimizer
+    return clustered.where(F.col("email_key") == key).select(
+        "sys_log_id", "user_id", "ip_address", "email", "attempted_at",
+        "is_authenticated")
+
+
 def user_activity_summary(users: DataFrame, sys_log: DataFrame,
                           shop_orders: DataFrame,
                           order_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import itertools
 import math
 import os
@@ -251,6 +253,21 @@ def test_clustered_layout_skips_files(spark):
     assert df.count() == _pd("sys_log").sys_log_id.nunique()
 
 
+def test_clustered_lookup_pushes_the_key(spark):
+    from acctlens.operators.reports import syslog_by_email, syslog_by_email_key
+    root = data_dir(SCALE)
+    clustered = jobs.table_write_clustered(spark, root)
+    value = _pd("users").sort_values("user_id").email.iloc[0].upper() + " "
+    fast = syslog_by_email_key(clustered, value)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        fast.explain("formatted")
+    plan = out.getvalue()
+    assert "PushedFilters" in plan and "email_key" in plan.split("PushedFilters")[1][:300]
+    slow = syslog_by_email(spark.read.parquet(os.path.join(root, "sys_log.parquet")), value)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
 def test_behavior_clusters_nearest_center(spark):
     out = jobs.user_behavior_clusters(spark, data_dir(SCALE)).toPandas()
     assert out.user_id.is_unique
