@@ -101,3 +101,28 @@ def key_time(key: Column | str) -> Column:
     k = _col(key)
     micros = F.floor(k / _dec(_ID_SPAN)).cast("long")
     return micros_ntz(micros)
+
+
+# A (group id, event time) pair packed into one decimal that sorts like
+# the pair: the shifted id above 17 digits of shifted microseconds.
+_TIME_SHIFT = 5 * 10 ** 16   # times from 1811 to 2128 become non-negative
+_TIME_SPAN = 10 ** 17
+
+
+def group_time_key(group_id: Column | str, time: Column | str) -> Column:
+    """Sortable decimal of (group id, time), for running maxima per group."""
+    group = _col(group_id).cast(KEY_TYPE) + _dec(_ID_SHIFT)
+    micros = ntz_micros(time).cast(KEY_TYPE) + _dec(_TIME_SHIFT)
+    return (group * _dec(_TIME_SPAN) + micros).cast(KEY_TYPE)
+
+
+def key_group(key: Column | str) -> Column:
+    """The group id packed in a :func:`group_time_key`."""
+    k = _col(key)
+    return (F.floor(k / _dec(_TIME_SPAN)) - _dec(_ID_SHIFT)).cast("long")
+
+
+def key_group_time(key: Column | str) -> Column:
+    """The time packed in a :func:`group_time_key`."""
+    k = _col(key)
+    return micros_ntz((F.pmod(k, _dec(_TIME_SPAN)) - _dec(_TIME_SHIFT)).cast("long"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key, hash_password
+from acctlens.functions.columns import group_time_key, key_group, key_group_time
 from acctlens.operators.ordered import global_scan
 
 def _ok():
@@ -137,17 +138,18 @@ def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
                            "is_authenticated").distinct()
             .where(F.col("user_id").isNotNull()))
     order = ["user_id", "attempted_at", "sys_log_id"]
-    prev = global_scan(rows, order, {
-        "_prev": ("max", F.struct("user_id", "attempted_at"), False)})
+    # (account, time) packed into one sortable number keeps both scans'
+    # per-slice summaries hash aggregates.
+    packed = group_time_key("user_id", "attempted_at")
+    prev = global_scan(rows, order, {"_prev": ("max", packed, False)})
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     starts = (F.col("_prev").isNull()
-              | (F.col("_prev.user_id") != F.col("user_id"))
-              | (F.col("attempted_at") > F.col("_prev.attempted_at") + gap))
+              | (key_group("_prev") != F.col("user_id"))
+              | (F.col("attempted_at") > key_group_time("_prev") + gap))
     flagged = prev.withColumn("_new", starts).drop("_prev")
     sess = global_scan(flagged, order, {
-        "_start": ("max", F.when(F.col("_new"), F.struct("user_id",
-                                                         "attempted_at")), True)})
-    sess = sess.withColumn("session_start", F.col("_start.attempted_at"))
+        "_start": ("max", F.when(F.col("_new"), packed), True)})
+    sess = sess.withColumn("session_start", key_group_time("_start"))
     return (sess.groupBy("user_id", "session_start")
             .agg(F.max("attempted_at").alias("session_end"),
                  F.count(F.lit(1)).alias("attempts"),
