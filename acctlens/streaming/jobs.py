@@ -26,6 +26,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType,
                                TimestampNTZType)
 
 from acctlens.functions import line_amount
+from acctlens.functions.columns import group_time_key, key_group, key_group_time
 from acctlens.operators import logins, replay
 from acctlens.operators.ordered import global_scan
 from acctlens.sources.ingest import CLEAN_LOG_COLUMNS, clean_sys_log
@@ -374,15 +375,15 @@ class LoginSessionsStream(OrderedStream):
         pool = pool.withColumn("_fid", F.monotonically_increasing_id())
         order = ["user_id", "session_start", "session_end", "_fid"]
         prev = global_scan(pool, order, {
-            "_prev": ("max", F.struct("user_id", "session_end"), False)})
+            "_prev": ("max", group_time_key("user_id", "session_end"), False)})
         gap = F.expr(f"INTERVAL {self.gap} MINUTES")
-        new = (F.col("_prev").isNull() | (F.col("_prev.user_id") != F.col("user_id"))
-               | (F.col("session_start") > F.col("_prev.session_end") + gap))
+        new = (F.col("_prev").isNull() | (key_group("_prev") != F.col("user_id"))
+               | (F.col("session_start") > key_group_time("_prev") + gap))
         flagged = prev.withColumn("_new", new).drop("_prev")
         sess = global_scan(flagged, order, {
-            "_sid": ("max", F.when(F.col("_new"), F.struct("user_id", "session_start")),
-                     True)})
-        merged = sess.groupBy("user_id", F.col("_sid.session_start").alias("session_start")) \
+            "_sid": ("max", F.when(F.col("_new"),
+                                   group_time_key("user_id", "session_start")), True)})
+        merged = sess.groupBy("user_id", key_group_time("_sid").alias("session_start")) \
             .agg(F.max("session_end").alias("session_end"),
                  F.sum("attempts").cast("bigint").alias("attempts"),
                  F.sum("failures").cast("bigint").alias("failures"),
