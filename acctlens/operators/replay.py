@@ -314,9 +314,10 @@ def lockout_intervals(replay: DataFrame) -> DataFrame:
 
     A lock starts at a BAD_IP or BAD_PASSWORD row with a deadline and
     takes the LOCKED rows that follow it until the account's next other
-    row. A running count of lock starts (a global scan, so an attacked
-    account is not one task) numbers the locks; LOCKED rows carry the
-    number of the lock they belong to.
+    row. Every non-LOCKED row opens a segment; a running count of them (a
+    global scan, so an attacked account is not one task) numbers the
+    segments, and the segments opened by a lock start are the locks. An
+    account's first row is never LOCKED, so no segment mixes accounts.
     """
     from acctlens.operators.ordered import global_scan
     rows = replay.where(F.col("user_id").isNotNull()
@@ -324,23 +325,19 @@ def lockout_intervals(replay: DataFrame) -> DataFrame:
                                                 "BAD_PASSWORD", "SUCCESS"))
     is_start = (F.col("outcome").isin("BAD_IP", "BAD_PASSWORD")
                 & F.col("locked_until").isNotNull())
-    key = F.struct("user_id", "attempted_at", "attempt_id")
+    opens = (F.col("outcome") != "LOCKED").cast("long")
     scanned = global_scan(
         rows.withColumn("_start", is_start),
         ["user_id", "attempted_at", "attempt_id"],
-        {"_lock": ("max", F.when(F.col("_start"), key), True),
-         "_other": ("max", F.when(~F.col("_start")
-                                  & (F.col("outcome") != "LOCKED"), key), True)})
-    member = (F.col("_lock").isNotNull()
-              & (F.col("_lock.user_id") == F.col("user_id"))
-              & (F.col("_other").isNull() | (F.col("_other") < F.col("_lock"))))
-    members = scanned.where(member)
-    return (members.groupBy(F.col("_lock.attempt_id").alias("lock_attempt_id"))
-            .agg(F.min("user_id").alias("user_id"),
-                 F.min(F.col("_lock.attempted_at")).alias("locked_at"),
-                 F.max_by("locked_until", order_key("attempted_at", "attempt_id"))
-                 .alias("locked_until"),
-                 F.count_if(F.col("outcome") == "LOCKED").alias("blocked_attempts"))
+        {"_seg": ("sum", opens, True)})
+    locks = (scanned.groupBy("_seg")
+             .agg(F.max(F.when(F.col("_start"), F.col("attempt_id"))).alias("lock_attempt_id"),
+                  F.min("user_id").alias("user_id"),
+                  F.min(F.when(F.col("_start"), F.col("attempted_at"))).alias("locked_at"),
+                  F.max_by("locked_until", order_key("attempted_at", "attempt_id"))
+                  .alias("locked_until"),
+                  F.count_if(F.col("outcome") == "LOCKED").alias("blocked_attempts")))
+    return (locks.where(F.col("lock_attempt_id").isNotNull())
             .select("lock_attempt_id", "user_id", "locked_at", "locked_until",
                     "blocked_attempts"))
 
