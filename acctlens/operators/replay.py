@@ -32,13 +32,16 @@ deadline), which makes a parallel fold cheap:
 2. Each partition folds its slice in order with ``mapInPandas``. The
    first account of a partition may continue from the previous
    partition; its starting state is first guessed as empty.
-3. The final state of each partition's last account (one summary row per
-   partition) gives the true starting state of the next partition.
-   Partitions whose starting state changed are folded again, until no
-   starting state changes. States converge after a few rows (a success,
-   a lock or a 15-minute pause makes the past irrelevant), so this
-   usually takes one extra pass over only the affected partitions.
-4. A last pass emits the outcomes with the settled starting states.
+3. The first pass keeps its outcomes and, per partition, the final
+   state of its last account (one summary row per partition), which is
+   the true starting state of the next partition. Partitions whose
+   starting state changed are folded again, until no starting state
+   changes. States converge after a few rows (a success, a lock or a
+   15-minute pause makes the past irrelevant), so this usually takes one
+   extra pass over only the affected partitions.
+4. Only the partitions that continue an account from the previous one
+   are folded once more with their settled starting state; all others
+   keep the first pass's outcomes.
 """
 
 from __future__ import annotations
@@ -87,6 +90,10 @@ FOLDED_SCHEMA = StructType([
     StructField("s3", LongType()), StructField("lu", LongType()),
 ])
 
+_TAGGED_SCHEMA = StructType(FOLDED_SCHEMA.fields + [
+    StructField("_kind", StringType()), StructField("_pid", LongType()),
+    StructField("_first_user", LongType())])
+
 # State carried per account between runs (stream batches): up to three
 # strike times and the lock deadline, in microseconds.
 STATE_SCHEMA = StructType([
@@ -151,12 +158,17 @@ def _unpack(s1, s2, s3, lu):
     return (strikes, NO_LOCK if lu is None or pd.isna(lu) else int(lu))
 
 
-def _fold_partitions(starts: dict[int, tuple], emit_rows: bool):
+def _fold_partitions(starts: dict[int, tuple], mode: str):
     """Build the ``mapInPandas`` function for one pass.
 
     ``starts`` maps a partition id to (user_id, state): the state its
     first account continues from, when that account spans partitions.
+    ``mode`` is ``"rows"`` (outcomes), ``"summary"`` (one row per
+    partition: first account, last account and its final state) or
+    ``"both"``.
     """
+    emit_rows = mode in ("rows", "both")
+    tagged = mode == "both"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         user, state, pid, first_user = None, EMPTY_STATE, None, None
@@ -193,7 +205,7 @@ def _fold_partitions(starts: dict[int, tuple], emit_rows: bool):
                 lock_ts = pd.to_datetime(lock_ts.where(lock_ts != NO_LOCK),
                                          unit="us")
                 packed = pd.DataFrame(after, columns=["u", "s1", "s2", "s3", "lu"])
-                yield pd.DataFrame({"attempt_id": pdf["attempt_id"].values,
+                out = pd.DataFrame({"attempt_id": pdf["attempt_id"].values,
                                     "user_id": pdf["user_id"].values,
                                     "attempted_at": pdf["attempted_at"].values,
                                     "outcome": outcomes,
@@ -202,29 +214,43 @@ def _fold_partitions(starts: dict[int, tuple], emit_rows: bool):
                                     "s2": packed["s2"].astype("Int64").values,
                                     "s3": packed["s3"].astype("Int64").values,
                                     "lu": packed["lu"].astype("Int64").values})
-        if not emit_rows and pid is not None:
+                if tagged:
+                    out["_kind"] = "R"
+                    out["_pid"] = pid
+                    out["_first_user"] = pd.array([None] * len(out), dtype="Int64")
+                yield out
+        if mode != "rows" and pid is not None:
             packed = _pack(user, state)
-            yield pd.DataFrame([{
+            summary = pd.DataFrame([{
                 "pid": pid, "first_user": first_user, "last_user": packed[0],
                 "s1": packed[1], "s2": packed[2], "s3": packed[3],
                 "lu": packed[4]}]).astype({"s1": "Int64", "s2": "Int64",
                                            "s3": "Int64", "lu": "Int64"})
+            if not tagged:
+                yield summary
+            else:
+                yield pd.DataFrame({
+                    "attempt_id": pd.array([None], dtype="Int64"),
+                    "user_id": summary["last_user"].values,
+                    "attempted_at": pd.Series([pd.NaT], dtype="datetime64[ns]").values,
+                    "outcome": [None], "locked_until":
+                        pd.Series([pd.NaT], dtype="datetime64[ns]").values,
+                    "s1": summary["s1"].values, "s2": summary["s2"].values,
+                    "s3": summary["s3"].values, "lu": summary["lu"].values,
+                    "_kind": ["S"], "_pid": [pid],
+                    "_first_user": pd.array([first_user], dtype="Int64")})
 
     return run
 
 
-def _settle_starts(frozen: DataFrame, max_passes: int = 64) -> dict[int, tuple]:
-    """Find every partition's true starting state (steps 2 and 3)."""
+def _settle_starts(frozen: DataFrame, summaries: dict[int, tuple],
+                   max_passes: int = 64) -> dict[int, tuple]:
+    """Find every partition's true starting state (steps 2 and 3).
+
+    ``summaries`` come from a first pass with no starting states.
+    """
     starts: dict[int, tuple] = {}
-    todo: set[int] | None = None
-    summaries: dict[int, tuple] = {}
     for _ in range(max_passes):
-        data = frozen if todo is None else frozen.where(F.col("_pid").isin(list(todo)))
-        rows = data.mapInPandas(_fold_partitions(starts, False),
-                                _SUMMARY_SCHEMA).collect()
-        for r in rows:
-            summaries[r["pid"]] = (r["first_user"], r["last_user"],
-                                   _unpack(r["s1"], r["s2"], r["s3"], r["lu"]))
         new_starts: dict[int, tuple] = {}
         prev = None
         for pid in sorted(summaries):
@@ -237,7 +263,11 @@ def _settle_starts(frozen: DataFrame, max_passes: int = 64) -> dict[int, tuple]:
         starts = new_starts
         if not changed:
             return starts
-        todo = changed
+        data = frozen.where(F.col("_pid").isin(sorted(changed)))
+        for r in data.mapInPandas(_fold_partitions(starts, "summary"),
+                                  _SUMMARY_SCHEMA).collect():
+            summaries[r["pid"]] = (r["first_user"], r["last_user"],
+                                   _unpack(r["s1"], r["s2"], r["s3"], r["lu"]))
     raise RuntimeError("lockout replay did not settle")
 
 
@@ -263,8 +293,24 @@ def fold_judged(judged: DataFrame, init_states: DataFrame | None = None,
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id().cast("long")))
     frozen = _freeze(ranged)
-    starts = _settle_starts(frozen)
-    return frozen.mapInPandas(_fold_partitions(starts, True), FOLDED_SCHEMA)
+    # First pass: outcomes and per-partition summaries together, kept in
+    # the checkpoint folder so that only partitions whose starting state
+    # turns out different are folded again.
+    first = _freeze(frozen.mapInPandas(_fold_partitions({}, "both"), _TAGGED_SCHEMA))
+    summaries = {
+        r["_pid"]: (r["_first_user"], r["user_id"],
+                    _unpack(r["s1"], r["s2"], r["s3"], r["lu"]))
+        for r in first.where(F.col("_kind") == "S").select(
+            "_pid", "_first_user", "user_id", "s1", "s2", "s3", "lu").collect()}
+    starts = _settle_starts(frozen, summaries)
+    cols = FOLDED_SCHEMA.fieldNames()
+    refold = sorted(starts)
+    kept = first.where((F.col("_kind") == "R") & ~F.col("_pid").isin(refold)).select(*cols)
+    if not refold:
+        return kept
+    redo = frozen.where(F.col("_pid").isin(refold)).mapInPandas(
+        _fold_partitions(starts, "rows"), FOLDED_SCHEMA)
+    return kept.unionByName(redo)
 
 
 def _is_active():
