@@ -201,9 +201,8 @@ def _fold_partitions(starts: dict[int, tuple], mode: str):
                 locks[i] = state[1]
                 after[i] = _pack(u, state)
             if emit_rows:
-                lock_ts = pd.Series(locks)
-                lock_ts = pd.to_datetime(lock_ts.where(lock_ts != NO_LOCK),
-                                         unit="us")
+                # NO_LOCK is numpy's NaT value, so the view needs no masking.
+                lock_ts = pd.Series(locks.view("datetime64[us]"))
                 packed = pd.DataFrame(after, columns=["u", "s1", "s2", "s3", "lu"])
                 out = pd.DataFrame({"attempt_id": pdf["attempt_id"].values,
                                     "user_id": pdf["user_id"].values,
