@@ -100,3 +100,25 @@ def test_sql_surface(spark):
     assert n == spark.sql("SELECT count(DISTINCT user_id) FROM users").first()[0]
     got = spark.sql("SELECT hash_password('hello', '" + SALT.lower() + "')").first()[0]
     assert got.startswith("56A126541DCF68EA52A296A2BE1D7A89")
+
+
+def test_identity_on_empty_table(spark):
+    empty = spark.createDataFrame([], SCHEMAS["users"])
+    calls = _calls(spark, [dict(call_id=i, proc="add_user", called_at=T - timedelta(minutes=i))
+                           for i in (5, 3, 9)])
+    got = accounts.identity_assign(empty, calls, "user_id", ["called_at", "call_id"],
+                                   new_col="new_user_id")
+    assert {r.call_id: r.new_user_id for r in got.collect()} == {9: 1, 5: 2, 3: 3}
+
+
+def test_reset_request_with_both_or_neither(spark):
+    users = _users(spark)
+    calls = _calls(spark, [
+        dict(call_id=1, proc="forgot_password", user_id=3, email="user4@example.com",
+             called_at=T, token="A"),
+        dict(call_id=2, proc="forgot_password", called_at=T, token="B"),
+        dict(call_id=3, proc="forgot_password", user_id=99, email="user4@example.com",
+             called_at=T, token="C")])
+    out = {r.call_id: (r.outcome, r.user_id)
+           for r in accounts.reset_codes_issue(users, calls).outcomes.collect()}
+    assert out == {1: ("ISSUED", 3), 2: ("NOT_FOUND", None), 3: ("NOT_FOUND", None)}
