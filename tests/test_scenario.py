@@ -122,3 +122,15 @@ def test_reset_request_with_both_or_neither(spark):
     out = {r.call_id: (r.outcome, r.user_id)
            for r in accounts.reset_codes_issue(users, calls).outcomes.collect()}
     assert out == {1: ("ISSUED", 3), 2: ("NOT_FOUND", None), 3: ("NOT_FOUND", None)}
+
+
+def test_failure_counter_past_one_byte(spark):
+    # More failures than a one-byte counter holds, with a trailing-space
+    # email variant and a success in the middle that resets the count.
+    from acctlens.operators.reports import login_failure_counters
+    rows = [(i, 1, "10.0.0.1", "a@x.com" if i % 2 else "A@X.com ",
+             T + timedelta(seconds=i), i == 100) for i in range(1, 402)]
+    log = spark.createDataFrame(rows, SCHEMAS["sys_log"])
+    got = login_failure_counters(log).collect()
+    assert [(r.email, r.failed_attempts) for r in got] == [("a@x.com", 301)]
+    assert got[0].last_failed_at == T + timedelta(seconds=401)
