@@ -5,15 +5,30 @@ Every job takes a session and the folder holding ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from acctlens.llm import fertility, simhash
+from acctlens.llm import fertility, language_id, packing, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _id_remainder(divisor: int) -> Column:
+    """Splits documents by the CRC-32 of their id as text, evenly and for good."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
+    model = language_id.learn(docs.where(~held_out))
+    return language_id.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts, vocabulary measures and verdict per document."""
     found = fertility.measure_texts(_table(spark, root, "documents"))
@@ -26,3 +41,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(_table(spark, root, "documents"),
                                    shingle_words=4, max_bits=4)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    return packing.pack(_table(spark, root, "documents"), size=4096, end_id=2)
