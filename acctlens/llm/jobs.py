@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import fertility, language_id, packing, simhash
+from acctlens.llm import fertility, language_id, packing, simhash, token_files
+from acctlens.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +47,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     return packing.pack(_table(spark, root, "documents"), size=4096, end_id=2)
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to coded files and report on them from there."""
+    path = work_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, root, "documents"), path, end_id=0)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
