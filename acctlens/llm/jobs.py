@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import fertility, language_id, packing, simhash, token_files
+from acctlens.llm import fertility, language_id, packing, simhash, token_files, url_filter
 from acctlens.session import work_dir
 
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
+             ("allow", "org/fr/")]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -55,3 +58,8 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_tokens(_table(spark, root, "documents"), path, end_id=0)
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by host rules or else by its words."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
