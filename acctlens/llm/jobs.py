@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import fertility, language_id, packing, simhash, token_files, url_filter
+from acctlens.llm import (ann_partitions, fertility, language_id, packing, simhash, token_files,
+                          url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
@@ -63,3 +64,9 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed, by host rules or else by its words."""
     return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return ann_partitions.nearest_neighbours(_table(spark, root, "embeddings"),
+                                             F.col("vec_id") % 100 == 0, k=10)
