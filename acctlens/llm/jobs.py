@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (ann_partitions, fertility, language_id, packing, simhash, token_files,
-                          url_filter)
+from acctlens.llm import (ann_partitions, fertility, language_id, packing, piece_sampling,
+                          simhash, token_files, url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
@@ -70,3 +70,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return ann_partitions.nearest_neighbours(_table(spark, root, "embeddings"),
                                              F.col("vec_id") % 100 == 0, k=10)
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the text."""
+    encoded = piece_sampling.encode_texts(_table(spark, root, "documents"))
+    decoded = piece_sampling.decode_pieces(encoded)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
