@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (ann_partitions, fertility, language_id, packing, piece_sampling,
+from acctlens.llm import (ann_partitions, context_mixing, fertility, language_id, packing, piece_sampling,
                           simhash, token_files, url_filter)
 from acctlens.session import work_dir
 
@@ -25,6 +25,15 @@ def _id_remainder(divisor: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
 
 
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_id_remainder(7) == 2, F.lit(False))
+    scores = context_mixing.score_texts(docs, context_mixing.learn(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, root, "documents")
