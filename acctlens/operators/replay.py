@@ -32,13 +32,13 @@ deadline), which makes a parallel fold cheap:
 2. Each partition folds its slice in order with ``mapInPandas``. The
    first account of a partition may continue from the previous
    partition; its starting state is first guessed as empty.
-3. The first pass keeps its outcomes and, per partition, the final
-   state of its last account (one summary row per partition), which is
-   the true starting state of the next partition. Partitions whose
-   starting state changed are folded again, until no starting state
-   changes. States converge after a few rows (a success, a lock or a
-   15-minute pause makes the past irrelevant), so this usually takes one
-   extra pass over only the affected partitions.
+3. The first pass keeps its outcomes and, per partition, a summary: the
+   final state of its last account, and the one it would have had with
+   the first account locked at the start. A wrong attempt during a lock
+   replaces the lock whatever it was, so the second guess holds for every
+   lock that lasts until the first wrong attempt. Chaining the summaries
+   gives the true starting states. Only a partition that fits neither
+   guess is folded again, until every partition's start is known.
 4. Only the partitions that continue an account from the previous one
    are folded once more with their settled starting state; all others
    keep the first pass's outcomes.
@@ -46,8 +46,10 @@ deadline), which makes a parallel fold cheap:
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -91,8 +93,7 @@ FOLDED_SCHEMA = StructType([
 ])
 
 _TAGGED_SCHEMA = StructType(FOLDED_SCHEMA.fields + [
-    StructField("_kind", StringType()), StructField("_pid", LongType()),
-    StructField("_first_user", LongType())])
+    StructField("_pid", LongType()), StructField("_summary", StringType())])
 
 # State carried per account between runs (stream batches): up to three
 # strike times and the lock deadline, in microseconds.
@@ -103,13 +104,11 @@ STATE_SCHEMA = StructType([
     StructField("last_t", TimestampNTZType()),
 ])
 
-_SUMMARY_SCHEMA = StructType([
-    StructField("pid", LongType()),
-    StructField("first_user", LongType()),
-    StructField("last_user", LongType()),
-    StructField("s1", LongType()), StructField("s2", LongType()),
-    StructField("s3", LongType()), StructField("lu", LongType()),
-])
+_SUMMARY_SCHEMA = StructType([StructField("_pid", LongType()),
+                              StructField("_summary", StringType())])
+
+# Longer than any real lock: the second guess of a partition's start.
+LOCKED_STATE = ((), np.iinfo(np.int64).max)
 
 
 def step(state, t, pw_ok, ip_ok, window=WINDOW_US):
@@ -158,29 +157,61 @@ def _unpack(s1, s2, s3, lu):
     return (strikes, NO_LOCK if lu is None or pd.isna(lu) else int(lu))
 
 
-def _fold_partitions(starts: dict[int, tuple], mode: str):
+@dataclass
+class _Slice:
+    """What a pass learned of one partition; states are those of :func:`step`."""
+
+    first_user: int
+    last_user: int
+    first_t: int
+    start: tuple          # state that the first account started from
+    final: tuple          # state of the last account
+    first_wrong: int | None = None      # first account's first wrong attempt
+    locked_final: tuple | None = None   # final state if it was locked until then
+
+    def dump(self) -> str:
+        return json.dumps(vars(self))
+
+    @staticmethod
+    def load(text: str) -> _Slice:
+        found = _Slice(**json.loads(text))
+        for name in ("start", "final", "locked_final"):
+            state = getattr(found, name)
+            if state is not None:
+                setattr(found, name, (tuple(state[0]), state[1]))
+        return found
+
+    def after(self, start: tuple) -> tuple | None:
+        """Final state when the first account starts from ``start``; None if not known."""
+        if self.first_user != self.last_user:
+            return self.final
+        if _still_matters(start, self.first_t) == _still_matters(self.start, self.first_t):
+            return self.final
+        if self.first_wrong is not None and start[1] > self.first_wrong:
+            return self.locked_final
+        return None
+
+
+def _still_matters(state, t):
+    """The part of a state that can affect an attempt at ``t`` or later."""
+    strikes, lock = state
+    return tuple(s for s in strikes if s > t - WINDOW_US), lock if lock > t else NO_LOCK
+
+
+def _fold_partitions(starts: dict[int, tuple], rows: bool, summary: bool):
     """Build the ``mapInPandas`` function for one pass.
 
     ``starts`` maps a partition id to (user_id, state): the state its
     first account continues from, when that account spans partitions.
-    ``mode`` is ``"rows"`` (outcomes), ``"summary"`` (one row per
-    partition: first account, last account and its final state) or
-    ``"both"``.
+    ``rows`` asks for the outcomes, ``summary`` for one row per partition
+    with its :class:`_Slice`.
     """
-    emit_rows = mode in ("rows", "both")
-    tagged = mode == "both"
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        user, state, pid, first_user = None, EMPTY_STATE, None, None
+        user, state, pid, found = None, EMPTY_STATE, None, None
+        locked = LOCKED_STATE if summary else None
         for pdf in batches:
             if pdf.empty:
                 continue
-            if pid is None:
-                pid = int(pdf["_pid"].iloc[0])
-                first_user = int(pdf["user_id"].iloc[0])
-                start = starts.get(pid)
-                if start is not None and start[0] == first_user:
-                    user, state = first_user, start[1]
             t = pdf["attempted_at"].values.astype("datetime64[us]").astype(np.int64)
             users = pdf["user_id"].values
             pw = pdf["password_ok"].values
@@ -188,19 +219,32 @@ def _fold_partitions(starts: dict[int, tuple], mode: str):
             has_init = "_i_lu" in pdf.columns
             if has_init:
                 init = pdf[["_i_s1", "_i_s2", "_i_s3", "_i_lu"]].astype(object).values
+            if pid is None:
+                pid, user = int(pdf["_pid"].iloc[0]), int(users[0])
+                start = starts.get(pid)
+                if start is not None and start[0] == user:
+                    state = start[1]
+                elif has_init:
+                    state = _unpack(*init[0])
+                found = _Slice(user, user, int(t[0]), state, state)
             outcomes = np.empty(len(pdf), dtype=object)
             locks = np.empty(len(pdf), dtype=np.int64)
             after = [None] * len(pdf)
             for i in range(len(pdf)):
                 u = int(users[i])
                 if u != user:
-                    user = u
+                    user, locked = u, None
                     state = _unpack(*init[i]) if has_init else EMPTY_STATE
-                outcome, state = step(state, int(t[i]), bool(pw[i]), bool(ip[i]))
+                right = bool(pw[i]), bool(ip[i])
+                outcome, state = step(state, int(t[i]), *right)
+                if locked is not None:
+                    locked = step(locked, int(t[i]), *right)[1]
+                    if found.first_wrong is None and not all(right):
+                        found.first_wrong = int(t[i])
                 outcomes[i] = outcome
                 locks[i] = state[1]
                 after[i] = _pack(u, state)
-            if emit_rows:
+            if rows:
                 # NO_LOCK is numpy's NaT value, so the view needs no masking.
                 lock_ts = pd.Series(locks.view("datetime64[us]"))
                 packed = pd.DataFrame(after, columns=["u", "s1", "s2", "s3", "lu"])
@@ -208,66 +252,48 @@ def _fold_partitions(starts: dict[int, tuple], mode: str):
                                     "user_id": pdf["user_id"].values,
                                     "attempted_at": pdf["attempted_at"].values,
                                     "outcome": outcomes,
-                                    "locked_until": lock_ts.values,
-                                    "s1": packed["s1"].astype("Int64").values,
-                                    "s2": packed["s2"].astype("Int64").values,
-                                    "s3": packed["s3"].astype("Int64").values,
-                                    "lu": packed["lu"].astype("Int64").values})
-                if tagged:
-                    out["_kind"] = "R"
-                    out["_pid"] = pid
-                    out["_first_user"] = pd.array([None] * len(out), dtype="Int64")
-                yield out
-        if mode != "rows" and pid is not None:
-            packed = _pack(user, state)
-            summary = pd.DataFrame([{
-                "pid": pid, "first_user": first_user, "last_user": packed[0],
-                "s1": packed[1], "s2": packed[2], "s3": packed[3],
-                "lu": packed[4]}]).astype({"s1": "Int64", "s2": "Int64",
-                                           "s3": "Int64", "lu": "Int64"})
-            if not tagged:
-                yield summary
-            else:
-                yield pd.DataFrame({
-                    "attempt_id": pd.array([None], dtype="Int64"),
-                    "user_id": summary["last_user"].values,
-                    "attempted_at": pd.Series([pd.NaT], dtype="datetime64[ns]").values,
-                    "outcome": [None], "locked_until":
-                        pd.Series([pd.NaT], dtype="datetime64[ns]").values,
-                    "s1": summary["s1"].values, "s2": summary["s2"].values,
-                    "s3": summary["s3"].values, "lu": summary["lu"].values,
-                    "_kind": ["S"], "_pid": [pid],
-                    "_first_user": pd.array([first_user], dtype="Int64")})
+                                    "locked_until": lock_ts.values})
+                for name in ("s1", "s2", "s3", "lu"):
+                    out[name] = packed[name].astype("Int64").values
+                yield out.assign(_pid=pid, _summary=None) if summary else out
+        if summary and pid is not None:
+            found.last_user, found.final, found.locked_final = user, state, locked
+            told = {"_pid": [pid], "_summary": [found.dump()]}
+            if rows:
+                told = {name: pd.array([None], dtype="Int64") for name in
+                        ("attempt_id", "user_id", "s1", "s2", "s3", "lu")} | {
+                    "attempted_at": pd.Series([pd.NaT], dtype="datetime64[us]"),
+                    "locked_until": pd.Series([pd.NaT], dtype="datetime64[us]"),
+                    "outcome": [None]} | told
+            yield pd.DataFrame(told)
 
     return run
 
 
-def _settle_starts(frozen: DataFrame, summaries: dict[int, tuple],
-                   max_passes: int = 64) -> dict[int, tuple]:
-    """Find every partition's true starting state (steps 2 and 3).
+def _settle_starts(frozen: DataFrame, slices: dict[int, _Slice]) -> dict[int, tuple]:
+    """The true starting state of every partition that continues an account.
 
-    ``summaries`` come from a first pass with no starting states.
+    ``slices`` come from a first pass with no starting states. Every round
+    settles at least the first partition that is still open.
     """
-    starts: dict[int, tuple] = {}
-    for _ in range(max_passes):
-        new_starts: dict[int, tuple] = {}
-        prev = None
-        for pid in sorted(summaries):
-            first_user, last_user, final = summaries[pid]
-            if prev is not None and prev[0] == first_user:
-                new_starts[pid] = prev
-            prev = (last_user, final)
-        changed = {p for p in set(new_starts) | set(starts)
-                   if new_starts.get(p) != starts.get(p)}
-        starts = new_starts
-        if not changed:
+    while True:
+        starts: dict[int, tuple] = {}
+        open_: dict[int, tuple] = {}
+        before = None
+        for pid in sorted(slices):
+            part = slices[pid]
+            final = part.final
+            if before is not None and before[0] == part.first_user:
+                starts[pid] = before
+                final = part.after(before[1])
+                if final is None:
+                    open_[pid], final = before, part.final
+            before = (part.last_user, final)
+        if not open_:
             return starts
-        data = frozen.where(F.col("_pid").isin(sorted(changed)))
-        for r in data.mapInPandas(_fold_partitions(starts, "summary"),
-                                  _SUMMARY_SCHEMA).collect():
-            summaries[r["pid"]] = (r["first_user"], r["last_user"],
-                                   _unpack(r["s1"], r["s2"], r["s3"], r["lu"]))
-    raise RuntimeError("lockout replay did not settle")
+        again = frozen.where(F.col("_pid").isin(sorted(open_))).mapInPandas(
+            _fold_partitions(open_, rows=False, summary=True), _SUMMARY_SCHEMA)
+        slices |= {r["_pid"]: _Slice.load(r["_summary"]) for r in again.collect()}
 
 
 def fold_judged(judged: DataFrame, init_states: DataFrame | None = None,
@@ -295,20 +321,18 @@ def fold_judged(judged: DataFrame, init_states: DataFrame | None = None,
     # First pass: outcomes and per-partition summaries together, kept in
     # the checkpoint folder so that only partitions whose starting state
     # turns out different are folded again.
-    first = _freeze(frozen.mapInPandas(_fold_partitions({}, "both"), _TAGGED_SCHEMA))
-    summaries = {
-        r["_pid"]: (r["_first_user"], r["user_id"],
-                    _unpack(r["s1"], r["s2"], r["s3"], r["lu"]))
-        for r in first.where(F.col("_kind") == "S").select(
-            "_pid", "_first_user", "user_id", "s1", "s2", "s3", "lu").collect()}
-    starts = _settle_starts(frozen, summaries)
+    first = _freeze(frozen.mapInPandas(_fold_partitions({}, rows=True, summary=True),
+                                       _TAGGED_SCHEMA))
+    told = first.where(F.col("_summary").isNotNull()).select("_pid", "_summary")
+    starts = _settle_starts(frozen, {r["_pid"]: _Slice.load(r["_summary"])
+                                     for r in told.collect()})
     cols = FOLDED_SCHEMA.fieldNames()
     refold = sorted(starts)
-    kept = first.where((F.col("_kind") == "R") & ~F.col("_pid").isin(refold)).select(*cols)
+    kept = first.where(F.col("_summary").isNull() & ~F.col("_pid").isin(refold)).select(*cols)
     if not refold:
         return kept
     redo = frozen.where(F.col("_pid").isin(refold)).mapInPandas(
-        _fold_partitions(starts, "rows"), FOLDED_SCHEMA)
+        _fold_partitions(starts, rows=True, summary=False), FOLDED_SCHEMA)
     return kept.unionByName(redo)
 
 

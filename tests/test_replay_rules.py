@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -90,6 +91,34 @@ def test_long_attack_split_across_partitions(spark):
         assert r.outcome == outcome
 
 
+def test_account_that_stays_locked_over_many_partitions(spark):
+    # A made-up history: locked once, then two wrong passwords and a right one,
+    # a minute apart each. The lock never ends, but no slice of it starts one.
+    history = ["I", *(["P", "P", "G"] * 120)]
+    judged = _judged(spark, " ".join(f"{kind}{i}" for i, kind in enumerate(history)))
+    got = replay.replay_judged(judged, partitions=90).orderBy("attempt_id").collect()
+    state = replay.EMPTY_STATE
+    for r, kind in zip(got, history, strict=True):
+        t = int((r.attempted_at - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        outcome, state = replay.step(state, t, kind != "P", kind != "I")
+        assert r.outcome == outcome
+    assert {r.outcome for r in got[1:]} == {"LOCKED"}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_histories_in_small_slices(spark, seed):
+    rng = random.Random(seed)
+    minutes = sorted(rng.randrange(900) for _ in range(250))
+    history = [rng.choices("PGI", [5, 3, 1])[0] for _ in minutes]
+    judged = _judged(spark, " ".join(f"{k}{m}" for k, m in zip(history, minutes)))
+    got = replay.replay_judged(judged, partitions=60).orderBy("attempt_id").collect()
+    state = replay.EMPTY_STATE
+    for r, kind in zip(got, history, strict=True):
+        t = int((r.attempted_at - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        outcome, state = replay.step(state, t, kind != "P", kind != "I")
+        assert r.outcome == outcome
+
+
 def _reference_hash(password, salt):
     text = (password or "") + ((salt or "").upper())
     return hashlib.sha512(text.encode("utf-16-le")[:256]).hexdigest().upper()
