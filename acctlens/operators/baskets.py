@@ -1,9 +1,9 @@
 """Products bought together: pair counts and frequent product sets.
 
-Both run Spark's parallel FP-growth. It ships each basket's conditional
-prefixes to item groups (linear in basket size) instead of emitting every
-pair of a basket, and a product on many lines only makes its own group
-larger, not one basket.
+Sets of any size come from Spark's parallel FP-growth. It ships each
+basket's conditional prefixes to item groups, so a product on many lines only
+makes its own group larger, not one basket. Pairs need no such search: they
+are read off each basket and counted with partial sums.
 """
 
 from __future__ import annotations
@@ -45,10 +45,19 @@ def frequent_product_sets(order_lines: DataFrame, share: float = 0.01,
 
 
 def product_pairs(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Pairs of products in at least ``min_orders`` baskets, with the count."""
-    sets = _mine(baskets(order_lines), min_orders)
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_sort("items").alias("p"), "freq")
-    return pairs.select(F.col("p")[0].cast("bigint").alias("product_a"),
-                        F.col("p")[1].cast("bigint").alias("product_b"),
-                        F.col("freq").cast("bigint").alias("orders"))
+    """Pairs of products in at least ``min_orders`` baskets, with the count.
+
+    A product in fewer baskets cannot be part of such a pair and is left out
+    before pairs are made.
+    """
+    lines = order_lines.select("order_id", "product_id").distinct()
+    common = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= min_orders).select("product_id"))
+    items = F.array_sort(F.collect_list("product_id"))
+    b = lines.join(common, "product_id").groupBy("order_id").agg(items.alias("items"))
+    later = F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 2, F.size("items")),
+        lambda c: F.struct(a.alias("product_a"), c.alias("product_b"))))
+    return (b.select(F.explode(F.flatten(later)).alias("pair"))
+            .groupBy("pair.product_a", "pair.product_b")
+            .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))

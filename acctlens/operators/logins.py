@@ -3,22 +3,21 @@
 Attempts are matched to accounts by normalized email. One account can
 receive a large share of all attempts (an attack), so nothing here
 groups a single account's attempts into one task: joins rely on
-adaptive skew handling, and ordered counts use :func:`global_scan`.
+adaptive skew handling, and windows run per account and stretch of time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key, hash_password
-from acctlens.functions.columns import group_time_key, key_group, key_group_time
-from acctlens.operators.ordered import global_scan
+from acctlens.functions.columns import ntz_micros
+
 
 def _ok():
     """The log row's success flag."""
     return F.col("is_authenticated")
-MINUTE_US = 60 * 1_000_000
 
 
 def accounts_by_email(users: DataFrame) -> DataFrame:
@@ -94,63 +93,61 @@ def login_failure_bursts(verified: DataFrame, n: int = 3,
 
     A strike is an attempt with an account and a wrong password. For a
     strike at ``t`` the window is ``(t - minutes, t]``, strikes at the same
-    instant all counting. The count is ``C(t) - C(t - minutes)`` where
-    ``C`` is the account's running number of strikes: two probe rows per
-    strike read ``C`` from one range-partitioned prefix sum, so an
-    account under attack is spread over many tasks.
+    instant all counting. Time is cut into periods as long as the window.
+    Each strike is counted in its own period and in the next, so a window
+    function per account and period sees all it needs, and an account under
+    attack is spread over its periods.
+    """
+    width = minutes * 60_000_000
+    strikes = (verified.where(F.col("user_id").isNotNull() & ~F.col("password_ok"))
+               .select("attempt_id", "user_id", "attempted_at",
+                       ntz_micros("attempted_at").alias("_t")))
+    own = F.floor(F.col("_t") / width)
+    window = (Window.partitionBy("user_id", "_period").orderBy("_t")
+              .rangeBetween(1 - width, Window.currentRow))
+    return (strikes.withColumn("_period", F.explode(F.array(own, own + 1)))
+            .withColumn("failures_in_window", F.count(F.lit(1)).over(window))
+            .where((F.col("_period") == own) & (F.col("failures_in_window") >= n))
+            .select("attempt_id", "user_id", "attempted_at", "failures_in_window"))
+
+
+def sessions_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Log rows with an account, each once, with their ``session_start``.
+
+    A session ends when the account's next row comes more than
+    ``gap_minutes`` later. Rows are followed within an account's day. One
+    summary row per account and day carries open sessions over midnight, so
+    an account under a long attack is spread over its days.
     """
-    strikes = verified.where(F.col("user_id").isNotNull()
-                             & ~F.col("password_ok")).select(
-        "attempt_id", "user_id", "attempted_at")
-    width = F.expr(f"INTERVAL {minutes} MINUTES")
-    hits = strikes.select("user_id", F.col("attempted_at").alias("_t"),
-                          F.lit(0).alias("_kind"), "attempt_id",
-                          F.lit(0).alias("_probe"), F.lit(1).alias("_w"))
-    hi = strikes.select("user_id", F.col("attempted_at").alias("_t"),
-                        F.lit(1).alias("_kind"), "attempt_id",
-                        F.lit(1).alias("_probe"), F.lit(0).alias("_w"))
-    lo = strikes.select("user_id", (F.col("attempted_at") - width).alias("_t"),
-                        F.lit(1).alias("_kind"), "attempt_id",
-                        F.lit(2).alias("_probe"), F.lit(0).alias("_w"))
-    events = hits.unionByName(hi).unionByName(lo)
-    scanned = global_scan(
-        events, ["user_id", "_t", "_kind", "attempt_id", "_probe"],
-        {"_c": ("sum", F.col("_w"), True)})
-    probes = scanned.where(F.col("_probe") > 0).groupBy("attempt_id").agg(
-        F.max(F.when(F.col("_probe") == 1, F.col("_c"))).alias("_hi"),
-        F.max(F.when(F.col("_probe") == 2, F.col("_c"))).alias("_lo"))
-    out = strikes.join(probes, "attempt_id").withColumn(
-        "failures_in_window", (F.col("_hi") - F.col("_lo")).cast("bigint"))
-    return (out.where(F.col("failures_in_window") >= n)
-            .select("attempt_id", "user_id", "attempted_at",
-                    "failures_in_window"))
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    rows = (log.where(F.col("user_id").isNotNull()).distinct()
+            .withColumn("_day", F.to_date("attempted_at")))
+    day = Window.partitionBy("user_id", "_day").orderBy("attempted_at", "sys_log_id")
+    opens = F.col("attempted_at") > F.lag("attempted_at").over(day) + gap
+    rows = rows.withColumn("_opened", F.when(opens, F.col("attempted_at")))
+    days = Window.partitionBy("user_id").orderBy("_day")
+    daily = (rows.groupBy("user_id", "_day").agg(
+        F.min("attempted_at").alias("_first"), F.max("attempted_at").alias("_last"),
+        F.max("_opened").alias("_newest"))
+        .withColumn("_before", F.lag("_last").over(days))
+        .withColumn("_fresh", F.when(F.col("_before").isNull()
+                                     | (F.col("_first") > F.col("_before") + gap),
+                                     F.col("_first"))))
+    # What a day's first rows belong to: a session of their own, or the last one before.
+    carried = F.last(F.coalesce("_newest", "_fresh"), ignorenulls=True).over(
+        days.rowsBetween(Window.unboundedPreceding, -1))
+    daily = daily.select("user_id", "_day", F.coalesce("_fresh", carried).alias("_start"))
+    return (rows.withColumn("_opened", F.max("_opened").over(day))
+            .join(daily, ["user_id", "_day"])
+            .withColumn("session_start", F.coalesce("_opened", "_start"))
+            .drop("_day", "_opened", "_start"))
 
 
 def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Group each account's log rows into sessions split by inactivity.
-
-    A session ends when the next row of the account comes more than
-    ``gap_minutes`` later. Two global scans find each row's predecessor
-    and then its session start; the aggregation per session is a plain
-    ``groupBy`` with map-side partial aggregation.
-    """
-    rows = (sys_log.select("sys_log_id", "user_id", "attempted_at", "ip_address",
-                           "is_authenticated").distinct()
-            .where(F.col("user_id").isNotNull()))
-    order = ["user_id", "attempted_at", "sys_log_id"]
-    # (account, time) packed into one sortable number keeps both scans'
-    # per-slice summaries hash aggregates.
-    packed = group_time_key("user_id", "attempted_at")
-    prev = global_scan(rows, order, {"_prev": ("max", packed, False)})
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = (F.col("_prev").isNull()
-              | (key_group("_prev") != F.col("user_id"))
-              | (F.col("attempted_at") > key_group_time("_prev") + gap))
-    flagged = prev.withColumn("_new", starts).drop("_prev")
-    sess = global_scan(flagged, order, {
-        "_start": ("max", F.when(F.col("_new"), packed), True)})
-    sess = sess.withColumn("session_start", key_group_time("_start"))
-    return (sess.groupBy("user_id", "session_start")
+    """Group each account's log rows into sessions split by inactivity."""
+    rows = sessions_of(sys_log.select("sys_log_id", "user_id", "attempted_at", "ip_address",
+                                      "is_authenticated"), gap_minutes)
+    return (rows.groupBy("user_id", "session_start")
             .agg(F.max("attempted_at").alias("session_end"),
                  F.count(F.lit(1)).alias("attempts"),
                  F.count_if(~_ok()).alias("failures"),
@@ -158,58 +155,89 @@ def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.countDistinct("ip_address").alias("distinct_ips")))
 
 
+def session_address_changes(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions whose address changes midway, a sign of a taken-over account.
+
+    A change is a row from another address than the session's row before it,
+    rows without an address aside. Reports the first change, the number of
+    changes, and whether a login succeeded from then on.
+    """
+    rows = sessions_of(sys_log.select("sys_log_id", "user_id", "attempted_at", "ip_address",
+                                      "is_authenticated"), gap_minutes)
+    moment = F.struct("attempted_at", "sys_log_id")
+    session = ["user_id", "session_start"]
+    # A day's rows stay in order in one window; its first row looks back through one
+    # summary row per day.
+    located = rows.where(F.col("ip_address").isNotNull()).withColumn(
+        "_day", F.to_date("attempted_at"))
+    day = Window.partitionBy(*session, "_day").orderBy("attempted_at", "sys_log_id")
+    days = Window.partitionBy(*session).orderBy("_day")
+    last = (located.groupBy(*session, "_day").agg(F.max_by("ip_address", moment).alias("_last"))
+            .select(*session, "_day", F.lag("_last").over(days).alias("_carried")))
+    before = F.coalesce(F.lag("ip_address").over(day), "_carried")
+    changes = (located.join(last, [*session, "_day"]).withColumn("_from", before)
+               .where(F.col("_from") != F.col("ip_address"))
+               .groupBy(*session).agg(
+                   F.count(F.lit(1)).alias("changes"),
+                   F.min(F.struct("attempted_at", "sys_log_id", "_from", "ip_address"))
+                   .alias("_first")))
+    ends = rows.groupBy(*session).agg(
+        F.max("attempted_at").alias("session_end"),
+        F.max(F.when(_ok(), moment)).alias("_success"))
+    return changes.join(ends, session).select(
+        *session, "session_end", "changes", F.col("_first.attempted_at").alias("changed_at"),
+        F.col("_first._from").alias("from_address"),
+        F.col("_first.ip_address").alias("to_address"),
+        F.coalesce(F.col("_success") >= F.struct("_first.attempted_at", "_first.sys_log_id"),
+                   F.lit(False)).alias("success_after"))
+
+
 def credential_stuffing_ips(sys_log: DataFrame, min_emails: int = 5,
                             window_minutes: int = 60) -> DataFrame:
     """Addresses whose failures hit many distinct emails within the window.
 
     For a failure at ``t`` from an address, ``n(t)`` is the number of
     distinct normalized emails among that address's failures in
-    ``(t - window, t]``. Each failure makes its email covered for
-    ``[t, t + window)``; when the same email failed again before that
-    ended, the earlier coverage is cut at the new failure. ``n(t)`` is then
-    a running sum of +1/-1 events per address, read at each failure. Both
-    steps are global scans, so a hot address is spread over many tasks.
+    ``(t - window, t]``. Each failure covers its email until the window has
+    passed or the same email fails again, so ``n(t)`` is a running sum of
+    starts and ends. Time is cut into periods as long as the window, and a
+    cover that reaches into the next period starts there anew: sums run per
+    address and period, and a busy address is spread over its periods.
     """
+    width = window_minutes * 60_000_000
     fails = (sys_log.select("sys_log_id", "ip_address", "attempted_at", "email",
                             "is_authenticated").distinct()
              .where(~_ok() & F.col("ip_address").isNotNull())
              .select("sys_log_id", "ip_address", "attempted_at",
-                     email_key("email").alias("email_key")))
-    prev = global_scan(fails, ["ip_address", "email_key", "attempted_at",
-                               "sys_log_id"], {
-        "_prev": ("max", F.struct("ip_address", "email_key", "attempted_at"),
-                  False)})
-    width = F.expr(f"INTERVAL {window_minutes} MINUTES")
-    same = ((F.col("_prev.ip_address") == F.col("ip_address"))
-            & (F.col("_prev.email_key") == F.col("email_key")))
-    overlap = F.coalesce(same & (F.col("attempted_at")
-                                 < F.col("_prev.attempted_at") + width),
-                         F.lit(False))
-    prev = prev.withColumn("_overlap", overlap)
-    t, p = F.col("attempted_at"), F.col("_prev.attempted_at")
-
-    def ev(time, delta, cond=None):
-        df = prev if cond is None else prev.where(cond)
-        return df.select("ip_address", time.alias("_t"), F.lit(0).alias("_kind"),
-                         F.lit(delta).alias("_d"), "sys_log_id")
-
-    events = (ev(t, 1).unionByName(ev(t + width, -1))
-              .unionByName(ev(t, -1, F.col("_overlap")))
-              .unionByName(ev(p + width, 1, F.col("_overlap"))))
-    # Reads come after every event at the same instant, so an interval
-    # ending exactly at t no longer counts and one starting at t does.
-    queries = prev.select("ip_address", t.alias("_t"), F.lit(1).alias("_kind"),
-                          F.lit(0).alias("_d"), "sys_log_id")
-    allrows = events.unionByName(queries)
-    scanned = global_scan(allrows, ["ip_address", "_t", "_kind", "sys_log_id",
-                                    "_d"],
-                          {"_n": ("sum", F.col("_d"), True)})
-    at = scanned.where(F.col("_kind") == 1)
-    per_ip = at.groupBy("ip_address").agg(
-        F.max("_n").cast("bigint").alias("max_distinct_emails"),
-        F.min(F.when(F.col("_n") >= min_emails, F.col("_t")))
-        .alias("first_flagged_at"))
-    return per_ip.where(F.col("max_distinct_emails") >= min_emails)
+                     email_key("email").alias("email_key"), ntz_micros("attempted_at").alias("_t")))
+    own = F.floor(F.col("_t") / width)
+    again = F.lead("_t").over(Window.partitionBy("ip_address", "email_key", "_period")
+                              .orderBy("_t", "sys_log_id"))
+    # A failure also stands in the period before, for the rows there to see it coming.
+    covers = (fails.withColumn("_period", F.explode(F.array(own - 1, own)))
+              .withColumn("_end", F.least(F.col("_t") + width, again))
+              .where(F.col("_period") == own))
+    border = (F.col("_period") + 1) * width
+
+    def event(period, time, change, failed):
+        return F.struct(period.alias("_period"), time.alias("_t"), F.lit(change).alias("_change"),
+                        F.lit(failed).alias("_failed"))
+
+    beyond = F.col("_end") > border
+    events = covers.select("ip_address", "attempted_at", F.explode(F.array_compact(F.array(
+        event(F.col("_period"), F.col("_t"), 1, True),
+        F.when(~beyond, event(F.col("_period"), F.col("_end"), -1, False)),
+        F.when(beyond, event(F.col("_period") + 1, border, 1, False)),
+        F.when(beyond, event(F.col("_period") + 1, F.col("_end"), -1, False))))).alias("e"))
+    running = F.sum("e._change").over(
+        Window.partitionBy("ip_address", "e._period").orderBy("e._t")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumn("_n", running).where("e._failed")
+            .groupBy("ip_address").agg(
+                F.max("_n").alias("max_distinct_emails"),
+                F.min(F.when(F.col("_n") >= min_emails, F.col("attempted_at")))
+                .alias("first_flagged_at"))
+            .where(F.col("max_distinct_emails") >= min_emails))
 
 
 def passwords_hash(df: DataFrame, password: str = "password",

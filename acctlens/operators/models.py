@@ -7,18 +7,22 @@ by L-BFGS), and features built with DataFrame aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
+from acctlens.operators.ordered import global_position
 from acctlens.operators.orders import distinct_lines
 from acctlens.operators.reports import user_activity_summary
+from acctlens.session import checkpoint_root
 
 BEHAVIOUR_FEATURES = ["log_successes", "log_failures", "failure_share",
                       "log_orders", "log_spend", "distinct_ips"]
@@ -72,44 +76,53 @@ def product_recommendations(shop_orders: DataFrame, order_lines: DataFrame,
                             seed: int = 7) -> DataFrame:
     """Top ``k`` products per buyer that the buyer has not bought.
 
-    Implicit-feedback ALS on units bought per (buyer, product). The model
-    is asked for ``k`` plus the largest number of products any buyer has
-    bought, so removing a buyer's own products always leaves ``k``
-    candidates when the catalog has them.
+    Implicit-feedback ALS on units bought per (buyer, product). Ids of any
+    size are first numbered densely, as the estimator takes 32-bit ones. To
+    leave ``k`` products once a buyer's own are removed, buyers are asked in
+    groups by how many products they bought, doubling from group to group; a
+    buyer's list is then at most twice their own purchases plus ``k`` long.
     """
     bought = (distinct_lines(order_lines, "order_id", "product_id", "quantity").join(
         shop_orders.select("order_id", "user_id").where(F.col("user_id").isNotNull()),
         "order_id")
         .groupBy("user_id", "product_id")
         .agg(F.sum("quantity").cast("float").alias("units")))
-    widest = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    als = ALS(userCol="user_id", itemCol="product_id", ratingCol="units",
-              implicitPrefs=True, rank=rank, seed=seed, coldStartStrategy="drop",
-              nonnegative=True)
-    model = als.fit(bought.withColumn("user_id", F.col("user_id").cast("int"))
-                    .withColumn("product_id", F.col("product_id").cast("int")))
-    recs = model.recommendForAllUsers(k + int(widest))
-    flat = recs.select(F.col("user_id").cast("bigint").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", "pos", F.col("r.product_id").cast("bigint").alias("product_id"),
-        F.col("r.rating").cast("double").alias("score"))
-    fresh = flat.join(bought.select("user_id", "product_id"),
-                      ["user_id", "product_id"], "left_anti")
-    from pyspark.sql import Window
+    checkpoint_root(bought.sparkSession)
+    buyers = global_position(bought.groupBy("user_id").agg(
+        F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("group")), ["user_id"], "buyer")
+    items = global_position(bought.select("product_id").distinct(), ["product_id"], "item")
+    buyers = buyers.withColumn("buyer", F.col("buyer").cast("int"))
+    items = items.withColumn("item", F.col("item").cast("int"))
+    rated = (bought.join(buyers, "user_id").join(items, "product_id")
+             .select("buyer", "item", "units", "group").checkpoint())
+    groups = sorted(r[0] for r in rated.select("group").distinct().collect())
+    named = (products.select("product_id", F.col("product_name").alias("catalog_name"))
+             .join(items, "product_id", "right"))
+    if not groups:
+        return rated.sparkSession.createDataFrame(
+            [], "user_id long, rank int, product_id long, catalog_name string, score double")
+    model = ALS(userCol="buyer", itemCol="item", ratingCol="units", implicitPrefs=True,
+                rank=rank, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(rated)
+    found = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(rated.where(F.col("group") == group).select("buyer"),
+                                     k + 2 ** group) for group in groups])
+    flat = found.select("buyer", F.explode("recommendations").alias("r")).select(
+        "buyer", "r.item", F.col("r.rating").cast("double").alias("score"))
+    fresh = (flat.join(rated.select("buyer", "item"), ["buyer", "item"], "left_anti")
+             .join(named, "item"))
     ranked = fresh.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")))
-    names = products.select("product_id", F.col("product_name").alias("catalog_name"))
-    return (ranked.where(F.col("rank") <= k).join(names, "product_id", "left")
-            .select("user_id", F.col("rank").cast("int"), "product_id",
-                    "catalog_name", "score"))
+        Window.partitionBy("buyer").orderBy(F.col("score").desc(), "product_id")))
+    return (ranked.where(F.col("rank") <= k).join(buyers, "buyer")
+            .select("user_id", "rank", "product_id", "catalog_name", "score"))
 
 
 def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFrame:
     """Address, email and account-address history features of attempts.
 
     Rates are smoothed failure shares of the log rows from the same
-    address and the same normalized email. With ``loo`` (training on the
-    log itself) each row's own outcome is left out of its rates.
+    address and the same normalized email, and an address is known if the
+    account has logged in from it. With ``loo`` (training on the
+    log itself) each row's own outcome is left out of all of them.
     """
     log = (sys_log.select("sys_log_id", "user_id", "ip_address", "email",
                           "is_authenticated").distinct()
@@ -120,8 +133,7 @@ def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFra
     by_ek = log.groupBy("_ek").agg(F.count(F.lit(1)).alias("ek_n"),
                                    F.sum(fail).alias("ek_f"))
     known = (log.where(F.col("is_authenticated") & F.col("user_id").isNotNull())
-             .select("user_id", "ip_address").distinct()
-             .withColumn("_known", F.lit(1.0)))
+             .groupBy("user_id", "ip_address").agg(F.count(F.lit(1)).alias("_known")))
     out = (rows.withColumn("_ek", email_key("email"))
            .join(by_ip, "ip_address", "left").join(by_ek, "_ek", "left")
            .join(known, ["user_id", "ip_address"], "left"))
@@ -138,7 +150,9 @@ def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFra
         .alias("email_fail_rate"),
         F.log1p(F.greatest(F.coalesce("ip_n", F.lit(0)) - one, F.lit(0.0)))
         .alias("ip_volume"),
-        F.coalesce("_known", F.lit(0.0)).alias("known_address"),
+        # A successful row (label 0) is itself one of the logins counted.
+        (F.coalesce("_known", F.lit(0)) - (one - own) > 0).cast("double")
+        .alias("known_address"),
         F.col("user_id").isNotNull().cast("double").alias("has_account"),
         F.col("ip_address").isNull().cast("double").alias("no_address"))
 

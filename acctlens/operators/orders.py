@@ -193,7 +193,7 @@ def customer_order_stats(shop_orders: DataFrame,
     out = order_spend(shop_orders, order_lines)
     return out.select("user_id", "orders", "first_order_at", "last_order_at",
                       "spend",
-                      (F.col("spend") / F.col("orders")).cast("double")
+                      (F.col("spend").cast("double") / F.col("orders"))
                       .alias("avg_order_spend"))
 
 

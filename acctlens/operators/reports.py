@@ -130,8 +130,9 @@ def top_attacked_accounts(sys_log: DataFrame, users: DataFrame,
     # At most k rows: a window over them and a broadcast are both bounded.
     top = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("failures").desc(), "user_id")).cast("int"))
-    out = _accounts(users, "email").join(F.broadcast(top), "user_id", "right")
-    return out.select("rank", "user_id", "email", "failures", "distinct_ips")
+    named = _accounts(users.join(F.broadcast(top.select("user_id")), "user_id", "left_semi"),
+                      "email")
+    return top.join(F.broadcast(named), "user_id", "left").select("rank", "user_id", "email", "failures", "distinct_ips")
 
 
 def new_ip_successes(sys_log: DataFrame) -> DataFrame:

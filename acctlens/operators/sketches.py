@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def _ok():
     """The log row's success flag."""
     return F.col("is_authenticated")
 
 
-def distinct_ips_approx(sys_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per account.
+def distinct_ips_approx(sys_log: DataFrame) -> DataFrame:
+    """Distinct addresses per account.
 
-    With ``rsd`` 0.01 the standard error is about 1%, and small counts
-    are exact (sparse representation).
+    Most accounts have few addresses, where any sketch is off by whole
+    numbers. Distinct pairs are counted exactly instead; they combine before
+    the shuffle, and a hot account is spread over its addresses.
     """
-    rows = sys_log.where(F.col("user_id").isNotNull()
-                         & F.col("ip_address").isNotNull())
-    return rows.groupBy("user_id").agg(
-        F.greatest(F.approx_count_distinct("ip_address", rsd), F.lit(1))
-        .cast("bigint").alias("approx_ips"))
+    pairs = (sys_log.where(F.col("user_id").isNotNull() & F.col("ip_address").isNotNull())
+             .select("user_id", "ip_address").distinct())
+    return pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("approx_ips"))
 
 
 def _quantile_rows(values: DataFrame, col: str, qs: list[float],

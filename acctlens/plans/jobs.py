@@ -18,6 +18,7 @@ from acctlens.operators import (accounts, baskets, graph, logins, orders,
 from acctlens.session import work_dir
 from acctlens.sources import ingest
 from acctlens.sources.schemas import SCHEMAS
+from acctlens.sources.snapshots import publish, published
 from acctlens.sources.tables import read_raw, read_table, table_path
 
 ALL_TABLES = list(SCHEMAS)
@@ -246,7 +247,12 @@ def syslog_append(spark, root):
     change = accounts.syslog_append(t.sys_log, replay_table(spark, root),
                                     t.login_attempts)
     out = work_dir(spark, "syslog_append")
-    return _save(change.outcomes, f"{out}/new_rows")
+    # The log table gets its new rows from what is reported of them, so that
+    # both show the same numbers.
+    new_rows = _save(change.outcomes, f"{out}/new_rows")
+    t.sys_log.write.parquet(f"{out}/sys_log")
+    new_rows.select(*t.sys_log.columns).write.mode("append").parquet(f"{out}/sys_log")
+    return new_rows
 
 
 # Account changes ------------------------------------------------------------
@@ -288,12 +294,9 @@ def users_delete(spark, root):
     change = accounts.users_delete(t.users, t.account_calls, t.shop_orders,
                                    t.sys_log)
     out = work_dir(spark, "users_delete")
-    outcomes = _save(change.outcomes, f"{out}/outcomes")
-    # Both snapshots are written before either is used; a reader switches
-    # to the pair by reading this folder.
-    change.tables["users"].write.parquet(f"{out}/users")
-    change.tables["sys_log"].write.parquet(f"{out}/sys_log")
-    return outcomes
+    publish(spark, out, {"outcomes": change.outcomes, "users": change.tables["users"],
+                         "sys_log": change.tables["sys_log"]})
+    return published(spark, out, "outcomes")
 
 
 def _issued(spark, root):

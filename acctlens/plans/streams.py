@@ -5,7 +5,7 @@ declared schema), runs its micro-batches until the input is used up,
 emits what is still open at the end of input, and returns its output
 table read back. The job's checkpoint and tables live in a fresh folder
 below ``spark.checkpoint.dir``; calling :func:`run_stream` again with the
-same folder after a stop resumes from the checkpoint.
+same folder resumes from the checkpoint, also after an end of input.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from acctlens.streaming.batches import run_available
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``<root>/<name>.parquet`` (or a folder of parts)."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(root))
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``<root>/<name>.parquet``: one file or a folder of parts.
+
+    Further files ``<name>*.parquet`` beside it belong to the table as well.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root}/{name}*.parquet")
 
 
 def run_stream(job, stream: DataFrame, folder: str, finish: bool = True,

@@ -3,8 +3,8 @@
 Every job reads with the declared schema, drops redelivered copies,
 sends invalid rows to a quarantine folder with the rule they broke, and
 writes the clean table partitioned by date so later reads prune by day.
-Jobs write into a folder the caller chooses and never delete anything; a
-rerun on the same input into a fresh folder yields the same table.
+Jobs publish versions below a folder the caller chooses and never delete
+anything; a rerun, also after a stop, yields the same tables.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
 from acctlens.sources.schemas import SCHEMAS
-
-# Files hold at most this many rows so one hot key never makes one huge file.
-MAX_RECORDS_PER_FILE = 5_000_000
+from acctlens.sources.snapshots import publish, published, write_table
 
 
 def _rules(checks: list[tuple[str, Column]]) -> Column:
@@ -57,27 +55,21 @@ def clean_sys_log(raw: DataFrame):
     return clean, bad
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
-    writer = df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-
-
 def sys_log_ingest(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
-    """Load the raw login log into ``out_dir/sys_log`` partitioned by date.
+    """Load the raw login log into a table partitioned by date.
 
-    Invalid rows go to ``out_dir/quarantine/sys_log`` with their rules.
-    Returns the clean table as read back.
+    Publishes ``sys_log`` and ``quarantine``, the invalid rows with the rules
+    they broke, as a new version below ``out_dir``. Returns the clean table as
+    read back.
     """
     raw = spark.read.schema(SCHEMAS["sys_log"]).parquet(raw_path)
     clean, bad = clean_sys_log(raw)
     # Cluster by date so each task writes few partitions, and by id so
     # one busy day is still spread over several files.
-    _write(clean.repartitionByRange("attempt_date", "sys_log_id"),
-           f"{out_dir}/sys_log", "attempt_date")
-    _write(bad, f"{out_dir}/quarantine/sys_log")
-    return spark.read.parquet(f"{out_dir}/sys_log").select(*CLEAN_LOG_COLUMNS)
+    publish(spark, out_dir, {
+        "sys_log": (clean.repartitionByRange("attempt_date", "sys_log_id"), "attempt_date"),
+        "quarantine": bad})
+    return published(spark, out_dir, "sys_log").select(*CLEAN_LOG_COLUMNS)
 
 
 def attempt_checks() -> list[tuple[str, Column]]:
@@ -99,11 +91,11 @@ def login_attempts_ingest(spark: SparkSession, raw_path: str,
     clean = (valid.withColumn("email_key", email_key("email"))
              .withColumn("attempt_date", F.to_date("attempted_at"))
              .select(*CLEAN_ATTEMPT_COLUMNS))
-    _write(clean.repartitionByRange("attempt_date", "attempt_id"),
-           f"{out_dir}/login_attempts", "attempt_date")
-    _write(bad, f"{out_dir}/quarantine/login_attempts")
-    return (spark.read.parquet(f"{out_dir}/login_attempts")
-            .select(*CLEAN_ATTEMPT_COLUMNS))
+    publish(spark, out_dir, {
+        "login_attempts": (clean.repartitionByRange("attempt_date", "attempt_id"),
+                           "attempt_date"),
+        "quarantine": bad})
+    return published(spark, out_dir, "login_attempts").select(*CLEAN_ATTEMPT_COLUMNS)
 
 
 CLEAN_LINE_COLUMNS = ["order_line_id", "order_id", "order_month", "product_id",
@@ -131,12 +123,12 @@ def orders_ingest(spark: SparkSession, orders_path: str, lines_path: str,
         ("quantity_not_positive", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
     ])
     clean = valid.select(*CLEAN_LINE_COLUMNS)
-    _write(orders.repartitionByRange("order_month", "order_id"),
-           f"{out_dir}/shop_orders", "order_month")
-    _write(clean.repartitionByRange("order_month", "order_line_id"),
-           f"{out_dir}/order_lines", "order_month")
-    _write(bad.drop("_has_order", "order_month"), f"{out_dir}/quarantine/order_lines")
-    return spark.read.parquet(f"{out_dir}/order_lines").select(*CLEAN_LINE_COLUMNS)
+    publish(spark, out_dir, {
+        "shop_orders": (orders.repartitionByRange("order_month", "order_id"), "order_month"),
+        "order_lines": (clean.repartitionByRange("order_month", "order_line_id"),
+                        "order_month"),
+        "quarantine": bad.drop("_has_order", "order_month")})
+    return published(spark, out_dir, "order_lines").select(*CLEAN_LINE_COLUMNS)
 
 
 CLUSTERED_LOG_COLUMNS = ["sys_log_id", "user_id", "ip_address", "email",
@@ -159,5 +151,5 @@ def table_write_clustered(sys_log: DataFrame, path: str,
     laid = (rows.repartitionByRange(n, "email_key", "sys_log_id")
             .sortWithinPartitions("email_key", "sys_log_id")
             .select(*CLUSTERED_LOG_COLUMNS))
-    _write(laid, path)
+    write_table(laid, path)
     return spark.read.parquet(path)

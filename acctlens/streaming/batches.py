@@ -8,6 +8,11 @@ same input after a failure, so a batch folder that is already complete
 failed attempt of the same batch is replaced. Readers take every batch
 folder up to a given batch id, so a restarted job neither loses nor
 repeats rows.
+
+Rows that are still open when the input ends are emitted under
+``FINAL_BATCH``. They are kept apart, named after the newest batch, and only
+count until another batch arrives: a job that goes on after its end of input
+gives the same table as one that never stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+FINAL_BATCH = 1 << 40  # batch id used for rows emitted at end of input
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +43,9 @@ class BatchStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def path(self, name: str, batch_id: int) -> str:
+        if batch_id == FINAL_BATCH:
+            newest = max(self.committed_batches("rows"), default=-1)
+            return f"{self.root}/{name}_end/after={newest}"
         return f"{self.root}/{name}/batch_id={batch_id}"
 
     def done(self, name: str, batch_id: int) -> bool:
@@ -52,18 +63,32 @@ class BatchStore:
 
     def read(self, name: str, schema: StructType, upto: int | None = None,
              only: int | None = None) -> DataFrame:
-        """Rows of all batches (``upto`` inclusive), or of one batch."""
+        """Rows of all batches with the end of input, of those up to one, or of one."""
         base = f"{self.root}/{name}"
-        if not path_exists(self.spark, base):
-            return self.spark.createDataFrame([], schema)
-        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        df = (self.spark.read.schema(full)
-              .option("basePath", base).parquet(base))
-        if only is not None:
-            df = df.where(F.col("batch_id") == only)
-        elif upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        return df.drop("batch_id")
+        df = self.spark.createDataFrame([], schema)
+        if only != FINAL_BATCH and path_exists(self.spark, base):
+            full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+            df = self.spark.read.schema(full).option("basePath", base).parquet(base)
+            if only is not None:
+                df = df.where(F.col("batch_id") == only)
+            elif upto is not None:
+                df = df.where(F.col("batch_id") <= upto)
+            df = df.drop("batch_id")
+        if only == FINAL_BATCH or (only is None and upto is None):
+            if self.done(name, FINAL_BATCH):
+                df = df.unionByName(self.spark.read.schema(schema).parquet(
+                    self.path(name, FINAL_BATCH)))
+        return df
+
+    def near(self, name: str, schema: StructType, before: int, rows: DataFrame,
+             date: str) -> DataFrame:
+        """Earlier batches' rows on the dates that ``rows`` has.
+
+        The table is partitioned by ``date``, and a batch has few dates, so
+        only their folders are read, however long the stream has run.
+        """
+        dates = [r[0] for r in rows.select(date).distinct().collect()]
+        return self.read(name, schema, upto=before - 1).where(F.col(date).isin(dates))
 
     def latest(self, name: str, schema: StructType, before: int) -> DataFrame:
         """State written by the newest batch before ``before`` (empty if none)."""

@@ -31,9 +31,7 @@ from acctlens.operators import logins, replay
 from acctlens.operators.ordered import global_scan
 from acctlens.sources.ingest import CLEAN_LOG_COLUMNS, clean_sys_log
 from acctlens.sources.schemas import SCHEMAS
-from acctlens.streaming.batches import BatchStore
-
-FINAL_BATCH = 1 << 40  # batch id used for rows emitted at end of input
+from acctlens.streaming.batches import FINAL_BATCH, BatchStore
 
 
 def _ts(value: datetime) -> F.Column:
@@ -62,7 +60,7 @@ class OrderedStream:
         """
         fresh = (batch.distinct()
                  .withColumn("_date", F.to_date(self.time_col)))
-        seen = self.store.read("rows", self.rows_schema, upto=batch_id - 1)
+        seen = self.store.near("rows", self.rows_schema, batch_id, fresh, "_date")
         fresh = fresh.join(seen.select(self.id_col, "_date"),
                            [self.id_col, "_date"], "left_anti")
         carried = self.store.latest_value("max_time", batch_id)
@@ -76,8 +74,7 @@ class OrderedStream:
             late = F.coalesce(F.col(self.time_col) < ref - F.lit(self.delay),
                               F.lit(False))
             marked = scanned.withColumn("_late", late).drop("_prev")
-        # Partitioned by event date: the lookup of copies above reads only
-        # the dates present in a batch (dynamic partition pruning).
+        # Partitioned by event date, so the lookup above reads few folders.
         self.store.write(marked.select(*self.rows_schema.fieldNames()), "rows",
                          batch_id, partition="_date")
         rows = self.store.read("rows", self.rows_schema, only=batch_id)
@@ -108,7 +105,7 @@ class SysLogIngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clean, bad = clean_sys_log(batch)
-        known = self.store.read("sys_log", self.clean_schema, upto=batch_id - 1)
+        known = self.store.near("sys_log", self.clean_schema, batch_id, clean, "attempt_date")
         new = clean.join(known.select("sys_log_id", "attempt_date"),
                          ["sys_log_id", "attempt_date"], "left_anti")
         self.store.write(new, "sys_log", batch_id, partition="attempt_date")
@@ -184,7 +181,7 @@ class OrderRevenueStream:
         lines = batch.distinct().join(self.orders, "order_id")
         seen_schema = StructType([StructField("order_line_id", LongType()),
                                   StructField("order_day", DateType())])
-        seen = self.store.read("lines", seen_schema, upto=batch_id - 1)
+        seen = self.store.near("lines", seen_schema, batch_id, lines, "order_day")
         new = lines.join(seen, ["order_line_id", "order_day"], "left_anti")
         self.store.write(new.select("order_line_id", "order_day", "order_id",
                                     "quantity", "unit_price"), "lines", batch_id,
@@ -194,7 +191,7 @@ class OrderRevenueStream:
                                   StructField("quantity", IntegerType()),
                                   StructField("unit_price", DecimalType(10, 2))]),
             only=batch_id)
-        pairs = self.store.read("pairs", self.PAIRS, upto=batch_id - 1)
+        pairs = self.store.near("pairs", self.PAIRS, batch_id, new, "order_day")
         new_pairs = (new.select("order_day", "order_id").distinct()
                      .join(pairs, ["order_day", "order_id"], "left_anti"))
         self.store.write(new_pairs, "pairs", batch_id, partition="order_day")
@@ -388,7 +385,7 @@ class LoginSessionsStream(OrderedStream):
                  F.sum("attempts").cast("bigint").alias("attempts"),
                  F.sum("failures").cast("bigint").alias("failures"),
                  F.max("succeeded").alias("succeeded"),
-                 F.array_distinct(F.flatten(F.collect_list("ips"))).alias("ips"))
+                 F.array_distinct(F.flatten(F.collect_set("ips"))).alias("ips"))
         if watermark is None:
             closed = F.lit(True) if batch_id == FINAL_BATCH else F.lit(False)
         else:

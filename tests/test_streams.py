@@ -1,8 +1,8 @@
 """Stream jobs equal their batch counterparts, across batches and restarts.
 
 The input table is cut into files by id range and delivered one file at
-a time; after each file the job is stopped and started again from its
-checkpoint. Redelivered copies of earlier rows arrive with the last file.
+a time; after each file the job reports the end of input, is stopped and
+started again from its checkpoint. Redelivered copies of earlier rows arrive with the last file.
 The expected result applies the batch operator to the rows that are not
 late by the stream's rule.
 """
@@ -14,9 +14,11 @@ from datetime import timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from acctlens.operators import logins, orders, replay, reports
+from acctlens.plans import streams
 from acctlens.plans.streams import run_stream, table_stream
 from acctlens.sources.ingest import clean_sys_log
 from acctlens.sources.schemas import SCHEMAS
@@ -53,8 +55,7 @@ def _deliver(spark, tmp_path, name, make_job, mode="append", transform=None,
         if transform is not None:
             stream = transform(stream)
         job = make_job(folder)
-        result = run_stream(job, stream, folder, finish=i == len(parts) - 1,
-                            output_mode=mode)
+        result = run_stream(job, stream, folder, output_mode=mode)
     return pdf, result
 
 
@@ -150,3 +151,20 @@ def test_login_replay_stream(spark, tmp_path):
     if len(late_rows):
         want = pd.concat([want, late_rows[want.columns]], ignore_index=True)
     assert_same(got.toPandas(), want)
+
+
+@pytest.mark.parametrize("name", ["sys_log_ingest_stream", "user_last_login_stream",
+                                  "order_revenue_stream", "login_counts_stream",
+                                  "login_sessions_stream", "failed_login_alerts_stream",
+                                  "login_replay_stream"])
+def test_tables_stored_as_folders(spark, tmp_path, name):
+    """A table may be one file or, as Spark writes it, a folder of parts."""
+    root = data_dir(ROOT)
+    for table in SCHEMAS:
+        whole = pq.read_table(os.path.join(root, f"{table}.parquet"))
+        os.makedirs(tmp_path / f"{table}.parquet")
+        half = len(whole) // 2
+        pq.write_table(whole.slice(0, half), tmp_path / f"{table}.parquet" / "part-0.parquet")
+        pq.write_table(whole.slice(half), tmp_path / f"{table}.parquet" / "part-1.parquet")
+    job = getattr(streams, name)
+    assert_same(job(spark, str(tmp_path)).toPandas(), job(spark, root).toPandas())
