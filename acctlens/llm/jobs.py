@@ -84,6 +84,4 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the text."""
     encoded = piece_sampling.encode_texts(_table(spark, root, "documents"))
-    decoded = piece_sampling.decode_pieces(encoded)
-    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")

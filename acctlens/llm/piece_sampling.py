@@ -171,7 +171,7 @@ class Lattices(WordTable):
     A place is a character of a unit. Its edges are the pieces that end there.
     """
 
-    def __init__(self, known: Vocabulary, limit: int = 250_000) -> None:
+    def __init__(self, known: Vocabulary, limit: int = 150_000) -> None:
         super().__init__(self._filtered, limit)
         self._known = known
         self._edges = self._none = (np.zeros(0, np.int32), np.zeros(0, np.float32),
@@ -251,16 +251,17 @@ def _lattices(path: str, sharpness: float) -> Lattices:
 def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  seed: int = 0, sharpness: float = 1.0,
                  tokenizer_dir: str | None = None) -> DataFrame:
-    """The id, text and sampled ``pieces`` (ids) of every row.
+    """The id and sampled ``pieces`` (ids) of every row, and whether they are ``lossless``.
 
-    A greater ``sharpness`` prefers long and frequent pieces more strongly.
+    The latter decodes the pieces again and compares them with the text. A greater ``sharpness`` prefers long and frequent pieces more strongly.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("key"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = _lattices(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), sharpness)
-        for part in text_slices(batches):
+        path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+        known, lattices = load_vocabulary(path, sharpness), _lattices(path, sharpness)
+        for part in text_slices(batches, max_bytes=2 << 20):
             texts = part.column("text").to_pylist()
             units = [text_units(text) if text is not None else [] for text in texts]
             counts = np.fromiter(map(len, units), np.int64, len(units))
@@ -272,16 +273,23 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                            * np.uint64(0xD1342543DE82EF95))
             ids, lengths = (lattices.sample(numbers, seeds) if len(numbers)
                             else (np.empty(0, np.int32), numbers))
-            at = offsets(lengths)[offsets(counts)].astype(np.int32)
+            at = offsets(lengths)[offsets(counts)]
+            lossless = [text is None or decode_ids(ids[a:b], known) == text
+                        for text, a, b in zip(texts, at, at[1:])]
             missing = pa.array([text is None for text in texts])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("text"),
-                 pa.ListArray.from_arrays(pa.array(at), pa.array(ids), mask=missing)],
-                ["id", "text", "pieces"])
+                [part.column("id"), pa.ListArray.from_arrays(
+                    pa.array(at, pa.int32()), pa.array(ids), mask=missing), pa.array(lossless)],
+                ["id", "pieces", "lossless"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(encode, f"id {id_type}, text string, pieces array<int>")
-            .withColumnsRenamed({"id": id_column, "text": text_column}))
+    return (rows.mapInArrow(encode, f"id {id_type}, pieces array<int>, lossless boolean")
+            .withColumnRenamed("id", id_column))
+
+
+def decode_ids(ids: np.ndarray, known: Vocabulary) -> str:
+    """The text that pieces stand for, without the vocabulary's leading space."""
+    return b"".join(map(known.texts.__getitem__, ids.tolist())).decode()[1:]
 
 
 def decode_pieces(docs: DataFrame, pieces_column: str = "pieces",
@@ -292,13 +300,10 @@ def decode_pieces(docs: DataFrame, pieces_column: str = "pieces",
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-        texts = load_vocabulary(path, 1.0).texts
+        known = load_vocabulary(path, 1.0)
         for batch in batches:
-            found = []
-            for pieces in batch.column(pieces_column):
-                ids = pieces.values
-                found.append(None if ids is None else b"".join(
-                    map(texts.__getitem__, ids.to_numpy().tolist())).decode()[1:])
+            found = [decode_ids(pieces.values.to_numpy(), known) if pieces.is_valid else None
+                     for pieces in batch.column(pieces_column)]
             columns = {name: batch.column(name) for name in schema.names if name != decoded_column}
             yield pa.RecordBatch.from_pydict(columns | {decoded_column: pa.array(found, pa.string())})
 

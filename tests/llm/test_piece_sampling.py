@@ -53,10 +53,11 @@ def test_decoding_is_lossless_and_draws_repeat(spark):
                                  SCHEMA)
     encoded = piece_sampling.encode_texts(docs)
     got = piece_sampling.decode_pieces(encoded).collect()
+    texts = {i: text for i, text, _ in docs.collect()}
     assert len(got) == docs.count()
     for row in got:
-        assert row.decoded == row.text
-        assert (row.pieces is None) == (row.text is None)
+        assert row.lossless and row.decoded == texts[row.doc_id]
+        assert (row.pieces is None) == (texts[row.doc_id] is None)
     again = piece_sampling.encode_texts(docs.repartition(5)).collect()
     pieces = {r.doc_id: r.pieces for r in got}
     assert {r.doc_id: r.pieces for r in again} == pieces
