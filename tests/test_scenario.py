@@ -1,8 +1,8 @@
-"""An account's whole life on hand-built tables, and the SQL surface.
+"""Two customers over one evening on hand-built tables, and the SQL surface.
 
-Made-up accounts and passwords for the test: 24 accounts exist, a new
-one signs up, logs in from a recorded address, resets its password with
-a code, is disabled and finally deleted.
+People, passwords and addresses are made up for the test. Omar forgets his
+password and gets locked out; Ida renews hers by a reset code; later both ask
+for their accounts to be deleted.
 """
 
 from __future__ import annotations
@@ -12,21 +12,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from acctlens.functions import hash_password
-from acctlens.operators import accounts, replay
+from acctlens.operators import accounts, logins, replay, reports
 from acctlens.plans import catalog
 from acctlens.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
 SALT = "0A1B2C3D-0000-4000-8000-00000000ABCD"
-T = datetime(2025, 1, 12, 13, 25, 0)
+T = datetime(2026, 3, 5, 18, 40)
+PEOPLE = {40: ("ida@example.org", "Blue-Kettle"), 41: ("omar@example.org", "seven lamps"),
+          42: ("wen@example.org", "quiet/harbour")}
 
 
 def _users(spark):
-    rows = [(i, f"user{i}@example.com", None, "First", "Last", "Street", 1, "111 22",
-             "City", "Sweden", "C", SALT, True) for i in range(1, 25)]
-    df = spark.createDataFrame(rows, SCHEMAS["users"])
-    return df.withColumn("pwd_hash", hash_password(F.concat(F.lit("pw"), F.col("user_id")),
-                                                   "salt"))
+    rows = [(i, email, password, "First", "Last", "Mill Lane", 3, "4001", "Basel",
+             "Switzerland", "C", SALT, True) for i, (email, password) in PEOPLE.items()]
+    return spark.createDataFrame(rows, SCHEMAS["users"]).withColumn(
+        "pwd_hash", hash_password("pwd_hash", "salt"))
 
 
 def _calls(spark, rows):
@@ -34,64 +35,65 @@ def _calls(spark, rows):
     return spark.createDataFrame([{**base, **r} for r in rows], SCHEMAS["account_calls"])
 
 
-def test_account_life(spark):
+def _at(minutes):
+    return T + timedelta(minutes=minutes)
+
+
+def test_an_evening_with_two_customers(spark):
     users = _users(spark)
-    signup = _calls(spark, [dict(call_id=1, proc="add_user", called_at=T,
-                                 email="test@test.com", password="testpassword",
-                                 first_name="Test", last_name="User", street_name="Road",
-                                 street_number=1, postal_code="123 45", city="Town",
-                                 country="Sweden", user_type="c", is_active=True)])
-    added = accounts.users_add(users, signup)
-    assert added.outcomes.collect()[0].asDict() == {"call_id": 1, "outcome": "ADDED",
-                                                    "user_id": 25}
-    # Fix the drawn salt by materializing the new snapshot once.
-    users = spark.createDataFrame(added.tables["users"].collect(), SCHEMAS["users"])
-    new = users.where("user_id = 25").first()
-    assert len(new.pwd_hash) == 128 and new.user_type == "C"
-
-    log = spark.createDataFrame([(1, 25, "192.168.9.1", "test@test.com", T, True)],
-                                SCHEMAS["sys_log"])
-    attempt = spark.createDataFrame(
-        [(1, "TEST@test.com ", "testpassword", "192.168.9.1", T + timedelta(minutes=1)),
-         (2, "test@test.com", "testpassword", "10.0.0.1", T + timedelta(minutes=2))],
-        SCHEMAS["login_attempts"])
-    out = {r.attempt_id: r.outcome
-           for r in replay.login_replay(users, log, attempt).collect()}
-    assert out == {1: "SUCCESS", 2: "BAD_IP"}
-    empty_log = spark.createDataFrame([], SCHEMAS["sys_log"])
-    out = replay.login_replay(users, empty_log, attempt.where("attempt_id = 1")).first()
-    assert out.outcome == "BAD_IP"
-
-    forgot = _calls(spark, [dict(call_id=2, proc="forgot_password", user_id=25,
-                                 called_at=T + timedelta(hours=1), token="CODE-25")])
-    issued = accounts.reset_codes_issue(users, forgot)
-    codes = issued.tables["reset_codes"]
-    assert [r.reset_code for r in accounts.reset_codes_list(
-        codes, str(T + timedelta(hours=2))).collect()] == ["CODE-25"]
-    redeem = _calls(spark, [dict(call_id=3, proc="set_password", email="test@test.com",
-                                 password="hello", token="code-25 ",
-                                 called_at=T + timedelta(hours=3))])
-    reset = accounts.password_resets_apply(users, codes, redeem)
-    assert reset.outcomes.first().outcome == "ACCEPTED"
-    users = spark.createDataFrame(reset.tables["users"].collect(), SCHEMAS["users"])
-    row = users.where("user_id = 25").first()
-    assert row.pwd_hash == spark.range(1).select(
-        hash_password(F.lit("hello"), F.lit(row.salt))).first()[0]
-
-    disable = _calls(spark, [dict(call_id=4, proc="disable_user", user_id=25,
-                                  called_at=T + timedelta(hours=4))])
-    users = accounts.users_disable(users, disable).tables["users"]
-    assert users.where("user_id = 25").first().is_active is False
-    again = accounts.users_disable(users, disable).tables["users"]
-    assert sorted(again.collect()) == sorted(users.collect())
-
-    orders = spark.createDataFrame([], SCHEMAS["shop_orders"])
-    delete = _calls(spark, [dict(call_id=5, proc="delete_user", user_id=25,
-                                 called_at=T + timedelta(hours=5))])
-    gone = accounts.users_delete(users, delete, orders, log)
-    assert gone.outcomes.first().outcome == "DELETED"
-    assert gone.tables["users"].where("user_id = 25").count() == 0
-    assert gone.tables["sys_log"].first().user_id is None
+    home = "203.0.113.8"
+    log = spark.createDataFrame(
+        [(i, user, home, PEOPLE[user][0], _at(-600 + i), True) for i, user in
+         enumerate([40, 41, 42], 70)], SCHEMAS["sys_log"])
+
+    # Omar tries three wrong passwords, then remembers, and waits too short a time once.
+    typed = [(0, "six lamps"), (2, "Seven Lamps"), (4, "seven lamp"), (9, "seven lamps"),
+             (16, "seven lamps")]
+    attempts = spark.createDataFrame(
+        [(i, "Omar@example.org", password, home, _at(minute))
+         for i, (minute, password) in enumerate(typed)], SCHEMAS["login_attempts"])
+    judged = replay.login_replay(users, log, attempts)
+    assert [r.outcome for r in judged.orderBy("attempt_id").collect()] == [
+        "BAD_PASSWORD", "BAD_PASSWORD", "BAD_PASSWORD", "LOCKED", "SUCCESS"]
+    assert replay.lockout_intervals(judged).first().blocked_attempts == 1
+
+    # The log continues after its last id and knows of no failure since his success.
+    appended = accounts.syslog_append(log, judged, attempts)
+    assert sorted(r.sys_log_id for r in appended.outcomes.collect()) == [73, 74, 75, 76, 77]
+    log = spark.createDataFrame(appended.tables["sys_log"].collect(), SCHEMAS["sys_log"])
+    assert reports.login_failure_counters(log).where("email = 'omar@example.org'").count() == 0
+
+    # Ida asks for two codes. Omar cannot use hers; each of them works once for her.
+    asked = _calls(spark, [
+        dict(call_id=1, proc="forgot_password", user_id=40, called_at=_at(20), token="K7"),
+        dict(call_id=2, proc="forgot_password", email="IDA@example.org ", called_at=_at(21),
+             token="M9")])
+    codes = accounts.reset_codes_issue(users, asked).tables["reset_codes"]
+    used = [(3, "omar@example.org", "k7", "mine now"), (4, "ida@example.org", "m9 ", "Red-Kettle"),
+            (5, "ida@example.org", "M9", "again"), (6, "ida@example.org", "K7", "Green-Kettle")]
+    redeemed = accounts.password_resets_apply(users, codes, _calls(spark, [
+        dict(call_id=i, proc="set_password", email=email, token=token, password=password,
+             called_at=_at(20 + i)) for i, email, token, password in used]))
+    assert [r.outcome for r in redeemed.outcomes.orderBy("call_id").collect()] == [
+        "WRONG_EMAIL", "ACCEPTED", "USED", "ACCEPTED"]
+    users = redeemed.tables["users"]
+    tries = spark.createDataFrame(
+        [(i, "ida@example.org", password, home, _at(40)) for i, password in
+         enumerate(["Blue-Kettle", "Red-Kettle", "Green-Kettle"])], SCHEMAS["login_attempts"])
+    assert [r.password_ok for r in logins.login_verify_credentials(users, tries)
+            .orderBy("attempt_id").collect()] == [False, False, True]
+
+    # Ida has an order, so only Omar's account can go; his log rows stay, detached.
+    orders = spark.createDataFrame([(900, 40, 25, 1, _at(-90), True, 1)], SCHEMAS["shop_orders"])
+    left = accounts.users_delete(users, _calls(spark, [
+        dict(call_id=7 + i, proc="delete_user", user_id=user, called_at=_at(60))
+        for i, user in enumerate([40, 41, 99])]), orders, log)
+    assert {r.user_id: r.outcome for r in left.outcomes.collect()} == {
+        40: "REFUSED", 41: "DELETED", 99: "NOT_FOUND"}
+    assert sorted(r.user_id for r in left.tables["users"].collect()) == [40, 42]
+    detached = left.tables["sys_log"].where("user_id is null")
+    assert {r.email.lower() for r in detached.collect()} == {"omar@example.org"}
+    assert detached.count() == 6
 
 
 def test_sql_surface(spark):
@@ -114,14 +116,14 @@ def test_identity_on_empty_table(spark):
 def test_reset_request_with_both_or_neither(spark):
     users = _users(spark)
     calls = _calls(spark, [
-        dict(call_id=1, proc="forgot_password", user_id=3, email="user4@example.com",
+        dict(call_id=1, proc="forgot_password", user_id=41, email="wen@example.org",
              called_at=T, token="A"),
         dict(call_id=2, proc="forgot_password", called_at=T, token="B"),
-        dict(call_id=3, proc="forgot_password", user_id=99, email="user4@example.com",
+        dict(call_id=3, proc="forgot_password", user_id=99, email="wen@example.org",
              called_at=T, token="C")])
     out = {r.call_id: (r.outcome, r.user_id)
            for r in accounts.reset_codes_issue(users, calls).outcomes.collect()}
-    assert out == {1: ("ISSUED", 3), 2: ("NOT_FOUND", None), 3: ("NOT_FOUND", None)}
+    assert out == {1: ("ISSUED", 41), 2: ("NOT_FOUND", None), 3: ("NOT_FOUND", None)}
 
 
 def test_failure_counter_past_one_byte(spark):
