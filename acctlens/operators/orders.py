@@ -289,3 +289,28 @@ def rfm_segments(shop_orders: DataFrame, order_lines: DataFrame,
         "f_score", "m_score",
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                  F.col("m_score").cast("string")).alias("segment"))
+
+
+def buyer_retention(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """How many of each month's new buyers order again in later months, and their spend.
+
+    A cohort is the buyers whose first order fell in the same month. One row
+    per cohort and number of months since with at least one order.
+    """
+    lines = (distinct_lines(order_lines, "order_id", "quantity", "unit_price")
+             .groupBy("order_id").agg(F.sum(line_amount()).alias("revenue")))
+    orders = (shop_orders.where(F.col("user_id").isNotNull())
+              .select("order_id", "user_id", F.trunc("order_date", "month").alias("_month")))
+    firsts = orders.groupBy("user_id").agg(F.min("_month").alias("cohort_month"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = F.months_between("_month", "cohort_month").cast("int")
+    # Buyers and months combine first, so a busy buyer is one row afterwards.
+    monthly = (orders.join(lines, "order_id", "left").join(firsts, "user_id")
+               .groupBy("cohort_month", later.alias("months_later"), "user_id")
+               .agg(F.count(F.lit(1)).alias("_orders"), F.sum("revenue").alias("_revenue")))
+    return (monthly.groupBy("cohort_month", "months_later").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("_orders").alias("orders"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+        .join(sizes, "cohort_month")
+        .select("cohort_month", "months_later", "cohort_size", "buyers",
+                (F.col("buyers") / F.col("cohort_size")).alias("retention"), "orders", "revenue"))

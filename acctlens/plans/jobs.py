@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.operators import (accounts, baskets, graph, logins, orders,
+from acctlens.operators import (abuse, accounts, baskets, graph, logins, orders,
                                 quality, replay, reports, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
@@ -481,3 +481,34 @@ def login_risk_scores(spark, root):
     from acctlens.operators import models
     t = Tables(spark, root)
     return models.login_risk_scores(t.users, t.sys_log, t.login_attempts)
+
+
+# Misuse and loyalty ------------------------------------------------------------
+
+def weak_passwords(spark, root):
+    t = Tables(spark, root)
+    return abuse.weak_passwords(t.account_calls, accounts.users_add(t.users, t.account_calls)
+                                .outcomes, _resets(spark, root)[0].outcomes)
+
+
+def reset_code_abuse(spark, root):
+    t = Tables(spark, root)
+    sources = spark.read.parquet(table_path(root, "call_sources"))
+    return abuse.reset_code_abuse(t.users, t.account_calls, _resets(spark, root)[0].outcomes,
+                                  sources)
+
+
+def attacks_by_user_type(spark, root):
+    t = Tables(spark, root)
+    verified = logins.login_verify_credentials(t.users, t.login_attempts)
+    return abuse.attacks_by_user_type(t.users, verified, logins.login_failure_bursts(verified),
+                                      lockout_intervals(spark, root))
+
+
+def session_address_changes(spark, root):
+    return logins.session_address_changes(Tables(spark, root).sys_log)
+
+
+def buyer_retention(spark, root):
+    t = Tables(spark, root)
+    return orders.buyer_retention(t.shop_orders, t.order_lines)
