@@ -24,7 +24,6 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +32,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.llm.words import TokenTable, offsets, text_slices, tokenizer_file, utf8
+from acctlens.llm.bpe import word_encoder
+from acctlens.llm.words import TokenTable, keep_one, offsets, text_slices, tokenizer_file, utf8
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,6 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
           " offset long")
 
 
-@lru_cache(maxsize=1)
 def _table(path: str) -> tuple[TokenTable, np.ndarray]:
     """Encodes words, and tells which token ids close a sentence.
 
@@ -63,12 +62,9 @@ def _table(path: str) -> tuple[TokenTable, np.ndarray]:
     closes[[i for token, i in tokenizer.get_vocab().items()
             if re.fullmatch(r"[^\w\s]*[.!?][^\w\s]*</w>", token)]] = True
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast([word.decode() for word in words],
-                                            add_special_tokens=False)
-        return [encoding.ids for encoding in found]
-
-    return TokenTable(encode), closes
+    encode = word_encoder(tokenizer, lower=True)
+    return TokenTable(lambda words: encode([word.decode() for word in words]),
+                      limit=900_000), closes
 
 
 def plan_cuts(ends: np.ndarray, costs: np.ndarray, size: int) -> np.ndarray:
@@ -102,16 +98,15 @@ def plan_cuts(ends: np.ndarray, costs: np.ndarray, size: int) -> np.ndarray:
 def _candidates(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, size: int,
                 penalties: Penalties) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut, and what each cut costs."""
-    sentence_ends = np.flatnonzero(closes[ids]) + 1
-    natural = np.union1d(sentence_ends, doc_ends)
+    cost_at = np.full(len(ids) + 1, -1, np.int32)
+    cost_at[1:][closes[ids]] = penalties.after_sentence
+    cost_at[doc_ends] = 0
+    natural = np.flatnonzero(cost_at >= 0)
     starts = np.r_[0, natural[:-1]]
-    long = np.flatnonzero(natural - starts > size)
-    inside = [np.arange(starts[i], natural[i], max(1, size // 8))[1:] for i in long]
-    ends = np.union1d(natural, np.concatenate([doc_ends, *inside]))
-    costs = np.full(len(ends), penalties.inside_sentence)
-    costs[np.searchsorted(ends, sentence_ends)] = penalties.after_sentence
-    costs[np.searchsorted(ends, doc_ends)] = 0
-    return ends, costs
+    for i in np.flatnonzero(natural - starts > size):
+        cost_at[starts[i] + 1:natural[i]:max(1, size // 8)] = penalties.inside_sentence
+    ends = np.flatnonzero(cost_at >= 0)
+    return ends, cost_at[ends]
 
 
 def _split_tail(cuts: np.ndarray, size: int, penalties: Penalties) -> np.ndarray:
@@ -138,7 +133,8 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     id_type = rows.schema["id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, closes = _table(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+        path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+        table, closes = keep_one(("packing", path), lambda: _table(path))
         next_id = TaskContext.get().partitionId() << 32
         # The open end of the stream: ids, and per document its id, size and ids left.
         ids, names = np.empty(0, "<u4"), None

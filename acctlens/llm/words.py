@@ -44,6 +44,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_kept: list[tuple] = []
+
+
+def keep_one(key: tuple, make: Callable[[], object]):
+    """What ``make`` builds for ``key``, kept in this Python worker for later tasks.
+
+    Only the last one is kept: workers outlive a job, and the tables of several
+    operators together would not fit into an executor's memory.
+    """
+    if not _kept or _kept[0][0] != key:
+        _kept.clear()
+        _kept.append((key, make()))
+    return _kept[0][1]
+
+
 class _Index(dict):
     """Numbers words by first sight and lists the new ones in ``fresh``."""
 
@@ -116,6 +131,8 @@ class TokenTable(WordTable):
         return self._ids[at + np.arange(ends[-1])], lengths
 
 
-def offsets(counts: Iterable[int]) -> np.ndarray:
+def offsets(counts: np.ndarray | Iterable[int]) -> np.ndarray:
     """Where each of the consecutive groups begins, with the total at the end."""
-    return np.concatenate([[0], np.cumsum(np.fromiter(counts, np.int64))]).astype(np.int64)
+    if not isinstance(counts, np.ndarray):
+        counts = np.fromiter(counts, np.int64)
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
