@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.functions import email_key, hash_password
+from acctlens.functions import email_key, hash_password, utf16_length
 from acctlens.operators.ordered import global_position
 from acctlens.sources.schemas import SCHEMAS
 
 RESET_TTL_HOURS = 24
 
-# Column limits of the accounts table, in characters.
+# Column limits of the accounts table, in UTF-16 code units.
 USER_LIMITS = {"email": 255, "first_name": 255, "last_name": 255,
                "street_name": 255, "city": 255, "postal_code": 30,
                "country": 60}
@@ -88,7 +88,8 @@ def _user_type(c):
     return F.when(t.isNull() | (t == ""), F.lit("C")).otherwise(t)
 
 
-def users_add(users: DataFrame, account_calls: DataFrame) -> Change:
+def users_add(users: DataFrame, account_calls: DataFrame,
+              ids_used: DataFrame | None = None) -> Change:
     """Apply sign-up calls: validate, reject taken emails, hash, number.
 
     Outcomes are INVALID (a required value missing, too long or out of
@@ -96,8 +97,9 @@ def users_add(users: DataFrame, account_calls: DataFrame) -> Change:
     email, ignoring case and trailing spaces), DUPLICATE (an earlier call
     in the batch signs up the same email) or ADDED. Added accounts get a
     fresh salt, the hash of password and salt, ids after the greatest
-    existing id in call order, and ``is_active`` true unless stated. The
-    plaintext password is not stored.
+    existing id in call order (or after those of ``ids_used``, if some were
+    deleted), and ``is_active`` true unless stated. The plaintext password
+    is not stored.
     """
     calls = calls_of(account_calls, "add_user").withColumn(
         "user_type", _user_type("user_type"))
@@ -105,7 +107,7 @@ def users_add(users: DataFrame, account_calls: DataFrame) -> Change:
     for c in USER_REQUIRED:
         invalid = invalid | F.col(c).isNull()
     for c, limit in USER_LIMITS.items():
-        invalid = invalid | (F.length(c) > limit)
+        invalid = invalid | (utf16_length(c) > limit)
     invalid = (invalid | ~F.col("street_number").between(SMALLINT_MIN, SMALLINT_MAX)
                | ~F.col("user_type").isin(*USER_TYPES))
     calls = calls.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
@@ -121,7 +123,7 @@ def users_add(users: DataFrame, account_calls: DataFrame) -> Change:
                .when(F.col("call_id") == F.col("_first"), F.lit("ADDED"))
                .otherwise(F.lit("DUPLICATE")))
     calls = calls.withColumn("outcome", outcome)
-    added = identity_assign(users, calls.where(F.col("outcome") == "ADDED"),
+    added = identity_assign(users if ids_used is None else ids_used, calls.where(F.col("outcome") == "ADDED"),
                             "user_id", ["call_id"], new_col="new_user_id")
     outcomes = (calls.select("call_id", "outcome")
                 .join(added.select("call_id", F.col("new_user_id").alias("user_id")),
@@ -238,7 +240,8 @@ def password_resets_apply(users: DataFrame, codes: DataFrame,
     """Apply set-password calls that carry a valid reset code.
 
     Calls are taken in (called_at, call_id) order. The code is the issued
-    code equal to the token ignoring case and trailing spaces. Outcomes:
+    code equal to the token ignoring case and trailing spaces, the one
+    issued first if several are equal. Outcomes:
     BAD_TOKEN (no such code), WRONG_EMAIL (not the code owner's email),
     OUT_OF_WINDOW (outside the code's validity, bounds inclusive), USED
     (an earlier call was accepted with the code) or ACCEPTED. Each owner's
@@ -249,7 +252,7 @@ def password_resets_apply(users: DataFrame, codes: DataFrame,
         "call_id", "called_at", "email", "password",
         email_key("token").alias("_code"))
     owner = (codes.groupBy(email_key("reset_code").alias("_code"))
-             .agg(F.min(F.struct("call_id", "user_id", "email", "valid_from",
+             .agg(F.min(F.struct("valid_from", "call_id", "user_id", "email",
                                  "valid_to")).alias("c")))
     out = calls.join(owner, "_code", "left")
     eligible = (F.col("c").isNotNull()

@@ -1,11 +1,12 @@
-"""Apply the whole account call log in one run.
-
-Calls are grouped by procedure and applied with the bulk operators, in
-an order that respects call time where calls depend on each other: a
-call can only find an account that existed when it was made (an account
-signed up by a later call is NOT_FOUND for it), reset codes come from
-the forgot-password calls and are redeemed by later set-password calls,
-and deletes run last against the resulting snapshot.
+"""Apply the whole account call log in one run, in call order.
+
+The bulk operators apply one kind of call at a time. What ties the kinds
+together is which accounts exist when a call is made: an account lives from its
+sign-up to the first delete call that is not refused, and a call finds only
+accounts that are alive. A sign-up with the email of an account deleted before
+succeeds; such sign-ups, and calls that found no account, are applied in another
+round, until no email has been freed for a waiting sign-up. Rounds are as many as
+the longest chain of accounts that had one email after another.
 """
 
 from __future__ import annotations
@@ -15,68 +16,123 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctlens.functions import email_key
 from acctlens.operators import accounts
 from acctlens.session import checkpoint_root
 from acctlens.sources.schemas import SCHEMAS
 
 OUTCOME_COLUMNS = ["call_id", "proc", "outcome", "user_id"]
+NO_ACCOUNT = ["NOT_FOUND", "BAD_TOKEN"]
 
 
-def account_calls_apply(users: DataFrame, account_calls: DataFrame,
-                        shop_orders: DataFrame, sys_log: DataFrame) -> accounts.Change:
-    """One outcome per call and the final accounts and log snapshots."""
-    calls = account_calls.distinct()
-    added = accounts.users_add(users, calls)
-    created = (added.outcomes.where(F.col("outcome") == "ADDED")
-               .join(calls.select("call_id", "called_at"), "call_id")
-               .select("user_id", F.col("called_at").alias("created_at")))
-    # Each phase reads the previous snapshot several times; a reliable
-    # checkpoint cuts the lineage so it is computed once.
-    checkpoint_root(users.sparkSession)
+def _deletions(lives: DataFrame, calls: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Outcome of every delete call; ``lives`` has each account's ``created_at``."""
+    buyers = (shop_orders.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+              .withColumn("_buyer", F.lit(True)))
+    known = lives.select("user_id", "created_at", F.lit(True).alias("_known"))
+    out = (accounts.calls_of(calls, "delete_user").select("call_id", "called_at", "user_id")
+           .join(known, "user_id", "left").join(buyers, "user_id", "left"))
+    alive = F.col("_known") & (F.col("created_at").isNull()
+                               | (F.col("created_at") < F.col("called_at")))
+    can_go = F.coalesce(alive & F.col("_buyer").isNull(), F.lit(False))
+    first = (out.where(can_go).groupBy("user_id")
+             .agg(F.min(F.struct("called_at", "call_id")).alias("_first")))
+    return out.join(first, "user_id", "left").select(
+        "call_id", "called_at", "user_id",
+        F.when(F.col("_first.call_id") == F.col("call_id"), "DELETED")
+        .when(F.coalesce(alive, F.lit(False)) & F.col("_buyer"), "REFUSED")
+        .otherwise("NOT_FOUND").alias("outcome"))
+
+
+def _apply_round(users: DataFrame, lives: DataFrame, calls: DataFrame,
+                 shop_orders: DataFrame) -> tuple[accounts.Change, DataFrame, DataFrame]:
+    """Apply ``calls``; also returns all accounts' lives, and the sign-ups to try again."""
+    added = accounts.users_add(users, calls, ids_used=lives)
+    times = calls.select("call_id", "called_at", email_key("email").alias("email_key"))
+    signed = added.outcomes.checkpoint().join(times, "call_id")
     snap = added.tables["users"].checkpoint()
-    created = created.checkpoint()
-    exists_then = snap.join(created, "user_id", "left")
+    lives = lives.unionByName(signed.where(F.col("outcome") == "ADDED").select(
+        "user_id", F.col("called_at").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("deleted_at")))
+    deletes = _deletions(snap.select("user_id").distinct().join(lives, "user_id"), calls,
+                         shop_orders).checkpoint()
+    gone = deletes.where(F.col("outcome") == "DELETED").select(
+        "user_id", F.col("called_at").alias("_gone_at"))
+    lives = lives.join(gone, "user_id", "left").select(
+        "user_id", "created_at", F.coalesce("deleted_at", "_gone_at").alias("deleted_at")
+    ).checkpoint()
 
-    def known_at(df: DataFrame, id_col: str) -> DataFrame:
-        """Keep resolutions to accounts that existed at the call's time."""
-        info = exists_then.select(F.col("user_id").alias(id_col), "created_at")
-        out = df.join(info, id_col, "left")
-        ok = F.col("created_at").isNull() | (F.col("created_at") < F.col("called_at"))
-        return out.withColumn(id_col, F.when(ok, F.col(id_col))).drop("created_at")
+    def found_alive(df: DataFrame) -> DataFrame:
+        """Forget the account of a call made before its sign-up or after its deletion."""
+        alive = ((F.col("created_at").isNull() | (F.col("created_at") < F.col("called_at")))
+                 & (F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("called_at"))))
+        return df.join(lives, "user_id", "left").withColumn(
+            "user_id", F.when(alive, F.col("user_id")))
 
     issued = accounts.reset_codes_issue(snap, calls)
-    codes = known_at(issued.tables["reset_codes"].withColumnRenamed(
-        "valid_from", "called_at"), "user_id").where(F.col("user_id").isNotNull()) \
-        .withColumnRenamed("called_at", "valid_from")
-    issue_out = known_at(issued.outcomes.withColumn("called_at", F.col("valid_from")),
-                         "user_id").select(
-        "call_id", F.when(F.col("user_id").isNotNull(), F.lit("ISSUED"))
-        .otherwise(F.lit("NOT_FOUND")).alias("outcome"), "user_id")
+    codes = found_alive(issued.tables["reset_codes"].withColumn(
+        "called_at", F.col("valid_from"))).where(F.col("user_id").isNotNull())
+    # A code goes with its account.
+    codes = codes.withColumn("valid_to", F.least("valid_to", F.col("deleted_at")
+                                                 - F.expr("INTERVAL 1 MICROSECOND")))
+    ends = codes.select(F.col("call_id").alias("code_call_id"), "deleted_at")
+    codes = codes.drop("called_at", "created_at", "deleted_at").checkpoint()
     resets = accounts.password_resets_apply(snap, codes, calls)
-    snap = resets.tables["users"].checkpoint()
-
-    disable_calls = known_at(accounts.calls_of(calls, "disable_user"), "user_id")
-    disabled = accounts.users_disable(snap, disable_calls)
-    snap = disabled.tables["users"].checkpoint()
-    disable_out = disable_calls.select("call_id", "user_id").join(
-        disabled.outcomes, "user_id", "left").select(
-        "call_id", F.coalesce("outcome", F.lit("NOT_FOUND")).alias("outcome"),
-        F.when(F.col("outcome") == "DISABLED", F.col("user_id")).alias("user_id"))
-
-    delete_calls = known_at(accounts.calls_of(calls, "delete_user"), "user_id")
-    deleted = accounts.users_delete(snap, delete_calls, shop_orders, sys_log)
-    delete_out = delete_calls.select("call_id", "user_id").join(
-        deleted.outcomes, "user_id", "left").select(
-        "call_id", F.coalesce("outcome", F.lit("NOT_FOUND")).alias("outcome"),
-        F.when(F.col("outcome") == "DELETED", F.col("user_id")).alias("user_id"))
-
-    procs = calls.select("call_id", "proc")
-    parts = [added.outcomes.select("call_id", "outcome", "user_id"), issue_out,
-             resets.outcomes.select("call_id", "outcome", "user_id"),
-             disable_out, delete_out]
-    outcomes = reduce(DataFrame.unionByName, parts).join(procs, "call_id") \
-        .select(*OUTCOME_COLUMNS)
-    return accounts.Change(outcomes, {
-        "users": deleted.tables["users"].select(*SCHEMAS["users"].fieldNames()),
-        "sys_log": deleted.tables["sys_log"],
-        "reset_codes": resets.tables["reset_codes"]})
+    redeemed = resets.outcomes.join(ends, "code_call_id", "left").withColumn(
+        "outcome", F.when(F.col("called_at") >= F.col("deleted_at"), "BAD_TOKEN")
+        .otherwise(F.col("outcome")))
+    issue_out = found_alive(issued.outcomes.withColumn("called_at", F.col("valid_from")))
+    off = found_alive(accounts.calls_of(calls, "disable_user")
+                      .join(snap.select("user_id").distinct(), "user_id", "left_semi"))
+    off_ids = off.where(F.col("user_id").isNotNull())
+    snap = accounts.users_disable(resets.tables["users"], off_ids).tables["users"]
+    disable_out = accounts.calls_of(calls, "disable_user").select("call_id").join(
+        off_ids.select("call_id", "user_id"), "call_id", "left")
+
+    def by_account(df: DataFrame, yes: str) -> DataFrame:
+        return df.select("call_id", F.when(F.col("user_id").isNotNull(), yes)
+                         .otherwise("NOT_FOUND").alias("outcome"), "user_id")
+
+    outcomes = reduce(DataFrame.unionByName, [
+        signed.select("call_id", "outcome", "user_id"), by_account(issue_out, "ISSUED"),
+        redeemed.select("call_id", "outcome", "user_id"), by_account(disable_out, "DISABLED"),
+        deletes.select("call_id", "outcome", F.when(F.col("outcome") == "DELETED",
+                                                    F.col("user_id")).alias("user_id"))])
+    freed = (snap.select("user_id", email_key("email").alias("email_key"))
+             .join(gone, "user_id").groupBy("email_key").agg(F.min("_gone_at").alias("_free")))
+    again = (signed.where(F.col("outcome").isin("EMAIL_TAKEN", "DUPLICATE"))
+             .join(freed, "email_key").where(F.col("called_at") > F.col("_free"))
+             .select("call_id"))
+    snap = snap.join(gone, "user_id", "left_anti").select(*SCHEMAS["users"].fieldNames())
+    return (accounts.Change(outcomes.checkpoint(), {
+        "users": snap.checkpoint(), "reset_codes": resets.tables["reset_codes"].checkpoint()}),
+        lives, again.checkpoint())
+
+
+def account_calls_apply(users: DataFrame, account_calls: DataFrame,
+                        shop_orders: DataFrame, sys_log: DataFrame) -> accounts.Change:
+    """One outcome per call, and the final accounts, codes and log snapshots."""
+    checkpoint_root(users.sparkSession)
+    calls = account_calls.distinct()
+    none = F.lit(None).cast("timestamp_ntz")
+    lives = users.select("user_id", none.alias("created_at"), none.alias("deleted_at")).distinct()
+    done, codes, rest = None, None, calls
+    while True:
+        change, lives, again = _apply_round(users, lives, rest, shop_orders)
+        users = change.tables["users"]
+        new_codes = change.tables["reset_codes"]
+        codes = new_codes if codes is None else codes.unionByName(new_codes)
+        done = change.outcomes if done is None else done.join(
+            change.outcomes.select("call_id"), "call_id", "left_anti").unionByName(change.outcomes)
+        if again.isEmpty():
+            break
+        retried = again.unionByName(change.outcomes.where(F.col("outcome").isin(NO_ACCOUNT))
+                                    .select("call_id"))
+        rest = rest.join(retried, "call_id", "left_semi").checkpoint()
+    gone = lives.where(F.col("deleted_at").isNotNull()).select(F.col("user_id").alias("_gone"))
+    log = sys_log.join(gone, sys_log["user_id"] == gone["_gone"], "left").withColumn(
+        "user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
+    outcomes = done.join(calls.select("call_id", "proc"), "call_id")
+    return accounts.Change(outcomes.select(*OUTCOME_COLUMNS), {
+        "users": users, "reset_codes": codes,
+        "sys_log": log.select(*SCHEMAS["sys_log"].fieldNames())})

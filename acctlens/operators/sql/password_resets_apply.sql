@@ -11,7 +11,7 @@ codes AS (
   SELECT r.call_id AS code_call, lower(regexp_replace(r.token, '\s+$', '')) AS code, r.rid AS owner,
          u.email AS owner_email, r.called_at AS valid_from, r.called_at + INTERVAL 24 HOUR AS valid_to
   FROM r JOIN (SELECT DISTINCT user_id, email FROM users) u ON u.user_id = r.rid),
-one AS (SELECT * FROM codes WHERE code_call IN (SELECT min(code_call) FROM codes GROUP BY code)),
+one AS (SELECT * FROM codes WHERE code_call IN (SELECT arg_min(code_call, (valid_from, code_call)) FROM codes GROUP BY code)),
 s AS (
   SELECT c.call_id, c.called_at, c.email, o.*,
          o.code IS NOT NULL

@@ -7,9 +7,9 @@ WITH c AS (
 v AS (
   SELECT *, (email IS NULL OR password IS NULL OR first_name IS NULL OR last_name IS NULL
              OR street_name IS NULL OR street_number IS NULL OR postal_code IS NULL OR city IS NULL
-             OR country IS NULL OR length(email) > 255 OR length(first_name) > 255
-             OR length(last_name) > 255 OR length(street_name) > 255 OR length(city) > 255
-             OR length(postal_code) > 30 OR length(country) > 60
+             OR country IS NULL OR length(email) + length(regexp_replace(email, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 255 OR length(first_name) + length(regexp_replace(first_name, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 255
+             OR length(last_name) + length(regexp_replace(last_name, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 255 OR length(street_name) + length(regexp_replace(street_name, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 255 OR length(city) + length(regexp_replace(city, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 255
+             OR length(postal_code) + length(regexp_replace(postal_code, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 30 OR length(country) + length(regexp_replace(country, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 60
              OR street_number NOT BETWEEN -32768 AND 32767 OR ut NOT IN ('A', 'C')) AS bad,
          k IN (SELECT lower(regexp_replace(email, '\s+$', '')) FROM users) AS taken
   FROM c),
