@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.llm.words import TokenTable, offsets, text_slices, tokenizer_file, utf8
+from acctlens.llm.words import TokenTable, keep_one, offsets, text_slices, tokenizer_file, utf8
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -80,7 +79,6 @@ def _describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return chars, scripts
 
 
-@lru_cache(maxsize=1)
 def _table(model_file: str) -> tuple[TokenTable, np.ndarray]:
     from sentencepiece import SentencePieceProcessor
 
@@ -122,7 +120,7 @@ def _entropy(tokens: np.ndarray) -> float:
 
 
 def _measures(texts: list[bytes], model_file: str) -> dict[str, list | np.ndarray]:
-    table, is_byte = _table(model_file)
+    table, is_byte = keep_one(("fertility", model_file), lambda: _table(model_file))
     words = [text.split() for text in texts]
     at = offsets(map(len, words))
     numbers = table.numbers(list(chain.from_iterable(words)))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctlens.llm.words import WordTable, offsets, text_slices, utf8
+from acctlens.llm.words import WordTable, keep_one, offsets, text_slices, utf8
 
 UNKNOWN = "und"
 HASH_ROWS = (1 << 16) + 1  # for 16 bits of hash; row 0 stands for no feature
@@ -226,26 +226,20 @@ def learn(labelled: DataFrame, text_column: str = "text", label_column: str = "l
                           found.column("label").to_pylist())), sample)
 
 
-_loaded: dict[bytes, tuple[Model, WordTable]] = {}
-
-
 def _table(stored: bytes) -> tuple[Model, WordTable]:
-    """The model in a task and its table of distinct words, kept for later tasks."""
-    if stored not in _loaded:
-        _loaded.clear()
-        model = pickle.loads(stored)
+    """The model in a task, and its table of distinct words."""
+    model = pickle.loads(stored)
 
-        def measure(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            scores = _word_scores(words, model)
-            emit = np.exp(scores - scores.max(axis=1, keepdims=True)) + np.float32(1e-9)
-            return emit, np.fromiter(map(_has_letter, words), bool, len(words))
+    def measure(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        scores = _word_scores(words, model)
+        emit = np.exp(scores - scores.max(axis=1, keepdims=True)) + np.float32(1e-9)
+        return emit, np.fromiter(map(_has_letter, words), bool, len(words))
 
-        _loaded[stored] = model, WordTable(measure)
-    return _loaded[stored]
+    return model, WordTable(measure)
 
 
 def _label(texts: list[bytes], stored: bytes) -> tuple[list[str], np.ndarray]:
-    model, table = _table(stored)
+    model, table = keep_one(("language", stored), lambda: _table(stored))
     words = [text.split() for text in texts]
     counts = np.fromiter(map(len, words), np.int64, len(words))
     numbers = table.numbers(list(chain.from_iterable(words)))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acctlens.llm.words import WordTable, offsets, text_slices, tokenizer_file
+from acctlens.llm.words import WordTable, keep_one, offsets, text_slices, tokenizer_file
 
 SPACE = "▁"
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
@@ -243,11 +243,6 @@ class Lattices(WordTable):
         return out, np.bincount(unit, count, len(lengths)).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _lattices(path: str, sharpness: float) -> Lattices:
-    return Lattices(load_vocabulary(path, sharpness))
-
-
 def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  seed: int = 0, sharpness: float = 1.0,
                  tokenizer_dir: str | None = None) -> DataFrame:
@@ -260,7 +255,8 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-        known, lattices = load_vocabulary(path, sharpness), _lattices(path, sharpness)
+        known = load_vocabulary(path, sharpness)
+        lattices = keep_one(("pieces", path, sharpness), lambda: Lattices(known))
         for part in text_slices(batches, max_bytes=2 << 20):
             texts = part.column("text").to_pylist()
             units = [text_units(text) if text is not None else [] for text in texts]
