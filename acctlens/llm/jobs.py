@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (ann_partitions, context_mixing, fertility, language_id, packing, piece_sampling,
-                          simhash, token_files, url_filter)
+from acctlens.llm import (ann_partitions, context_mixing, fertility, language_id, packing,
+                          piece_sampling, simhash, token_files, url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),

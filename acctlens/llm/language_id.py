@@ -150,8 +150,8 @@ def _training_lines(texts: list[list[bytes]], labels: np.ndarray,
     words = list(chain.from_iterable(runs[i][0] for i in order))
     tags = np.repeat([runs[i][1] for i in order], [len(runs[i][0]) for i in order])
     whole = max(len(words) // BLOCK, 1) * BLOCK
-    short = whole - len(words)  # only if there is less than one line
-    return (words + words[:1] * short)[:whole], np.r_[tags, np.repeat(tags[:1], max(short, 0))][:whole]
+    # A sample of less than one line is repeated to fill it.
+    return [words[i % len(words)] for i in range(whole)], np.resize(tags, whole)
 
 
 def train(rows: list[tuple[bytes, str]], sample: Sample = Sample()) -> Model | None:

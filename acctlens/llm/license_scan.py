@@ -65,7 +65,8 @@ def _directory(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-def _statement_weights(spark: SparkSession, statements: Sequence[tuple[str, str]]) -> tuple[DataFrame, Column]:
+def _statement_weights(spark: SparkSession, statements: Sequence[tuple[str, str]]
+                       ) -> tuple[DataFrame, Column]:
     """Unit TF-IDF vectors of the statements, and the rarity of a word in none of them."""
     rows = spark.createDataFrame([(i, *row) for i, row in enumerate(statements)],
                                  "statement int, license string, text string")
@@ -128,8 +129,10 @@ def file_licenses(files: DataFrame, path_column: str = "path", text_column: str
     steps = F.split("directory", "/")
     # The first 0, 1, 2, ... steps of a directory's path name its ancestors and itself.
     ancestors = (paths.select("directory").distinct()
-                 .select("directory", F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth"))
-                 .withColumn("ancestor", F.array_join(F.slice(steps, F.lit(1), F.col("depth")), "/"))
+                 .select("directory",
+                         F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth"))
+                 .withColumn("ancestor",
+                             F.array_join(F.slice(steps, F.lit(1), F.col("depth")), "/"))
                  .groupBy("directory", "ancestor").agg(F.max("depth").alias("depth")))
     inherited = (ancestors.join(at_directory, "ancestor")
                  .groupBy("directory").agg(F.max_by("found", "depth").alias("above")))

@@ -248,7 +248,8 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                  tokenizer_dir: str | None = None) -> DataFrame:
     """The id and sampled ``pieces`` (ids) of every row, and whether they are ``lossless``.
 
-    The latter decodes the pieces again and compares them with the text. A greater ``sharpness`` prefers long and frequent pieces more strongly.
+    The latter decodes the pieces again and compares them with the text. A
+    greater ``sharpness`` prefers long and frequent pieces more strongly.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("key"))
@@ -301,6 +302,7 @@ def decode_pieces(docs: DataFrame, pieces_column: str = "pieces",
             found = [decode_ids(pieces.values.to_numpy(), known) if pieces.is_valid else None
                      for pieces in batch.column(pieces_column)]
             columns = {name: batch.column(name) for name in schema.names if name != decoded_column}
-            yield pa.RecordBatch.from_pydict(columns | {decoded_column: pa.array(found, pa.string())})
+            columns[decoded_column] = pa.array(found, pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.mapInArrow(decode, schema)
