@@ -123,7 +123,8 @@ def users_add(users: DataFrame, account_calls: DataFrame,
                .when(F.col("call_id") == F.col("_first"), F.lit("ADDED"))
                .otherwise(F.lit("DUPLICATE")))
     calls = calls.withColumn("outcome", outcome)
-    added = identity_assign(users if ids_used is None else ids_used, calls.where(F.col("outcome") == "ADDED"),
+    added = identity_assign(users if ids_used is None else ids_used,
+                            calls.where(F.col("outcome") == "ADDED"),
                             "user_id", ["call_id"], new_col="new_user_id")
     outcomes = (calls.select("call_id", "outcome")
                 .join(added.select("call_id", F.col("new_user_id").alias("user_id")),

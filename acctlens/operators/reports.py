@@ -132,7 +132,8 @@ def top_attacked_accounts(sys_log: DataFrame, users: DataFrame,
         Window.orderBy(F.col("failures").desc(), "user_id")).cast("int"))
     named = _accounts(users.join(F.broadcast(top.select("user_id")), "user_id", "left_semi"),
                       "email")
-    return top.join(F.broadcast(named), "user_id", "left").select("rank", "user_id", "email", "failures", "distinct_ips")
+    return top.join(F.broadcast(named), "user_id", "left").select(
+        "rank", "user_id", "email", "failures", "distinct_ips")
 
 
 def new_ip_successes(sys_log: DataFrame) -> DataFrame:

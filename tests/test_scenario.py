@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from acctlens.functions import hash_password
 from acctlens.operators import accounts, logins, replay, reports
 from acctlens.plans import catalog
