@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acctlens.llm.words import TokenTable, offsets, text_slices, tokenizer_file, utf8
+from acctlens.llm.bpe import word_encoder
+from acctlens.llm.words import TokenTable, keep_one, offsets, text_slices, tokenizer_file, utf8
 
 BLOCK = 1024
 ROW_BYTES = 1 << 20  # text per file row
@@ -38,27 +38,33 @@ ROW_BYTES = 1 << 20  # text per file row
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 WIDTHS = 60 // COUNTS
 ESCAPE = len(COUNTS) - 1
+# The narrowest selector for each id, looked up for small ids and searched for others.
+_LIMITS = np.uint64(1) << WIDTHS[:ESCAPE].astype(np.uint64)
+_SMALL = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.int8)
 
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN = re.compile(f"[{_SPACE}]{{2}}")
+_ODD_SPACE = re.compile(f"[{_SPACE}]".replace("\t-\r ", "\0\t\v\f\r"))
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack unsigned 64-bit ids into words; also each block's first word, and escaped ids."""
-    ids = ids.astype(np.uint64)
     if not len(ids):
-        return ids, np.empty(0, np.int64), ids
-    limits = np.uint64(1) << WIDTHS[:ESCAPE].astype(np.uint64)
-    need = np.searchsorted(limits, ids, "right")
+        return ids.astype(np.uint64), np.empty(0, np.int64), ids.astype(np.uint64)
+    need = (_SMALL[ids] if ids.max() < len(_SMALL)
+            else np.searchsorted(_LIMITS, ids.astype(np.uint64), "right"))
+    ids = ids.astype(np.uint64)
     block_starts = np.arange(0, len(ids), BLOCK)
     # A selector fits where none of the ids it would take needs a wider one. One that
     # fits leaves every wider one fitting too, so the search narrows step by step.
-    selector = np.full(len(ids), ESCAPE)
+    widest = int(need.max())
+    selector = np.full(len(ids), widest, np.int8)
     fits = np.arange(len(ids))
-    for s in range(ESCAPE - 1, -1, -1):
-        wider = offsets(need > s)
-        stop = np.minimum(fits + COUNTS[s], np.minimum((fits // BLOCK + 1) * BLOCK, len(ids)))
+    block_ends = np.minimum((fits // BLOCK + 1) * BLOCK, len(ids))
+    for s in range(widest - 1, -1, -1):
+        wider = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(need > s, out=wider[1:])
+        stop = np.minimum(fits + COUNTS[s], block_ends[fits])
         fits = fits[wider[stop] == wider[fits]]
         if not len(fits):
             break
@@ -72,34 +78,35 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begin = np.sort(np.concatenate(begins))
     chosen = selector[begin]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    end = np.r_[begin[1:], len(ids)]
+    # Blocks stand apart by the ids of a full word, so the last word of each needs no care.
+    padded = np.zeros((len(block_starts), BLOCK + COUNTS[0]), np.uint64)
+    padded[:, :BLOCK] = np.pad(ids, (0, -len(ids) % BLOCK)).reshape(-1, BLOCK)
+    place = begin + begin // BLOCK * COUNTS[0]
     for s in np.unique(chosen[chosen < ESCAPE]):
         rows = np.flatnonzero(chosen == s)
+        packed, at = words[rows], place[rows]
         for k in range(COUNTS[s]):
-            place = begin[rows] + k
-            inside = place < end[rows]
-            words[rows[inside]] |= ids[place[inside]] << np.uint64(k * WIDTHS[s])
+            packed |= padded.ravel()[at + k] << np.uint64(k * WIDTHS[s])
+        words[rows] = packed
     return words, np.searchsorted(begin, block_starts), ids[begin[chosen == ESCAPE]]
 
 
 def decode_ids(words: np.ndarray, block_words: np.ndarray, escaped: np.ndarray,
                n_ids: int) -> np.ndarray:
     """The ids that ``encode_ids`` packed; all blocks are unpacked together."""
-    ids = np.empty(n_ids, np.uint64)
     selector = (words >> np.uint64(60)).astype(np.int64)
     before = offsets(COUNTS[selector])
     block = np.repeat(np.arange(len(block_words)), np.diff(np.r_[block_words, len(words)]))
-    begin = block * BLOCK + before[:-1] - before[block_words][block]
-    end = np.r_[begin[1:], n_ids]  # a block's last word may hold fewer ids than it could
+    # A block's last word may hold fewer ids than it could; there is room for them all.
+    ids = np.zeros((len(block_words), BLOCK + COUNTS[0]), np.uint64)
+    place = block * ids.shape[1] + before[:-1] - before[block_words][block]
     for s in np.unique(selector[selector < ESCAPE]):
         rows = np.flatnonzero(selector == s)
         mask = np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s]):
-            place = begin[rows] + k
-            inside = place < end[rows]
-            ids[place[inside]] = words[rows[inside]] >> np.uint64(k * WIDTHS[s]) & mask
-    ids[begin[selector == ESCAPE]] = escaped
-    return ids
+            ids.ravel()[place[rows] + k] = words[rows] >> np.uint64(k * WIDTHS[s]) & mask
+    ids.ravel()[place[selector == ESCAPE]] = escaped
+    return ids[:, :BLOCK].ravel()[:n_ids]
 
 
 def text_pieces(text: str, special: tuple[str, ...] = ()) -> list[str]:
@@ -111,7 +118,8 @@ def text_pieces(text: str, special: tuple[str, ...] = ()) -> list[str]:
     """
     if any(token in text for token in special):
         return ["\0" + text]
-    if "\0" in text or _RUN.search(text):
+    if (_ODD_SPACE.search(text) or text[:1] in (" ", "\n") or text[-1:] in (" ", "\n")
+            or any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))):
         return ["\0" + piece for piece in _PIECE.findall(text)]
     return ("\0" + text).replace("\n", " \n \0").split(" ")
 
@@ -120,7 +128,6 @@ def piece_text(piece: str) -> str:
     return piece[1:] if piece[:1] == "\0" else piece if piece == "\n" else " " + piece
 
 
-@lru_cache(maxsize=1)
 def _table(path: str) -> tuple[TokenTable, tuple[str, ...]]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -128,16 +135,13 @@ def _table(path: str) -> tuple[TokenTable, tuple[str, ...]]:
     tokenizer = Tokenizer.from_file(path)
     special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast(list(map(piece_text, pieces)),
-                                            add_special_tokens=False)
-        return [encoding.ids for encoding in found]
-
-    return TokenTable(encode), special
+    encode = word_encoder(tokenizer, lower=False)
+    return TokenTable(lambda pieces: encode(list(map(piece_text, pieces))),
+                      limit=1_200_000), special
 
 
 def _encode(texts: list[bytes], path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    table, special = _table(path)
+    table, special = keep_one(("token files", path), lambda: _table(path))
     pieces = [text_pieces(text.decode(), special) for text in texts]
     ids, lengths = table.expand(table.numbers(list(chain.from_iterable(pieces))))
     ends = offsets(lengths)[offsets(map(len, pieces))[1:]]
@@ -173,7 +177,7 @@ def write_tokens(docs: DataFrame, path: str, id_column: str = "doc_id",
      .mapInArrow(coded, f"part int, first long, doc_ids array<{id_type}>,"
                         " doc_counts array<long>, block_words array<int>, words binary,"
                         " escaped binary")
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "none").parquet(path))  # the ids are packed already
 
 
 def read_tokens(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
