@@ -2,7 +2,8 @@
 
 Licence files are read whole; of other files, the lines that speak of a
 licence or of copyright. Their words become a sparse TF-IDF vector, which is
-compared by cosine with the usual statements of known licences. A file that
+compared by cosine with statements of known licences: their usual notices and
+their full texts, which lie in ``license_texts`` by SPDX identifier. A file that
 declares nothing takes the licence of the licence file in the nearest
 directory above it, found by joining directories with their ancestors.
 
@@ -18,12 +19,13 @@ scores, the licence (or licence file) that comes first by name wins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Usual statements of common licences, by SPDX identifier.
-STATEMENTS = [
+# Usual notices of common licences, by SPDX identifier.
+NOTICES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use"
@@ -52,6 +54,11 @@ STATEMENTS = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License,"
      " v. 2.0"),
 ]
+# Close relatives are among them, so that a text is not taken for one that it resembles.
+FULL_TEXTS = [(text.name.removesuffix(".txt"), text.read_text(encoding="utf-8"))
+              for text in sorted(resources.files("acctlens.llm").joinpath("license_texts")
+                                 .iterdir(), key=lambda text: text.name)]
+STATEMENTS = NOTICES + FULL_TEXTS
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-][^/]*)?$"
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|permission is hereby|\bCC0\b"
 

@@ -64,5 +64,21 @@ def test_own_and_inherited_licences(spark):
             assert row.license is None and row.score is None
 
 
+def test_whole_licence_files(spark):
+    owner = "Copyright (c) 2019-2024 The Stone Bridge Authors"  # made up for the test
+    texts = dict(license_scan.FULL_TEXTS)
+    names = ["MIT", "Apache-2.0", "BSD-3-Clause", "GPL-2.0"]
+    rows = [row for name in names for row in [
+        (f"{name}/LICENSE", owner + "\n\n" + " ".join(texts[name].split()), name),
+        (f"{name}/src/x.txt", PROSE, name)]]
+    got = license_scan.file_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in rows}
+    assert all(r.score > 0.8 and r.declared_in.endswith("/LICENSE") for r in got)
+
+
+def test_notices_and_texts_name_the_same_licences():
+    assert {name for name, _ in license_scan.NOTICES} <= {n for n, _ in license_scan.FULL_TEXTS}
+
+
 def test_empty_table(spark):
     assert license_scan.file_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
