@@ -2,19 +2,22 @@
 
 A rule allows or blocks a host, all its subdomains and the paths that start
 with the rule's path; of several the longest decides. All other addresses are
-searched for listed terms with an Aho-Corasick automaton. A hit counts only
-as a whole word, with no letter or digit on either side. An address is blocked
-when the weights of its distinct terms reach ``BLOCK_WEIGHT``: one strict term
-is enough, soft terms need company.
-
-Nulls: an address that is null or has no ``://`` has an empty host and path,
-fits no rule, has no terms and is allowed. Equal addresses are judged alike.
+searched for listed terms with an Aho-Corasick automaton, from the host to the
+end of query and fragment, with %-escapes decoded. A hit counts only as a whole
+word, with no letter or digit on either side. An address is blocked when the
+weights of its distinct terms reach ``BLOCK_WEIGHT``: one strict term is enough,
+soft terms need company.
+
+Nulls: a null address has no terms and is allowed. An address without ``://``
+has an empty host and path and fits no rule, but its terms count. Equal
+addresses are judged alike.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -30,6 +33,7 @@ SOFT_TERMS = ("adult", "ads", "bet", "bets", "betting", "bonus", "casino", "chea
 TERMS = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, BLOCK_WEIGHT)
 
 _ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
+_QUERY = re.compile(r"[?#].*", re.DOTALL)
 _UPPER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
@@ -74,6 +78,17 @@ def terms_in(text: str, finder: ahocorasick.Automaton) -> set[str]:
             if not edged[end + 1].isalnum() and not edged[end - len(term)].isalnum()}
 
 
+def address_terms(url: str | None, finder: ahocorasick.Automaton) -> set[str]:
+    """The distinct terms of a whole address.
+
+    Single letters, as in ``adult-x.com``, count only before the query, where clean
+    addresses have them as values (``ref=x``).
+    """
+    whole = url or ""
+    before = terms_in(unquote(_QUERY.sub("", whole)).lower(), finder)
+    return before | {term for term in terms_in(unquote(whole).lower(), finder) if len(term) > 1}
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (),
                terms: Mapping[str, int] = TERMS, block_weight: int = BLOCK_WEIGHT,
                id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -88,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (),
                                       ("host", "path", "rule", "verdict", "terms")}
             for url in batch.column("url").to_pylist():
                 host, path = host_and_path(url)
-                hits = sorted(terms_in(f"{host}{path}".lower(), finder))
+                hits = sorted(address_terms(url, finder))
                 blocked = sum(terms[term] for term in hits) >= block_weight
                 rule, verdict = known.find(host, path) or (None, "block" if blocked else "allow")
                 for name, value in zip(found, (host, path, rule, verdict, hits)):

@@ -21,7 +21,14 @@ def test_cases(spark):
         "http://spammer.example.com/": ("spammer.example.com", "/", None, "allow"),
         "http://free.example.com/free": ("free.example.com", "/free", None, "allow"),
         "http://free-bets.example.com/": ("free-bets.example.com", "/", None, "block"),
-        "http://a.com?free/bets": ("a.com", "", None, "allow"),
+        "http://a.com?free/bets": ("a.com", "", None, "block"),
+        "http://a.com/search?q=casino+bonus": ("a.com", "/search", None, "block"),
+        "http://a.com/search?q=casino%20bonus": ("a.com", "/search", None, "block"),
+        "http://a.com/#porn": ("a.com", "/", None, "block"),
+        "porn.example.com/xxx": ("", "", None, "block"),
+        "http://adult-x.com/1?page=2": ("adult-x.com", "/1", None, "block"),
+        "http://free.com/1?page=2&ref=x": ("free.com", "/1", None, "allow"),
+        "http://a.org/fr/?q=porn": ("a.org", "/fr/", "org/fr/", "allow"),
         "ftp://h\n/p\nq://z": ("h\n", "/p\nq://z", None, "allow"),
         "no address": ("", "", None, "allow"), "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
