@@ -32,6 +32,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from acctlens.llm.words import text_slices, utf8
 from acctlens.operators.graph import connected_items
@@ -223,13 +224,9 @@ def _hex(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), BITS // 4, "0"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Fingerprint (hexadecimal) and component of every row.
-
-    ``component_id`` is the smallest id among the documents reachable over
-    links of ``max_bits`` differing bits or fewer, the row's own included.
-    """
+def _grouped_rows(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
+                  max_bits: int) -> DataFrame:
+    """``id``, ``fingerprint``, ``label`` (one per component) and ``component_id`` of every row."""
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
     named = prints.where(F.col("id").isNotNull())
@@ -238,11 +235,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grouped = (first.join(labels, "fingerprint", "left")
                .withColumn("label", F.coalesce("label", "fingerprint")))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(smallest, "label").select("fingerprint", "component_id")
-    return (prints.join(components, "fingerprint", "left")
-            .select(F.col("id").alias(id_column), _hex(F.col("fingerprint")).alias("fingerprint"),
-                    F.when(F.col("id").isNotNull(), F.col("component_id"))
-                    .alias("component_id")))
+    components = grouped.join(smallest, "label").select("fingerprint", "label", "component_id")
+    return prints.join(components, "fingerprint", "left")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Fingerprint (hexadecimal) and component of every row.
+
+    ``component_id`` is the smallest id among the documents reachable over
+    links of ``max_bits`` differing bits or fewer, the row's own included.
+    """
+    return _grouped_rows(docs, id_column, text_column, shingle_words, max_bits).select(
+        F.col("id").alias(id_column), _hex(F.col("fingerprint")).alias("fingerprint"),
+        F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def _with_fingerprints(docs: DataFrame, text_column: str, shingle_words: int) -> DataFrame:
+    """All columns of every row, and its ``_fingerprint``."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text_column):
+            found = [fingerprint(text, shingle_words) for text in utf8(part.column(text_column))]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.int64())],
+                                             [*part.schema.names, "_fingerprint"])
+
+    return docs.mapInArrow(hashed, StructType([*docs.schema, StructField("_fingerprint",
+                                                                         LongType())]))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -250,17 +268,25 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
                          max_bits: int = 4) -> DataFrame:
     """Keep of each component the row with the smallest id, with all its columns.
 
-    Rows without an id stay. Of several rows with the smallest id one stays.
+    Rows without an id stay. Of several rows with the smallest id the one with the
+    smallest fingerprint stays. Different texts under one id are judged each by its own.
     """
-    found = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    found = found.select(F.col(id_column).alias("_id"), "component_id").where(
-        F.col("_id").isNotNull()).checkpoint()
-    copies = found.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
-    kept = docs.join(copies, docs[id_column] == F.col("_id"), "left_anti")
+    found = _grouped_rows(docs, id_column, text_column, shingle_words, max_bits)
+    found = found.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("_id"), "fingerprint", "label", "component_id").checkpoint()
+    first = F.col("_id") == F.col("component_id")
+    copies = found.where(~first).select("_id").distinct()
     repeated = (found.groupBy("_id").agg(F.count(F.lit(1)).alias("rows"))
                 .where(F.col("rows") > 1).select("_id"))
+    same = docs[id_column] == F.col("_id")
     if repeated.isEmpty():
-        return kept
-    same = kept[id_column] == F.col("_id")
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates([id_column]))
+        return docs.join(copies, same, "left_anti")
+    # An id with several rows does not tell which of them to keep; their fingerprints do.
+    stay = (found.where(first).groupBy("label", "_id").agg(F.min("fingerprint").alias("_print"))
+            .select("_id", "_print"))
+    several = _with_fingerprints(docs.join(repeated, same, "left_semi"), text_column,
+                                 shingle_words)
+    several = several.join(stay, (several[id_column] == stay["_id"])
+                           & (several["_fingerprint"] == stay["_print"]), "left_semi")
+    return docs.join(copies.union(repeated), same, "left_anti").unionByName(
+        several.dropDuplicates([id_column, "_fingerprint"]).drop("_fingerprint"))

@@ -80,6 +80,14 @@ def test_one_row_of_each_component_stays(spark):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "stone", "bridge"))
+    rows = [(1, a, "own"), (2, a, "own"), (2, b, "own"), (2, b, "own"), (2, c, "own"),
+            (3, c, "own")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (2, b), (2, c)])
+
+
 def test_links_do_not_depend_on_blocks_or_chunks(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2 ** 63, 6, dtype=np.int64)
