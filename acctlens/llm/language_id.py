@@ -238,13 +238,14 @@ def _table(stored: bytes) -> tuple[Model, WordTable]:
     return model, WordTable(measure)
 
 
-def _label(texts: list[bytes], stored: bytes) -> tuple[list[str], np.ndarray]:
+def _label(texts: list[bytes], stored: bytes) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's language, its mean share, and how sure the words' own languages are."""
     model, table = keep_one(("language", stored), lambda: _table(stored))
     words = [text.split() for text in texts]
     counts = np.fromiter(map(len, words), np.int64, len(words))
     numbers = table.numbers(list(chain.from_iterable(words)))
     if not len(numbers):
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     emit, letters = (column[numbers] for column in table.columns)
     found = marginals(emit, counts, model.transitions) * letters[:, None]
     at = offsets(counts)
@@ -252,8 +253,10 @@ def _label(texts: list[bytes], stored: bytes) -> tuple[list[str], np.ndarray]:
     totals = np.diff(sums[at], axis=0)
     with_letter = np.diff(offsets(letters)[at])
     scores = np.clip(totals.max(axis=1) / np.maximum(with_letter, 1), 0, 1)
+    sure = np.diff(np.r_[0, np.cumsum(found.max(axis=1), dtype=float)][at])
+    sure = np.clip(sure / np.maximum(with_letter, 1), 0, 1)
     best = totals.argmax(axis=1)
-    return [model.languages[i] if n else UNKNOWN for i, n in zip(best, with_letter)], scores
+    return [model.languages[i] if n else UNKNOWN for i, n in zip(best, with_letter)], scores, sure
 
 
 def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id",
@@ -267,7 +270,7 @@ def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id",
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            languages, scores = _label(utf8(part.column("text")), stored.value)
+            languages, scores, _ = _label(utf8(part.column("text")), stored.value)
             yield pa.RecordBatch.from_pydict(
                 {"id": part.column("id"), "lang_pred": languages, "score": scores})
 
@@ -278,8 +281,10 @@ def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id",
 
 def keep_identified(docs: DataFrame, model: Model | None, text_column: str = "text",
                     min_score: float = 0.4) -> DataFrame:
-    """The rows whose language is found with at least ``min_score``, with all their columns.
+    """The rows whose words have known languages, with all their columns.
 
+    ``min_score`` is the least mean of each word's best language probability, so a
+    text that switches between many languages stays if its words are clear.
     Without a model there is nothing to judge by, and every row stays.
     """
     if model is None:
@@ -288,8 +293,8 @@ def keep_identified(docs: DataFrame, model: Model | None, text_column: str = "te
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_column):
-            languages, scores = _label(utf8(part.column(text_column)), stored.value)
+            languages, _, sure = _label(utf8(part.column(text_column)), stored.value)
             known = np.array([language != UNKNOWN for language in languages], bool)
-            yield part.filter(pa.array(known & (scores >= min_score)))
+            yield part.filter(pa.array(known & (sure >= min_score)))
 
     return docs.mapInArrow(keep, docs.schema)

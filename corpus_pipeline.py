@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language stands out."""
+    """Drop documents whose words cannot be told to be of any language."""
     return language_id.keep_identified(docs, language_id.learn(docs))
 
 

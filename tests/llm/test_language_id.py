@@ -70,6 +70,21 @@ def test_predictions(spark, model):
     assert language_id.keep_identified(docs.limit(0), model).count() == 0
 
 
+def test_text_in_many_languages_is_kept(spark):
+    rng = np.random.default_rng(5)
+    syllables = {**SYLLABLES, "cc": ["qui", "xel", "vy"], "dd": ["hoo", "daj", "nnif"]}
+
+    def text(language, n_words):
+        return " ".join("".join(rng.choice(syllables[language], 3)) for _ in range(n_words))
+
+    model = language_id.train([(text(language, 60).encode(), language)
+                               for language in syllables for _ in range(40)])
+    mixed = " ".join(text(language, 30) for language in syllables)
+    docs = spark.createDataFrame([(1, mixed)], "doc_id long, text string")
+    assert language_id.predict(docs, model).first().score < 0.4
+    assert language_id.keep_identified(docs, model).count() == 1
+
+
 def test_learning_from_a_table(spark):
     rng = np.random.default_rng(4)
     rows = [(i, made_text(rng, language, 40), language)
