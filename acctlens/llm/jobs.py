@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (ann_partitions, context_mixing, fertility, language_id, packing,
-                          piece_sampling, simhash, token_files, url_filter)
+from acctlens.llm import (ann_partitions, context_mixing, fertility, fill_middle, language_id,
+                          packing, piece_sampling, simhash, token_files, url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
@@ -85,3 +85,11 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the text."""
     encoded = piece_sampling.encode_texts(_table(spark, root, "documents"))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")
+
+
+def fill_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut between lines and rearranged, with proof that it can be restored."""
+    found = fill_middle.restore_texts(fill_middle.fill_middle(_table(spark, root, "documents")))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
