@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens.llm import (ann_partitions, context_mixing, fertility, fill_middle, language_id,
-                          packing, piece_sampling, simhash, token_files, url_filter)
+                          packing, piece_sampling, repeated_passages, simhash, token_files,
+                          url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
@@ -93,3 +94,10 @@ def fill_middle_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"),
                         F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that came before."""
+    found = repeated_passages.cut_repeats(_table(spark, root, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2("kept_text", 256).alias("kept_sha256"))
