@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (ann_partitions, context_mixing, fertility, fill_middle, language_id,
-                          packing, piece_sampling, repeated_passages, simhash, token_files,
-                          url_filter)
+from acctlens.llm import (ann_partitions, collocations, context_mixing, fertility, fill_middle,
+                          language_id, packing, piece_sampling, repeated_passages, simhash,
+                          token_files, url_filter)
 from acctlens.session import work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
@@ -101,3 +101,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_passages.cut_repeats(_table(spark, root, "documents"), window=50)
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, among those that occur 100 times."""
+    return collocations.collocations(_table(spark, root, "documents"), min_count=100, top=2000)

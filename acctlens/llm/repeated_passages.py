@@ -33,13 +33,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.llm.words import text_slices, utf8
+from acctlens.llm.words import RunHashes, mix_bits, text_slices, utf8
 from acctlens.session import work_dir
 
 SEED_WORDS = 20
 PIECE_BYTES = 4 << 20   # of a long text, split into words at once
 BLOCK = 1 << 22         # windows looked at together
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _POSITION = np.uint64((1 << 23) - 1)
 
 
@@ -60,32 +59,6 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all others."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class RunHashes:
-    """Hashes of any runs of consecutive words, from sums over all words before."""
-
-    def __init__(self, words: np.ndarray) -> None:
-        with np.errstate(over="ignore"):
-            powers = np.full(len(words) + 1, _BASE, np.uint64)
-            powers[0] = 1
-            np.cumprod(powers, out=powers)
-            self._sums = np.zeros(len(words) + 1, np.uint64)
-            np.cumsum(words * powers[:-1], out=self._sums[1:])
-            inverse = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-            inverse[0] = 1
-            self._inverse = np.cumprod(inverse, out=inverse)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        with np.errstate(over="ignore"):
-            return _mix((self._sums[end] - self._sums[start]) * self._inverse[start])
-
-
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values."""
     reach = 1
@@ -195,7 +168,7 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 words = word_hashes(text)
                 at = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["count"])
                                                for p in parts[i]]))
-                once, twice = (RunHashes(w).of(at, at + window) for w in (words, _mix(words)))
+                once, twice = (RunHashes(w).of(at, at + window) for w in (words, mix_bits(words)))
                 same = np.full(len(at), i)
                 yield pa.RecordBatch.from_pydict({
                     "id": chunk.column("id").take(same), "row": chunk.column("row").take(same),

@@ -136,3 +136,32 @@ def offsets(counts: np.ndarray | Iterable[int]) -> np.ndarray:
     if not isinstance(counts, np.ndarray):
         counts = np.fromiter(counts, np.int64)
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+
+
+def mix_bits(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit numbers over all others."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class RunHashes:
+    """Hashes of any runs of consecutive words, from sums over all words before."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        with np.errstate(over="ignore"):
+            powers = np.full(len(words) + 1, _BASE, np.uint64)
+            powers[0] = 1
+            np.cumprod(powers, out=powers)
+            self._sums = np.zeros(len(words) + 1, np.uint64)
+            np.cumsum(words * powers[:-1], out=self._sums[1:])
+            inverse = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+            inverse[0] = 1
+            self._inverse = np.cumprod(inverse, out=inverse)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return mix_bits((self._sums[end] - self._sums[start]) * self._inverse[start])
