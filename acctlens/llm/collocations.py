@@ -18,6 +18,7 @@ language counts as ``und``, a null text as empty; repeated rows count each time.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -104,9 +105,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
     scan = last = 0
     while scan < last + SHARDS:
         scan += 1
-        told = spark.sparkContext.broadcast(reached)
+        told = spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly zeros
 
         def count(batches: Iterator[pa.RecordBatch], scan=scan, told=told):
+            reached = np.frombuffer(zlib.decompress(told.value), np.uint8)
             for chunk in text_slices(batches, max_bytes=CHUNK_BYTES):
                 texts = defaultdict(list)
                 for lang, text in zip(chunk.column("lang").to_pylist(),
@@ -117,8 +119,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
                         if scan <= SHARDS:
                             total = len(words) - words.count(BREAK)
                             yield _counted(lang, [b""], [0], [0], [total])
-                        for found in count_phrases(words, lang, scan, told.value, SHARDS,
-                                                   longest):
+                        for found in count_phrases(words, lang, scan, reached, SHARDS, longest):
                             yield _counted(lang, *found)
 
         new = shards.where(F.col("shard") == (scan - 1) % SHARDS).select("lang", "text") \
@@ -130,6 +131,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
             F.min("slot").alias("slot"), F.min("begun").alias("begun"),
             F.sum("count").alias("count"), F.sum("before").alias("before"))
          .write.parquet(path))
+        told.destroy()
         counts = spark.read.parquet(path)
         frequent = F.col("count") >= min_count
         done = F.col("begun") + SHARDS <= scan
