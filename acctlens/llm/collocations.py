@@ -21,6 +21,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,20 @@ def _chunks(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def _groups(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct phrase of ``size`` words among ``at``, and how many it has."""
+    radix = int(words.max()) + 1
+    key, top = words[at], radix
+    for k in range(1, size):
+        if top * radix >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+            top = int(key.max()) + 1
+        key, top = key * radix + words[at + k], top * radix
+    order = np.argsort(key)
+    begins = np.flatnonzero(np.diff(key[order], prepend=-1))
+    return order[begins], np.diff(begins, append=len(order))
+
+
 def count_phrases(words: list[bytes], lang: str, scan: int, reached: np.ndarray,
                   shards: int, longest: int) -> Iterator[tuple[list, np.ndarray, np.ndarray,
                                                                np.ndarray]]:
@@ -57,34 +72,26 @@ def count_phrases(words: list[bytes], lang: str, scan: int, reached: np.ndarray,
 
     ``reached`` has the scan in which each slot's phrase reached the minimum, or 0.
     """
-    index: dict[bytes, int] = {BREAK: 0}
-    here = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
+    index = defaultdict(count(1).__next__, {BREAK: 0})  # words numbered by first sight
+    here = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh3_64_intdigest(lang)
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in index), np.uint64, len(index))
     runs = RunHashes(hashes[here])
     at = np.flatnonzero(here)
-    phrase = np.full(len(here) + 1, -1)
-    phrase[at] = here[at]
-    begun = since = np.zeros(len(at), np.uint8)
+    begun = np.zeros(len(at), np.uint8)
     for size in range(1, longest + 1):
-        if size > 1:
-            # Both parts have to be frequent; the later one tells when counting began.
-            both = np.minimum(since[at], since[at + 1]) > 0
-            at = at[both]
-            begun = np.maximum(since[at], since[at + 1])
-        if not len(at):
-            return
-        key = phrase[at] if size == 1 else phrase[at] * (phrase.max() + 1) + phrase[at + 1]
-        _, first, same, counts = np.unique(key, return_index=True, return_inverse=True,
-                                           return_counts=True)
-        slots = (runs.of(at[first], at[first] + size) % np.uint64(len(reached))).astype(np.int64)
-        phrase = np.full(len(here) + 1, -1)
-        phrase[at] = same
+        slots = (runs.of(at, at + size) % np.uint64(len(reached))).astype(np.int64)
+        due = np.flatnonzero(begun.astype(np.int64) + shards >= scan)
+        if len(due):
+            first, counts = _groups(here, at[due], size)
+            first = due[first]
+            yield ([b" ".join(words[i:i + size]) for i in at[first].tolist()],
+                   slots[first], begun[first], counts)
+        # A longer phrase needs both of its parts; the later one tells when it began.
         since = np.zeros(len(here) + 1, np.uint8)
-        since[at] = reached[slots][same]
-        due = begun[first].astype(np.int64) + shards >= scan
-        yield ([b" ".join(words[i:i + size]) for i in at[first[due]].tolist()],
-               slots[due], begun[first[due]], counts[due])
+        since[at] = reached[slots]
+        at = at[np.minimum(since[at], since[at + 1]) > 0]
+        begun = np.maximum(since[at], since[at + 1])
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column: str = "lang",
@@ -107,7 +114,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
         scan += 1
         told = spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly zeros
 
-        def count(batches: Iterator[pa.RecordBatch], scan=scan, told=told):
+        def scanned(batches: Iterator[pa.RecordBatch], scan=scan, told=told):
             reached = np.frombuffer(zlib.decompress(told.value), np.uint8)
             for chunk in text_slices(batches, max_bytes=CHUNK_BYTES):
                 texts = defaultdict(list)
@@ -123,7 +130,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
                             yield _counted(lang, *found)
 
         new = shards.where(F.col("shard") == (scan - 1) % SHARDS).select("lang", "text") \
-            .mapInArrow(count, COUNTS).withColumn("before", F.lit(0).cast("long"))
+            .mapInArrow(scanned, COUNTS).withColumn("before", F.lit(0).cast("long"))
         if open_counts is not None:
             new = new.unionByName(open_counts.withColumn("before", F.col("count")))
         path = f"{folder}/scan-{scan}"
