@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.operators import (abuse, accounts, baskets, graph, logins, orders,
+from acctlens.operators import (abuse, accounts, baskets, graph, locations, logins, orders,
                                 quality, replay, reports, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
@@ -242,6 +242,14 @@ def login_outcome_daily(spark, root):
     return replay.login_outcome_daily(replay_table(spark, root))
 
 
+def login_location_check(spark, root):
+    t = Tables(spark, root)
+    ranges = spark.read.parquet(table_path(root, "ip_ranges"))
+    verified = logins.login_verify_credentials(t.users, t.login_attempts)
+    return locations.login_location_check(verified, t.sys_log, ranges,
+                                          replay_table(spark, root))
+
+
 def syslog_append(spark, root):
     t = Tables(spark, root)
     change = accounts.syslog_append(t.sys_log, replay_table(spark, root),
