@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from acctlens.operators import (abuse, accounts, baskets, graph, locations, logins, orders,
-                                quality, replay, reports, sketches)
+from acctlens.operators import (abuse, accounts, baskets, closing, graph, locations, logins,
+                                orders, quality, replay, reports, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
+from acctlens.sources.growing import GrowingTables
 from acctlens.sources.schemas import SCHEMAS
 from acctlens.sources.snapshots import publish, published
 from acctlens.sources.tables import read_raw, read_table, table_path
@@ -250,17 +252,98 @@ def login_location_check(spark, root):
                                           replay_table(spark, root))
 
 
-def syslog_append(spark, root):
-    t = Tables(spark, root)
-    change = accounts.syslog_append(t.sys_log, replay_table(spark, root),
-                                    t.login_attempts)
-    out = work_dir(spark, "syslog_append")
-    # The log table gets its new rows from what is reported of them, so that
-    # both show the same numbers.
-    new_rows = _save(change.outcomes, f"{out}/new_rows")
-    t.sys_log.write.parquet(f"{out}/sys_log")
-    new_rows.select(*t.sys_log.columns).write.mode("append").parquet(f"{out}/sys_log")
-    return new_rows
+def _growing_log(spark: SparkSession, root: str, folder: str | None) -> GrowingTables:
+    """The login log with what was added to it below ``folder``, by default nothing yet."""
+    return GrowingTables(spark, folder or work_dir(spark, "login_log"),
+                         sys_log=table_path(root, "sys_log"))
+
+
+def _attempts_batch(attempts: DataFrame) -> str:
+    """Name of a batch of attempts, the same in every run over them."""
+    low, high = attempts.agg(F.min("attempt_id"), F.max("attempt_id")).first()
+    return f"attempts {low} to {high}"
+
+
+NEW_LOG_ROWS = StructType([SCHEMAS["sys_log"]["sys_log_id"], SCHEMAS["login_attempts"]["attempt_id"],
+                           *SCHEMAS["sys_log"].fields[1:]])
+
+
+def syslog_append(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Add the judged attempts to the log as one new part; returns the new rows.
+
+    Only the new rows are written. With the ``folder`` of an earlier run the log goes
+    on from there, and attempts that it has already are not added again.
+    """
+    t, log = Tables(spark, root), _growing_log(spark, root, folder)
+    batch = _attempts_batch(t.login_attempts)
+    if not log.done(batch):
+        new = accounts.syslog_append(log.read("sys_log", SCHEMAS["sys_log"]),
+                                     replay_table(spark, root), t.login_attempts).outcomes
+        log.publish(batch, added={"sys_log": log.write("sys_log", new)})
+    return log.read("sys_log", NEW_LOG_ROWS, batch)
+
+
+OVERVIEW = (
+    "user_id bigint, email string, attempts bigint, successes bigint, failures bigint,"
+    " success_pct double, last_success_at timestamp_ntz, last_failure_at timestamp_ntz,"
+    " locked_until timestamp_ntz, effective_active boolean")
+
+
+def login_log_close(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Judge the attempts, add them to the log and bring the account overview up to date.
+
+    Outcomes, log and overview change together. A run over the same ``folder`` after a
+    stop at any step gives the same tables: a batch that was published is only read.
+    """
+    t, books = Tables(spark, root), _growing_log(spark, root, folder)
+    batch = _attempts_batch(t.login_attempts)
+    if not books.done(batch):
+        log = books.read("sys_log", SCHEMAS["sys_log"])
+        judged = books.write("outcomes", replay.login_replay(t.users, log, t.login_attempts))
+        outcomes = spark.read.parquet(judged)
+        added = books.write("sys_log", accounts.syslog_append(log, outcomes,
+                                                              t.login_attempts).outcomes)
+        new = spark.read.schema(SCHEMAS["sys_log"]).parquet(added)
+        overview = books.write("overview", closing.account_overview(
+            t.users, log.unionByName(new), outcomes,
+            t.login_attempts.agg(F.max("attempted_at")).first()[0]))
+        books.publish(batch, added={"outcomes": judged, "sys_log": added},
+                      replaced={"overview": overview})
+    return books.read("overview", OVERVIEW)
+
+
+FIRST_LOGINS = (
+    "user_id bigint, signed_up_at timestamp_ntz, attempt_id bigint, first_login_at timestamp_ntz,"
+    " ip_address string, wrong_passwords bigint")
+
+
+def first_logins(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Admit the first login of every new account and record it in the log as a success.
+
+    From then on its address is a known one. Runs over the same ``folder`` add no login
+    twice.
+    """
+    t, log = Tables(spark, root), _growing_log(spark, root, folder)
+    attempts = spark.read.schema(SCHEMAS["login_attempts"]).parquet(
+        table_path(root, "signup_logins"))
+    batch = f"first logins of {_attempts_batch(attempts)}"
+    if not log.done(batch):
+        calls = t.account_calls.select("call_id", F.col("called_at").alias("signed_up_at"),
+                                       "email", "password", "is_active")
+        signed_up = (accounts.users_add(t.users, t.account_calls).outcomes
+                     .where(F.col("outcome") == "ADDED").select("call_id", "user_id")
+                     .join(calls, "call_id"))
+        found = log.write("first_logins", closing.first_logins(signed_up, attempts))
+        entered = spark.read.parquet(found).where(F.col("attempt_id").isNotNull())
+        rows = accounts.identity_assign(
+            log.read("sys_log", SCHEMAS["sys_log"]),
+            entered.withColumn("attempted_at", F.col("first_login_at"))
+            .withColumn("is_authenticated", F.lit(True)),
+            "sys_log_id", ["attempted_at", "attempt_id"])
+        log.publish(batch, added={
+            "first_logins": found,
+            "sys_log": log.write("sys_log", rows.select(*NEW_LOG_ROWS.fieldNames()))})
+    return log.read("first_logins", FIRST_LOGINS, batch)
 
 
 # Account changes ------------------------------------------------------------

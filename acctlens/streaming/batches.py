@@ -21,21 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from acctlens.sources.files import folder_names, path_exists
 
 FINAL_BATCH = 1 << 40  # batch id used for rows emitted at end of input
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 class BatchStore:
     """Batch-numbered folders of one stream job below ``root``."""
 
@@ -65,13 +55,16 @@ class BatchStore:
              only: int | None = None) -> DataFrame:
         """Rows of all batches with the end of input, of those up to one, or of one."""
         base = f"{self.root}/{name}"
+        if only is not None and only != FINAL_BATCH:
+            # Its own folder: listing all batches would take longer the older a stream is.
+            if not path_exists(self.spark, self.path(name, only)):
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(self.path(name, only))
         df = self.spark.createDataFrame([], schema)
         if only != FINAL_BATCH and path_exists(self.spark, base):
             full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
             df = self.spark.read.schema(full).option("basePath", base).parquet(base)
-            if only is not None:
-                df = df.where(F.col("batch_id") == only)
-            elif upto is not None:
+            if upto is not None:
                 df = df.where(F.col("batch_id") <= upto)
             df = df.drop("batch_id")
         if only == FINAL_BATCH or (only is None and upto is None):
@@ -110,16 +103,9 @@ class BatchStore:
         self.write(df, name, batch_id)
 
     def committed_batches(self, name: str) -> list[int]:
-        base = f"{self.root}/{name}"
-        if not path_exists(self.spark, base):
-            return []
-        fs, p = _fs(self.spark, base)
-        ids = []
-        for status in fs.listStatus(p):
-            n = status.getPath().getName()
-            if n.startswith("batch_id=") and self.done(name, int(n.split("=")[1])):
-                ids.append(int(n.split("=")[1]))
-        return sorted(ids)
+        ids = [int(folder.split("=")[1]) for folder in
+               folder_names(self.spark, f"{self.root}/{name}") if folder.startswith("batch_id=")]
+        return sorted(n for n in ids if self.done(name, n))
 
 
 def run_available(stream: DataFrame, fn, checkpoint: str,
