@@ -88,6 +88,20 @@ def _user_type(c):
     return F.when(t.isNull() | (t == ""), F.lit("C")).otherwise(t)
 
 
+def checked_sign_ups(account_calls: DataFrame) -> DataFrame:
+    """Sign-up calls with their user type cleaned, and ``_invalid`` by the table's rules."""
+    calls = calls_of(account_calls, "add_user").withColumn(
+        "user_type", _user_type("user_type"))
+    invalid = F.lit(False)
+    for c in USER_REQUIRED:
+        invalid = invalid | F.col(c).isNull()
+    for c, limit in USER_LIMITS.items():
+        invalid = invalid | (utf16_length(c) > limit)
+    invalid = (invalid | ~F.col("street_number").between(SMALLINT_MIN, SMALLINT_MAX)
+               | ~F.col("user_type").isin(*USER_TYPES))
+    return calls.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
+
+
 def users_add(users: DataFrame, account_calls: DataFrame,
               ids_used: DataFrame | None = None) -> Change:
     """Apply sign-up calls: validate, reject taken emails, hash, number.
@@ -101,16 +115,7 @@ def users_add(users: DataFrame, account_calls: DataFrame,
     deleted), and ``is_active`` true unless stated. The plaintext password
     is not stored.
     """
-    calls = calls_of(account_calls, "add_user").withColumn(
-        "user_type", _user_type("user_type"))
-    invalid = F.lit(False)
-    for c in USER_REQUIRED:
-        invalid = invalid | F.col(c).isNull()
-    for c, limit in USER_LIMITS.items():
-        invalid = invalid | (utf16_length(c) > limit)
-    invalid = (invalid | ~F.col("street_number").between(SMALLINT_MIN, SMALLINT_MAX)
-               | ~F.col("user_type").isin(*USER_TYPES))
-    calls = calls.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
+    calls = checked_sign_ups(account_calls)
     calls = calls.withColumn("email_key", email_key("email"))
     taken = users.select(email_key("email").alias("email_key")).distinct() \
         .withColumn("_taken", F.lit(True))

@@ -123,3 +123,28 @@ def global_scan(df: DataFrame, order: list[Column | str],
             value = F.greatest(car, loc)
         out = out.withColumn(name, value).drop(f"_l_{name}", f"_c_{name}")
     return out.drop("_pid")
+
+
+def running_before(rows: DataFrame, key: str, period: str, order: str,
+                   values: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Sums and maxima over the rows of the same ``key`` before each row in ``order``.
+
+    ``values`` maps an output name to ``("sum" or "max", expr)``; NULL where there is
+    nothing before. Rows are followed within a period, and one row per key and period
+    carries what came before, so a busy key is spread over its periods.
+    """
+    agg = {"sum": F.sum, "max": F.max}
+    within = (Window.partitionBy(key, period).orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy(key).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    whole = rows.groupBy(key, period).agg(*[agg[how](expr).alias(name)
+                                            for name, (how, expr) in values.items()])
+    carried = whole.select(key, period, *[agg[how](name).over(earlier).alias(f"_c_{name}")
+                                          for name, (how, _) in values.items()])
+    out = rows.withColumns({f"_w_{name}": agg[how](expr).over(within)
+                            for name, (how, expr) in values.items()}).join(carried, [key, period])
+    for name, (how, _) in values.items():
+        both = [F.col(f"_w_{name}"), F.col(f"_c_{name}")]
+        total = both[0] + both[1] if how == "sum" else F.greatest(*both)
+        out = out.withColumn(name, F.coalesce(total, *both)).drop(f"_w_{name}", f"_c_{name}")
+    return out

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from acctlens.operators import (abuse, accounts, baskets, closing, graph, locations, logins,
-                                orders, quality, replay, reports, sketches)
+from acctlens.operators import (abuse, accounts, baskets, closing, graph, history, locations,
+                                logins, orders, quality, replay, reports, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
 from acctlens.sources.growing import GrowingTables
@@ -440,6 +440,13 @@ def account_calls_apply(spark, root):
     return _save(result.outcomes, f"{out}/outcomes")
 
 
+def account_history(spark, root):
+    """Every account's versions, written as a table."""
+    t = Tables(spark, root)
+    found = history.account_history(t.users, t.account_calls, t.shop_orders)
+    return _save(found, work_dir(spark, "account_history"))
+
+
 # Orders -----------------------------------------------------------------------
 
 def order_details(spark, root):
