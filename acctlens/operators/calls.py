@@ -1,138 +1,99 @@
-"""Apply the whole account call log in one run, in call order.
+"""The whole account call log in one run: an outcome per call, and the tables after it.
 
-The bulk operators apply one kind of call at a time. What ties the kinds
-together is which accounts exist when a call is made: an account lives from its
-sign-up to the first delete call that is not refused, and a call finds only
-accounts that are alive. A sign-up with the email of an account deleted before
-succeeds; such sign-ups, and calls that found no account, are applied in another
-round, until no email has been freed for a waiting sign-up. Rounds are as many as
-the longest chain of accounts that had one email after another.
+:mod:`acctlens.operators.history` works out who lives when and which codes are redeemed;
+here each call gets its outcome from that, and the accounts, codes and log follow.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.functions import email_key
-from acctlens.operators import accounts
-from acctlens.session import checkpoint_root
+from acctlens.functions import hash_password
+from acctlens.functions.columns import key_time, order_key
+from acctlens.operators.accounts import (RESET_TTL_HOURS, Change, calls_of, checked_sign_ups)
+from acctlens.operators.history import Timeline, always, apply_calls, never
 from acctlens.sources.schemas import SCHEMAS
 
-OUTCOME_COLUMNS = ["call_id", "proc", "outcome", "user_id"]
-NO_ACCOUNT = ["NOT_FOUND", "BAD_TOKEN"]
 
-
-def _deletions(lives: DataFrame, calls: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Outcome of every delete call; ``lives`` has each account's ``created_at``."""
-    buyers = (shop_orders.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-              .withColumn("_buyer", F.lit(True)))
-    known = lives.select("user_id", "created_at", F.lit(True).alias("_known"))
-    out = (accounts.calls_of(calls, "delete_user").select("call_id", "called_at", "user_id")
-           .join(known, "user_id", "left").join(buyers, "user_id", "left"))
-    alive = F.col("_known") & (F.col("created_at").isNull()
-                               | (F.col("created_at") < F.col("called_at")))
-    can_go = F.coalesce(alive & F.col("_buyer").isNull(), F.lit(False))
-    first = (out.where(can_go).groupBy("user_id")
-             .agg(F.min(F.struct("called_at", "call_id")).alias("_first")))
-    return out.join(first, "user_id", "left").select(
-        "call_id", "called_at", "user_id",
-        F.when(F.col("_first.call_id") == F.col("call_id"), "DELETED")
-        .when(F.coalesce(alive, F.lit(False)) & F.col("_buyer"), "REFUSED")
-        .otherwise("NOT_FOUND").alias("outcome"))
-
-
-def _apply_round(users: DataFrame, lives: DataFrame, calls: DataFrame,
-                 shop_orders: DataFrame) -> tuple[accounts.Change, DataFrame, DataFrame]:
-    """Apply ``calls``; also returns all accounts' lives, and the sign-ups to try again."""
-    added = accounts.users_add(users, calls, ids_used=lives)
-    times = calls.select("call_id", "called_at", email_key("email").alias("email_key"))
-    signed = added.outcomes.checkpoint().join(times, "call_id")
-    snap = added.tables["users"].checkpoint()
-    lives = lives.unionByName(signed.where(F.col("outcome") == "ADDED").select(
-        "user_id", F.col("called_at").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted_at")))
-    deletes = _deletions(snap.select("user_id").distinct().join(lives, "user_id"), calls,
-                         shop_orders).checkpoint()
-    gone = deletes.where(F.col("outcome") == "DELETED").select(
-        "user_id", F.col("called_at").alias("_gone_at"))
-    lives = lives.join(gone, "user_id", "left").select(
-        "user_id", "created_at", F.coalesce("deleted_at", "_gone_at").alias("deleted_at")
-    ).checkpoint()
-
-    def found_alive(df: DataFrame) -> DataFrame:
-        """Forget the account of a call made before its sign-up or after its deletion."""
-        alive = ((F.col("created_at").isNull() | (F.col("created_at") < F.col("called_at")))
-                 & (F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("called_at"))))
-        return df.join(lives, "user_id", "left").withColumn(
-            "user_id", F.when(alive, F.col("user_id")))
-
-    issued = accounts.reset_codes_issue(snap, calls)
-    codes = found_alive(issued.tables["reset_codes"].withColumn(
-        "called_at", F.col("valid_from"))).where(F.col("user_id").isNotNull())
-    # A code goes with its account.
-    codes = codes.withColumn("valid_to", F.least("valid_to", F.col("deleted_at")
-                                                 - F.expr("INTERVAL 1 MICROSECOND")))
-    ends = codes.select(F.col("call_id").alias("code_call_id"), "deleted_at")
-    codes = codes.drop("called_at", "created_at", "deleted_at").checkpoint()
-    resets = accounts.password_resets_apply(snap, codes, calls)
-    redeemed = resets.outcomes.join(ends, "code_call_id", "left").withColumn(
-        "outcome", F.when(F.col("called_at") >= F.col("deleted_at"), "BAD_TOKEN")
-        .otherwise(F.col("outcome")))
-    issue_out = found_alive(issued.outcomes.withColumn("called_at", F.col("valid_from")))
-    off = found_alive(accounts.calls_of(calls, "disable_user")
-                      .join(snap.select("user_id").distinct(), "user_id", "left_semi"))
-    off_ids = off.where(F.col("user_id").isNotNull())
-    snap = accounts.users_disable(resets.tables["users"], off_ids).tables["users"]
-    disable_out = accounts.calls_of(calls, "disable_user").select("call_id").join(
-        off_ids.select("call_id", "user_id"), "call_id", "left")
-
-    def by_account(df: DataFrame, yes: str) -> DataFrame:
-        return df.select("call_id", F.when(F.col("user_id").isNotNull(), yes)
-                         .otherwise("NOT_FOUND").alias("outcome"), "user_id")
-
-    outcomes = reduce(DataFrame.unionByName, [
-        signed.select("call_id", "outcome", "user_id"), by_account(issue_out, "ISSUED"),
-        redeemed.select("call_id", "outcome", "user_id"), by_account(disable_out, "DISABLED"),
-        deletes.select("call_id", "outcome", F.when(F.col("outcome") == "DELETED",
-                                                    F.col("user_id")).alias("user_id"))])
-    freed = (snap.select("user_id", email_key("email").alias("email_key"))
-             .join(gone, "user_id").groupBy("email_key").agg(F.min("_gone_at").alias("_free")))
-    again = (signed.where(F.col("outcome").isin("EMAIL_TAKEN", "DUPLICATE"))
-             .join(freed, "email_key").where(F.col("called_at") > F.col("_free"))
-             .select("call_id"))
-    snap = snap.join(gone, "user_id", "left_anti").select(*SCHEMAS["users"].fieldNames())
-    return (accounts.Change(outcomes.checkpoint(), {
-        "users": snap.checkpoint(), "reset_codes": resets.tables["reset_codes"].checkpoint()}),
-        lives, again.checkpoint())
+def _outcomes(calls: DataFrame, told: Timeline, shop_orders: DataFrame) -> DataFrame:
+    """``call_id, proc, outcome, user_id`` of every call."""
+    at = order_key("called_at", "call_id")
+    alive = (F.col("born") < at) & (at < F.col("died"))
+
+    def found(proc: str, matched: DataFrame, outcome: Column) -> DataFrame:
+        """Outcome of the calls of one kind, from rows by call or by account."""
+        key = "call_id" if "call_id" in matched.columns else "user_id"
+        mine = calls_of(calls, proc).select("call_id", "proc", "called_at", *(
+            ["user_id"] if key == "user_id" else []))
+        return mine.join(matched, key, "left").select(
+            "call_id", "proc", outcome.alias("outcome"), "user_id")
+
+    people = told.accounts.select("user_id", "born", "died")
+    buyers = shop_orders.select("user_id", F.lit(True).alias("buyer")).distinct()
+    sign_ups = (checked_sign_ups(calls).select("call_id", "_invalid").join(
+        told.accounts.select(F.col("sign_up").alias("call_id"), "user_id"), "call_id", "left"))
+    parts = [
+        found("add_user", sign_ups, F.when(F.col("_invalid"), "INVALID").when(
+            F.col("user_id").isNotNull(), "ADDED").otherwise("EMAIL_TAKEN")),
+        found("forgot_password", told.codes.select(F.col("code_call_id").alias("call_id"),
+                                                   "user_id"),
+              F.when(F.col("user_id").isNotNull(), "ISSUED").otherwise("NOT_FOUND")),
+        found("set_password", told.resets.select("call_id", "outcome", "user_id"),
+              F.coalesce("outcome", F.lit("BAD_TOKEN"))),
+        found("disable_user", people, F.when(alive, "DISABLED").otherwise("NOT_FOUND")),
+        found("delete_user", people.join(buyers, "user_id", "left"),
+              F.when(at == F.col("died"), "DELETED").when(alive & F.col("buyer"), "REFUSED")
+              .otherwise("NOT_FOUND"))]
+    changed = F.col("outcome").isin("ADDED", "ISSUED", "ACCEPTED", "DISABLED", "DELETED")
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "user_id", F.when(changed, F.col("user_id")))
+
+
+def _users(users: DataFrame, calls: DataFrame, told: Timeline) -> DataFrame:
+    """Living accounts with their last password and flag; new ones get a fresh salt."""
+    names = SCHEMAS["users"].fieldNames()
+    living = told.accounts.where(F.col("died") == never()).select("user_id", "born", "sign_up")
+    new = (living.join(checked_sign_ups(calls).drop("user_id"),
+                       F.col("sign_up") == F.col("call_id"))
+           .withColumn("salt", F.upper(F.expr("uuid()")))
+           .withColumn("pwd_hash", hash_password("password", "salt"))
+           .withColumn("street_number", F.col("street_number").cast("smallint"))
+           .withColumn("is_active", F.coalesce("is_active", F.lit(True))).select(*names))
+    old = users.distinct().join(living.where(F.col("born") == always()), "user_id", "left_semi")
+    last = (told.resets.where(F.col("outcome") == "ACCEPTED").groupBy("user_id")
+            .agg(F.max("at").alias("at")).join(told.resets.select("at", F.col("password").alias(
+                "_password")), "at").select("user_id", F.lit(True).alias("_reset"), "_password"))
+    off = told.disabled.select("user_id", F.lit(True).alias("_off"))
+    # Salts are drawn once: what is saved is read again for the hashes of later passwords.
+    rows = old.select(*names).unionByName(new).checkpoint()
+    return (rows.join(last, "user_id", "left").join(off, "user_id", "left")
+            .withColumn("pwd_hash", F.when(F.col("_reset"), hash_password("_password", "salt"))
+                        .otherwise(F.col("pwd_hash")))
+            .withColumn("is_active", F.when(F.col("_off"), False).otherwise(F.col("is_active")))
+            .select(*names))
 
 
 def account_calls_apply(users: DataFrame, account_calls: DataFrame,
-                        shop_orders: DataFrame, sys_log: DataFrame) -> accounts.Change:
-    """One outcome per call, and the final accounts, codes and log snapshots."""
-    checkpoint_root(users.sparkSession)
+                        shop_orders: DataFrame, sys_log: DataFrame) -> Change:
+    """One outcome per call, in (called_at, call_id) order, and the tables afterwards.
+
+    The log keeps deleted accounts' rows without their ``user_id``; their codes go.
+    """
     calls = account_calls.distinct()
-    none = F.lit(None).cast("timestamp_ntz")
-    lives = users.select("user_id", none.alias("created_at"), none.alias("deleted_at")).distinct()
-    done, codes, rest = None, None, calls
-    while True:
-        change, lives, again = _apply_round(users, lives, rest, shop_orders)
-        users = change.tables["users"]
-        new_codes = change.tables["reset_codes"]
-        codes = new_codes if codes is None else codes.unionByName(new_codes)
-        done = change.outcomes if done is None else done.join(
-            change.outcomes.select("call_id"), "call_id", "left_anti").unionByName(change.outcomes)
-        if again.isEmpty():
-            break
-        retried = again.unionByName(change.outcomes.where(F.col("outcome").isin(NO_ACCOUNT))
-                                    .select("call_id"))
-        rest = rest.join(retried, "call_id", "left_semi").checkpoint()
-    gone = lives.where(F.col("deleted_at").isNotNull()).select(F.col("user_id").alias("_gone"))
-    log = sys_log.join(gone, sys_log["user_id"] == gone["_gone"], "left").withColumn(
+    told = apply_calls(users, calls, shop_orders)
+    used = told.resets.where(F.col("outcome") == "ACCEPTED").select(
+        "code_call_id", key_time("at").alias("used_at"))
+    codes = (told.codes.where(F.col("died") == never()).join(used, "code_call_id", "left")
+             .select(F.col("code_call_id").alias("call_id"), "reset_code", "user_id", "email",
+                     "valid_from", (F.col("valid_from") + F.expr(
+                         f"INTERVAL {RESET_TTL_HOURS} HOURS")).alias("valid_to"), "used_at"))
+    gone = told.accounts.where(F.col("died") < never()).select(
+        "user_id", F.lit(True).alias("_gone"))
+    log = sys_log.join(gone, "user_id", "left").withColumn(
         "user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
-    outcomes = done.join(calls.select("call_id", "proc"), "call_id")
-    return accounts.Change(outcomes.select(*OUTCOME_COLUMNS), {
-        "users": users, "reset_codes": codes,
+    return Change(_outcomes(calls, told, shop_orders), {
+        "users": _users(users, calls, told), "reset_codes": codes,
         "sys_log": log.select(*SCHEMAS["sys_log"].fieldNames())})

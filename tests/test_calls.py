@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from acctlens.functions import hash_password
 from acctlens.operators.calls import account_calls_apply
 from acctlens.sources.schemas import SCHEMAS
@@ -73,3 +75,15 @@ def test_disable_between_two_resets(spark):
     assert lou.first().is_active is False
     want = spark.createDataFrame([("second", SALT)], "p string, s string")
     assert lou.first().pwd_hash == want.select(hash_password("p", "s")).first()[0]
+
+
+def test_equal_times_follow_call_ids(spark):
+    users, calls, orders, log = _tables(spark, [
+        _sign_up("new@example.org"), dict(proc="delete_user", user_id=8),
+        _sign_up("new@example.org"), dict(proc="disable_user", user_id=9)])
+    result = account_calls_apply(users, calls.withColumn("called_at", F.lit(T)), orders, log)
+    assert [(r.outcome, r.user_id) for r in result.outcomes.orderBy("call_id").collect()] == [
+        ("ADDED", 8), ("DELETED", 8), ("ADDED", 9), ("DISABLED", 9)]
+    new = result.tables["users"].where("user_id = 9").withColumn(
+        "right", hash_password(F.lit("new secret"), "salt") == F.col("pwd_hash"))
+    assert [(r.is_active, r.right) for r in new.collect()] == [(False, True)]
