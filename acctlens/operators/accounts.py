@@ -248,7 +248,7 @@ def password_resets_apply(users: DataFrame, codes: DataFrame,
     Calls are taken in (called_at, call_id) order. The code is the issued
     code equal to the token ignoring case and trailing spaces, the one
     issued first if several are equal. Outcomes:
-    BAD_TOKEN (no such code), WRONG_EMAIL (not the code owner's email),
+    BAD_TOKEN (no such code), WRONG_EMAIL (not the code owner's email, or none),
     OUT_OF_WINDOW (outside the code's validity, bounds inclusive), USED
     (an earlier call was accepted with the code) or ACCEPTED. Each owner's
     last accepted call sets the new hash, keeping the salt; redeemed codes
@@ -261,8 +261,8 @@ def password_resets_apply(users: DataFrame, codes: DataFrame,
              .agg(F.min(F.struct("valid_from", "call_id", "user_id", "email",
                                  "valid_to")).alias("c")))
     out = calls.join(owner, "_code", "left")
-    eligible = (F.col("c").isNotNull()
-                & (email_key("email") == email_key("c.email"))
+    owned = F.coalesce(email_key("email") == email_key("c.email"), F.lit(False))
+    eligible = (F.col("c").isNotNull() & owned
                 & F.col("called_at").between(F.col("c.valid_from"),
                                              F.col("c.valid_to")))
     out = out.withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
@@ -271,7 +271,7 @@ def password_resets_apply(users: DataFrame, codes: DataFrame,
              .agg(F.min(order).alias("_first")))
     out = out.join(first, "_code", "left")
     outcome = (F.when(F.col("c").isNull(), F.lit("BAD_TOKEN"))
-               .when(email_key("email") != email_key("c.email"), F.lit("WRONG_EMAIL"))
+               .when(~owned, F.lit("WRONG_EMAIL"))
                .when(~F.col("_eligible"), F.lit("OUT_OF_WINDOW"))
                .when(order == F.col("_first"), F.lit("ACCEPTED"))
                .otherwise(F.lit("USED")))

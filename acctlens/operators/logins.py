@@ -67,8 +67,13 @@ def known_addresses(sys_log: DataFrame) -> DataFrame:
 
 def with_known_ip(attempts: DataFrame, sys_log: DataFrame) -> DataFrame:
     """Add ``ip_ok`` to attempts that already carry ``user_id``."""
-    known = known_addresses(sys_log).withColumn("_known", F.lit(True))
-    out = attempts.join(known, ["user_id", "ip_address"], "left")
+    return among_known(attempts, known_addresses(sys_log))
+
+
+def among_known(attempts: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``ip_ok``: whether ``known`` has the attempt's ``user_id`` and ``ip_address``."""
+    out = attempts.join(known.withColumn("_known", F.lit(True)), ["user_id", "ip_address"],
+                        "left")
     return (out.withColumn("ip_ok", F.coalesce(F.col("_known"), F.lit(False)))
             .drop("_known"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctlens.sources.tables import unique_rows
+
 
 def _ok():
     """The log row's success flag."""
@@ -63,12 +65,12 @@ def order_value_quantiles(order_totals: DataFrame,
 
 
 def heavy_hitter_ips(sys_log: DataFrame, share: float = 0.01) -> DataFrame:
-    """Addresses behind at least ``share`` of all failed log rows.
+    """Addresses behind at least ``share`` of all failed logins.
 
-    The per-address failure counts are exact: partial aggregation makes a
+    Rows delivered again are no further logins. The per-address failure counts are exact: partial aggregation makes a
     count per address as cheap as a sketch and needs no error margin.
     """
-    fails = sys_log.where(~_ok())
+    fails = unique_rows(sys_log.where(~_ok()), "sys_log_id", "ip_address")
     total = fails.count()
     counts = (fails.where(F.col("ip_address").isNotNull())
               .groupBy("ip_address").agg(F.count(F.lit(1)).alias("est_failures")))

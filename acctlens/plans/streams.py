@@ -21,14 +21,12 @@ from acctlens.streaming.batches import run_available
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<root>/<name>.parquet``: one file or a folder of parts.
-
-    Further files ``<name>*.parquet`` beside it belong to the table as well.
-    """
+    """A file stream over ``<root>/<name>.parquet``: one file or a folder of parts."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{root}/{name}*.parquet")
+    # Written as a pattern, because a stream takes a single file only from a pattern.
+    return reader.parquet(f"{root}/{name}[.]parquet")
 
 
 def run_stream(job, stream: DataFrame, folder: str, finish: bool = True,
@@ -82,3 +80,10 @@ def login_replay_stream(spark: SparkSession, root: str) -> DataFrame:
     job = sj.LoginReplayStream(spark, folder, read_raw(spark, root, "users"),
                                read_raw(spark, root, "sys_log"))
     return run_stream(job, table_stream(spark, root, "login_attempts"), folder)
+
+
+def lockout_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_dir(spark, "lockout_status_stream")
+    job = sj.LockoutStatusStream(spark, folder, read_raw(spark, root, "users"),
+                                 read_raw(spark, root, "sys_log"))
+    return run_stream(job, table_stream(spark, root, "login_attempts"), folder)

@@ -13,6 +13,7 @@ written left only parts that nobody reads. One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,3 +67,31 @@ class GrowingTables:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class UpsertedTable:
+    """A table with one row per key that small batches of changes keep up to date.
+
+    Changes are added as parts. ``newest`` reduces all rows of a key to the one in
+    force. Once there are ``most_parts`` the next batch writes the whole table anew,
+    so reading it costs the same however many batches there were.
+    """
+
+    def __init__(self, tables: GrowingTables, name: str, schema: StructType | str,
+                 newest: Callable[[DataFrame], DataFrame], most_parts: int = 10):
+        self.tables, self.name, self.schema = tables, name, schema
+        self.newest, self.most_parts = newest, most_parts
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Apply a batch of changes; a batch that is there already changes nothing."""
+        parts = [part for part in self.tables.parts() if part[0] == self.name]
+        if any(int(part[1]) >= batch for part in parts):
+            return
+        full = len(parts) >= self.most_parts
+        if full:
+            changes = self.newest(self.tables.read(self.name, self.schema).unionByName(changes))
+        part = {self.name: self.tables.write(self.name, changes)}
+        self.tables.publish(str(batch), **{"replaced" if full else "added": part})
+
+    def read(self) -> DataFrame:
+        return self.newest(self.tables.read(self.name, self.schema))

@@ -26,12 +26,13 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType,
                                TimestampNTZType)
 
 from acctlens.functions import line_amount
-from acctlens.functions.columns import group_time_key, key_group, key_group_time
+from acctlens.functions.columns import group_time_key, key_group, key_group_time, order_key
 from acctlens.operators import logins, replay
 from acctlens.operators.ordered import global_scan
+from acctlens.sources.growing import GrowingTables, UpsertedTable
 from acctlens.sources.ingest import CLEAN_LOG_COLUMNS, clean_sys_log
 from acctlens.sources.schemas import SCHEMAS
-from acctlens.streaming.batches import FINAL_BATCH, BatchStore
+from acctlens.streaming.batches import FINAL_BATCH, BatchStore, run_available
 
 
 def _ts(value: datetime) -> F.Column:
@@ -123,10 +124,10 @@ class SysLogIngestStream:
 class UserLastLoginStream:
     """Latest success and failure per account, upserted as the log streams.
 
-    Spark's streaming aggregation keeps one row per account in its state
-    store and emits only accounts a batch changed ("update" mode); those
-    rows are appended by batch, and the table is each account's newest row.
-    No row is dropped for lateness: a late row wins only if it is newer.
+    Spark's streaming aggregation keeps one row per account in its state store
+    and emits only accounts a batch changed ("update" mode); those rows go to an
+    upserted table. No row is dropped for lateness: a late row wins only if it is
+    newer.
     """
 
     OUT = StructType([StructField("user_id", LongType()),
@@ -134,7 +135,13 @@ class UserLastLoginStream:
                       StructField("last_failure_at", TimestampNTZType())])
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.store = spark, BatchStore(spark, root)
+        self.table = UpsertedTable(GrowingTables(spark, root), "last_logins", self.OUT,
+                                   self._newest)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.max("last_success_at").alias("last_success_at"),
+                                           F.max("last_failure_at").alias("last_failure_at"))
 
     @staticmethod
     def transform(stream: DataFrame) -> DataFrame:
@@ -144,16 +151,13 @@ class UserLastLoginStream:
                      F.max(F.when(~ok, F.col("attempted_at"))).alias("last_failure_at")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write(batch, "updates", batch_id)
+        self.table.upsert(batch_id, batch)
 
     def finish(self) -> None:
         pass
 
     def result(self) -> DataFrame:
-        updates = self.store.read("updates", self.OUT)
-        return updates.groupBy("user_id").agg(
-            F.max("last_success_at").alias("last_success_at"),
-            F.max("last_failure_at").alias("last_failure_at"))
+        return self.table.read()
 
 
 class OrderRevenueStream:
@@ -439,12 +443,19 @@ class LoginReplayStream(OrderedStream):
             F.lit("LATE").alias("outcome"),
             F.lit(None).cast("timestamp_ntz").alias("locked_until"))
         self.store.write(late, "late", batch_id)
-        judged = replay.judge_attempts(self.users, self.sys_log,
-                                       rows.where(~F.col("_late")).drop("_late"))
+        judged = logins.among_known(logins.login_verify_credentials(
+            self.users, rows.where(~F.col("_late")).drop("_late")), self._known())
         pool = self.store.latest("pending", self.PENDING, batch_id).unionByName(
             judged.select(*self.PENDING.fieldNames()))
         self._settle(pool, self.watermark, batch_id)
 
+    def _known(self) -> DataFrame:
+        """Known addresses, taken from the log once and looked up by every batch."""
+        pairs = StructType([SCHEMAS["sys_log"]["user_id"], SCHEMAS["sys_log"]["ip_address"]])
+        if not self.store.done("known", 0):
+            self.store.write(logins.known_addresses(self.sys_log), "known", 0)
+        return self.store.read("known", pairs, only=0)
+
     def _settle(self, pool: DataFrame, watermark, batch_id: int) -> None:
         if watermark is None:
             due_cond = F.lit(batch_id == FINAL_BATCH)
@@ -490,3 +501,62 @@ class LoginReplayStream(OrderedStream):
         schema = replay.REPLAY_SCHEMA
         return self.store.read("outcomes", schema).unionByName(
             self.store.read("late", schema))
+
+
+class LockoutStatusStream(LoginReplayStream):
+    """Each account's lock deadline after its latest attempt, for an online login check.
+
+    Attempts that may still be joined by earlier ones are judged too, on top of what is
+    settled, so the table is never behind the input; a later batch corrects them. What a
+    batch says of its accounts streams on into an aggregation that keeps one row per
+    account in Spark's state store. The accounts that it changes are upserted into a
+    table that stays readable meanwhile.
+    """
+
+    STATUS = StructType([StructField("user_id", LongType()),
+                         StructField("locked_until", TimestampNTZType()),
+                         StructField("last_attempt_id", LongType()),
+                         StructField("last_attempted_at", TimestampNTZType()),
+                         StructField("revision", LongType())])
+
+    def __init__(self, spark, root, users: DataFrame, sys_log: DataFrame,
+                 delay=timedelta(hours=2)):
+        super().__init__(spark, root, users, sys_log, delay)
+        self.table = UpsertedTable(GrowingTables(spark, f"{root}/table"), "lockout_status",
+                                   self.STATUS, self._newest)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        """The last revision of every account."""
+        said = F.struct("locked_until", "last_attempt_id", "last_attempted_at", "revision")
+        return rows.groupBy("user_id").agg(F.max_by(said, "revision").alias("s")).select(
+            "user_id", "s.*")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        waiting = self.store.read("pending", self.PENDING, only=batch_id)
+        active = F.col("user_id").isNotNull() & F.coalesce("is_active", F.lit(False))
+        so_far = replay.fold_judged(waiting.where(active), self.store.read(
+            "state", replay.STATE_SCHEMA, only=batch_id))
+        judged = (self.store.read("outcomes", replay.REPLAY_SCHEMA, only=batch_id)
+                  .unionByName(so_far.select(*replay.REPLAY_SCHEMA.fieldNames()))
+                  .unionByName(replay.inactive_outcomes(waiting))
+                  .where(F.col("user_id").isNotNull()))
+        last = judged.groupBy("user_id").agg(F.max_by(
+            F.struct("locked_until", F.col("attempt_id").alias("last_attempt_id"),
+                     F.col("attempted_at").alias("last_attempted_at")),
+            order_key("attempted_at", "attempt_id")).alias("s"))
+        self.store.write(last.select("user_id", "s.*", F.lit(batch_id).cast("long")
+                                     .alias("revision")), "said", batch_id)
+
+    def finish(self) -> None:
+        """Bring the table up to date with all batches so far."""
+        if self.store.committed_batches("said"):
+            said = self.spark.readStream.schema(self.STATUS).parquet(
+                f"{self.store.root}/said/*/part-*.parquet")
+            run_available(self._newest(said), lambda rows, batch_id:
+                          self.table.upsert(batch_id, rows),
+                          f"{self.store.root}/_status_checkpoint", "update")
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("revision")

@@ -10,7 +10,7 @@ late by the stream's rule.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -47,10 +47,10 @@ def _deliver(spark, tmp_path, name, make_job, mode="append", transform=None,
     pdf = table.to_pandas()
     key = SCHEMAS[name].fieldNames()[0]
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
-    landing.mkdir()
+    (landing / f"{name}.parquet").mkdir(parents=True)
     parts = _chunks(pdf, key)
     for i, part in enumerate(parts):
-        pq.write_table(table.take(list(part)), landing / f"{name}-{i:03d}.parquet")
+        pq.write_table(table.take(list(part)), landing / f"{name}.parquet" / f"part-{i:03d}.parquet")
         stream = table_stream(spark, str(landing), name)
         if transform is not None:
             stream = transform(stream)
@@ -153,10 +153,38 @@ def test_login_replay_stream(spark, tmp_path):
     assert_same(got.toPandas(), want)
 
 
+def test_lockout_status_stream(spark, tmp_path):
+    root = data_dir("sf0.01")
+    users, log = read_raw(spark, root, "users"), read_raw(spark, root, "sys_log")
+    pdf, got = _deliver(spark, tmp_path, "login_attempts",
+                        lambda f: sj.LockoutStatusStream(spark, f, users, log),
+                        scale="sf0.01")
+    ok, _late = _non_late(pdf, "attempt_id", "attempted_at", timedelta(hours=2))
+    rows = replay.login_replay(users, log, _frame(spark, ok, "login_attempts")).toPandas()
+    want = (rows.dropna(subset=["user_id"]).sort_values(["attempted_at", "attempt_id"])
+            .drop_duplicates("user_id", keep="last")
+            .rename(columns={"attempt_id": "last_attempt_id",
+                             "attempted_at": "last_attempted_at"}))
+    assert_same(got.toPandas(), want[["user_id", "locked_until", "last_attempt_id",
+                                      "last_attempted_at"]])
+
+
+def test_upserted_table_merges_its_parts(spark, tmp_path):
+    job = sj.UserLastLoginStream(spark, str(tmp_path))
+    job.table.most_parts = 3
+    for batch in range(9):
+        rows = spark.createDataFrame([(batch % 2, datetime(2026, 1, batch + 1), None)], job.OUT)
+        job.process(rows, batch)
+        job.process(rows, batch)
+        assert len(job.table.tables.parts()) <= 3
+    assert sorted((r.user_id, r.last_success_at.day) for r in job.result().collect()) == [
+        (0, 9), (1, 8)]
+
+
 @pytest.mark.parametrize("name", ["sys_log_ingest_stream", "user_last_login_stream",
                                   "order_revenue_stream", "login_counts_stream",
                                   "login_sessions_stream", "failed_login_alerts_stream",
-                                  "login_replay_stream"])
+                                  "login_replay_stream", "lockout_status_stream"])
 def test_tables_stored_as_folders(spark, tmp_path, name):
     """A table may be one file or, as Spark writes it, a folder of parts."""
     root = data_dir(ROOT)
