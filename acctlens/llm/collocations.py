@@ -21,7 +21,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,59 +37,72 @@ CHUNK_BYTES = 8 << 20
 BREAK = b"."
 _LOWER = bytes(BREAK[0] if c in b".,;:!?\n\v\f\r" else c
                for c in bytes(range(256)).lower())
+HASHED_WORDS = 1 << 17  # at once
+_SIGNS = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)  # a number for each byte
 COUNTS = "lang string, phrase string, slot int, begun int, count long"
 
 
-def _chunks(text: bytes) -> Iterator[list[bytes]]:
-    """Words and breaks of a lower-cased text, some megabytes at a time, cut at breaks."""
+def _chunks(text: bytes) -> Iterator[bytes]:
+    """A lower-cased text, some megabytes at a time, cut at breaks."""
     start = 0
     while start < len(text):
         end = text.find(BREAK, start + CHUNK_BYTES)
         end = len(text) if end < 0 else end
-        yield text[start:end].replace(BREAK, b" . ").split()
+        yield text[start:end]
         start = end
 
 
-def _groups(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct phrase of ``size`` words among ``at``, and how many it has."""
-    radix = int(words.max()) + 1
-    key, top = words[at], radix
-    for k in range(1, size):
-        if top * radix >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-            top = int(key.max()) + 1
-        key, top = key * radix + words[at + k], top * radix
-    order = np.argsort(key)
-    begins = np.flatnonzero(np.diff(key[order], prepend=-1))
-    return order[begins], np.diff(begins, append=len(order))
-
-
-def count_phrases(words: list[bytes], lang: str, scan: int, reached: np.ndarray,
-                  shards: int, longest: int) -> Iterator[tuple[list, np.ndarray, np.ndarray,
-                                                               np.ndarray]]:
+def find_words(text: bytes) -> tuple[np.ndarray, ...]:
+    """Where each word starts and ends, the number of its piece, and its hash."""
+    signs = np.frombuffer(text, np.uint8)
+    breaks = signs == BREAK[0]
+    inside = np.zeros(len(signs) + 2, np.int8)
+    inside[1:-1] = ~(breaks | (signs == 32) | (signs == 9))
+    edges = np.flatnonzero(np.diff(inside))
+    start, end = edges[::2], edges[1::2]
+    hashes = np.empty(len(start), np.uint64)
+    for low in range(0, len(start), HASHED_WORDS):
+        some = slice(low, low + HASHED_WORDS)
+        origin = start[low]
+        runs = RunHashes(_SIGNS[signs[origin:end[some][-1]]])
+        hashes[some] = runs.of(start[some] - origin, end[some] - origin)
+    return start, end, np.cumsum(breaks, dtype=np.int32)[start], hashes
+
+
+def count_phrases(text: bytes, lang: str, scan: int, reached: np.ndarray, shards: int,
+                  longest: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
     """Phrases under way in one scan, with their slots, starts and counts, by length.
 
     ``reached`` has the scan in which each slot's phrase reached the minimum, or 0.
+    Within a chunk of text, phrases are told apart by 64-bit hashes.
     """
-    index = defaultdict(count(1).__next__, {BREAK: 0})  # words numbered by first sight
-    here = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-    seed = xxhash.xxh3_64_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in index), np.uint64, len(index))
-    runs = RunHashes(hashes[here])
-    at = np.flatnonzero(here)
+    start, end, piece, words = find_words(text)
+    if scan <= shards:
+        yield [b""], np.zeros(1, int), np.zeros(1, int), np.array([len(words)])
+    runs = RunHashes(words ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
+    spaced = b"\t" in text or b"  " in text
+    at = np.arange(len(words))
     begun = np.zeros(len(at), np.uint8)
     for size in range(1, longest + 1):
-        slots = (runs.of(at, at + size) % np.uint64(len(reached))).astype(np.int64)
+        keys = runs.of(at, at + size)
+        slots = (keys % np.uint64(len(reached))).astype(np.int64)
         due = np.flatnonzero(begun.astype(np.int64) + shards >= scan)
         if len(due):
-            first, counts = _groups(here, at[due], size)
-            first = due[first]
-            yield ([b" ".join(words[i:i + size]) for i in at[first].tolist()],
-                   slots[first], begun[first], counts)
+            order = np.argsort(keys[due])
+            ranked = keys[due[order]]
+            begins = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+            first = due[order[begins]]
+            phrases = [text[a:b] for a, b in zip(start[at[first]].tolist(),
+                                                 end[at[first] + size - 1].tolist())]
+            if spaced:
+                phrases = [b" ".join(phrase.split()) for phrase in phrases]
+            yield phrases, slots[first], begun[first], np.diff(begins, append=len(order))
         # A longer phrase needs both of its parts; the later one tells when it began.
-        since = np.zeros(len(here) + 1, np.uint8)
+        since = np.zeros(len(words) + 1, np.uint8)
         since[at] = reached[slots]
-        at = at[np.minimum(since[at], since[at + 1]) > 0]
+        at = at[(since[at] > 0) & (since[at + 1] > 0)]
+        if size == 1:
+            at = at[piece[at] == piece[at + 1]]
         begun = np.maximum(since[at], since[at + 1])
 
 
@@ -122,11 +134,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
                                       utf8(chunk.column("text"))):
                     texts[lang].append(text)
                 for lang, some in texts.items():
-                    for words in _chunks(BREAK.join(some).translate(_LOWER)):
-                        if scan <= SHARDS:
-                            total = len(words) - words.count(BREAK)
-                            yield _counted(lang, [b""], [0], [0], [total])
-                        for found in count_phrases(words, lang, scan, reached, SHARDS, longest):
+                    for part in _chunks(BREAK.join(some).translate(_LOWER)):
+                        for found in count_phrases(part, lang, scan, reached, SHARDS, longest):
                             yield _counted(lang, *found)
 
         new = shards.where(F.col("shard") == (scan - 1) % SHARDS).select("lang", "text") \
