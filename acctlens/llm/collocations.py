@@ -39,7 +39,7 @@ _LOWER = bytes(BREAK[0] if c in b".,;:!?\n\v\f\r" else c
                for c in bytes(range(256)).lower())
 HASHED_WORDS = 1 << 17  # at once
 _SIGNS = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)  # a number for each byte
-COUNTS = "lang string, phrase string, slot int, begun int, count long"
+COUNTS = "lang string, phrase string, begun int, count long"
 
 
 def _chunks(text: bytes) -> Iterator[bytes]:
@@ -70,15 +70,15 @@ def find_words(text: bytes) -> tuple[np.ndarray, ...]:
 
 
 def count_phrases(text: bytes, lang: str, scan: int, reached: np.ndarray, shards: int,
-                  longest: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrases under way in one scan, with their slots, starts and counts, by length.
+                  longest: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Phrases under way in one scan, with their starts and counts, by length.
 
     ``reached`` has the scan in which each slot's phrase reached the minimum, or 0.
     Within a chunk of text, phrases are told apart by 64-bit hashes.
     """
     start, end, piece, words = find_words(text)
     if scan <= shards:
-        yield [b""], np.zeros(1, int), np.zeros(1, int), np.array([len(words)])
+        yield [b""], np.zeros(1, int), np.array([len(words)])
     runs = RunHashes(words ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
     spaced = b"\t" in text or b"  " in text
     at = np.arange(len(words))
@@ -96,7 +96,7 @@ def count_phrases(text: bytes, lang: str, scan: int, reached: np.ndarray, shards
                                                  end[at[first] + size - 1].tolist())]
             if spaced:
                 phrases = [b" ".join(phrase.split()) for phrase in phrases]
-            yield phrases, slots[first], begun[first], np.diff(begins, append=len(order))
+            yield phrases, begun[first], np.diff(begins, append=len(order))
         # A longer phrase needs both of its parts; the later one tells when it began.
         since = np.zeros(len(words) + 1, np.uint8)
         since[at] = reached[slots]
@@ -106,6 +106,16 @@ def count_phrases(text: bytes, lang: str, scan: int, reached: np.ndarray, shards
         begun = np.maximum(since[at], since[at + 1])
 
 
+def phrase_slots(phrases: list[bytes], langs: list[str], size: int) -> np.ndarray:
+    """The slot that ``count_phrases`` finds for each phrase in a table of ``size``."""
+    _, _, piece, words = find_words(BREAK.join(phrases))
+    counts = np.bincount(piece, minlength=len(phrases))
+    seeds = {lang: xxhash.xxh3_64_intdigest(lang) for lang in set(langs)}
+    ends = np.cumsum(counts)
+    runs = RunHashes(words ^ np.repeat(np.array([seeds[x] for x in langs], np.uint64), counts))
+    return (runs.of(ends - counts, ends) % np.uint64(size)).astype(np.int32)
+
+
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column: str = "lang",
                      text_column: str = "text") -> DataFrame:
     """Counts of all phrases that occur ``min_count`` times: ``lang, phrase, count``.
@@ -119,7 +129,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
      .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS)))
      .write.partitionBy("shard").parquet(f"{folder}/shards"))
     shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
-    reached = np.zeros(SLOTS, np.uint8)
+    n_slots = SLOTS
+    reached = np.zeros(n_slots, np.uint8)
     open_counts, finished = None, []
     scan = last = 0
     while scan < last + SHARDS:
@@ -139,26 +150,31 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
                             yield _counted(lang, *found)
 
         new = shards.where(F.col("shard") == (scan - 1) % SHARDS).select("lang", "text") \
-            .mapInArrow(scanned, COUNTS).withColumn("before", F.lit(0).cast("long"))
+            .mapInArrow(scanned, COUNTS)
         if open_counts is not None:
-            new = new.unionByName(open_counts.withColumn("before", F.col("count")))
+            new = new.unionByName(open_counts)
         path = f"{folder}/scan-{scan}"
-        (new.groupBy("lang", "phrase").agg(
-            F.min("slot").alias("slot"), F.min("begun").alias("begun"),
-            F.sum("count").alias("count"), F.sum("before").alias("before"))
-         .write.parquet(path))
+        (new.groupBy("lang", "phrase").agg(F.min("begun").alias("begun"),
+                                           F.sum("count").alias("count")).write.parquet(path))
         told.destroy()
         counts = spark.read.parquet(path)
         frequent = F.col("count") >= min_count
         done = F.col("begun") + SHARDS <= scan
         finished.append(counts.where(done & (frequent | (F.col("phrase") == "")))
                         .select("lang", "phrase", "count"))
-        open_counts = counts.where(~done).drop("before")
-        # One number per slot at most, whatever the corpus.
+        open_counts = counts.where(~done)
         extends = F.size(F.split("phrase", " ")) < longest
-        fresh = counts.where(frequent & (F.col("before") < min_count) & extends
-                             & (F.col("phrase") != ""))
-        slots = fresh.select("slot").distinct().toPandas()["slot"].to_numpy()
+
+        def slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in batches:
+                if chunk.num_rows:
+                    yield pa.RecordBatch.from_pydict({"slot": phrase_slots(
+                        utf8(chunk.column("phrase")), chunk.column("lang").to_pylist(), n_slots)})
+
+        # One number per slot at most, whatever the corpus.
+        slots = (counts.where(frequent & extends & (F.col("phrase") != ""))
+                 .select("lang", "phrase").mapInArrow(slotted, "slot int").distinct()
+                 .toPandas()["slot"].to_numpy())
         slots = slots[reached[slots] == 0]
         if len(slots):
             reached[slots], last = scan, scan
@@ -168,12 +184,11 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, lang_column:
     return found
 
 
-def _counted(lang, phrases, slots, begun, counts) -> pa.RecordBatch:
+def _counted(lang, phrases, begun, counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
         pa.array([lang] * len(phrases), pa.string()),
-        pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(slots, pa.int32()),
-        pa.array(begun, pa.int32()), pa.array(counts, pa.int64())],
-        ["lang", "phrase", "slot", "begun", "count"])
+        pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(begun, pa.int32()),
+        pa.array(counts, pa.int64())], ["lang", "phrase", "begun", "count"])
 
 
 def _part(first: int | F.Column, length: int | F.Column) -> F.Column:
