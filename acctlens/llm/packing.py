@@ -1,9 +1,9 @@
 """Packing token streams into sequences of a fixed size, in document order.
 
 The documents of a task are one stream of token ids, each document closed by
-an end id. Cuts may fall after a document or a sentence (and inside a sentence
-only where it alone is too long). Dynamic programming picks the cuts that
-minimise padding plus a penalty per truncation. The best start of a window
+an end id. Cuts may fall after a document or a sentence, or at a higher cost inside
+a long sentence. Dynamic programming picks the cuts that minimise padding plus a
+penalty per truncation. The best start of a window
 is kept in a monotone queue, so each candidate cut costs constant time.
 
 Each task packs the rows it reads in their order, with no shuffle. It keeps a
@@ -103,8 +103,10 @@ def _candidates(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, size:
     cost_at[doc_ends] = 0
     natural = np.flatnonzero(cost_at >= 0)
     starts = np.r_[0, natural[:-1]]
-    for i in np.flatnonzero(natural - starts > size):
-        cost_at[starts[i] + 1:natural[i]:max(1, size // 8)] = penalties.inside_sentence
+    # Within this many tokens a natural end leaves less padding than any other cut costs.
+    step = max(1, min(penalties.inside_sentence, size))
+    for i in np.flatnonzero(natural - starts > step):
+        cost_at[starts[i] + step:natural[i]:step] = penalties.inside_sentence
     ends = np.flatnonzero(cost_at >= 0)
     return ends, cost_at[ends]
 

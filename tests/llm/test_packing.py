@@ -68,6 +68,16 @@ def test_every_token_lies_in_one_piece(spark):
         assert padding < 0.06 * pieces.length.sum()
 
 
+def test_texts_without_sentences_leave_little_padding(spark):
+    for tokens in (2100, 2500):
+        docs = spark.createDataFrame([(i, "tree " * (tokens - 1)) for i in range(60)],
+                                     "doc_id long, text string").coalesce(1)
+        pieces = packing.pack(docs).toPandas()
+        totals = pieces.groupby("sequence_id").length.sum()
+        assert totals.sum() == 60 * tokens
+        assert sum(4096 - n for n in totals if n.bit_count() > 1) < 0.05 * totals.sum()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs).count() == 0
