@@ -7,7 +7,9 @@ Every row is filed under its most probable partition. A query is compared
 with all rows of its several most probable partitions, by exact Euclidean
 distance in double precision. How many partitions a query needs depends on how
 clustered the vectors are; it is measured against brute force on held-out
-vectors of the sample, to reach a wanted recall.
+vectors of the sample, to reach a wanted recall. A query goes on to further
+partitions while those visited hold too few rows, so it always gets its ``k``
+neighbours, or all rows there are.
 
 Large partitions are split into cells of bounded size, and each cell returns
 only its nearest rows per query, so neither a crowded partition nor a vector
@@ -188,6 +190,8 @@ def _nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest other rows: query id, row id and exact distance."""
     squares = (rows ** 2).sum(axis=1)
+    # Rows that repeat an id could take all the places of others.
+    reach = k + len(ids) - len(np.unique(ids))
     out: list[list[np.ndarray]] = [[], [], []]
     for start in range(0, len(queries), 256):
         part = queries[start:start + 256]
@@ -195,11 +199,12 @@ def _nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
         rough[query_ids[start:start + 256, None] == ids] = np.inf
         for query_id, query, away in zip(query_ids[start:], part, rough):
             # Rounding may misplace rows by little, so all near the k-th are measured exactly.
-            limit = np.partition(away, k - 1)[k - 1] if k <= len(away) else np.inf
+            limit = np.partition(away, reach - 1)[reach - 1] if reach <= len(away) else np.inf
             slack = 1e-9 * (squares.max() + (query ** 2).sum())
             close = np.flatnonzero((away <= limit + slack) & np.isfinite(away))
             exact = np.sqrt(((rows[close] - query) ** 2).sum(axis=1))
-            best = np.lexsort((ids[close], exact))[:k]
+            best = np.lexsort((ids[close], exact))
+            best = best[np.sort(np.unique(ids[close[best]], return_index=True)[1])][:k]
             out[0].append(np.full(len(best), query_id))
             out[1].append(ids[close[best]])
             out[2].append(exact[best])
@@ -232,20 +237,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             valid, values = _valid_rows(batch.column("id"), batch.column("vector"), length)
-            order = index.partitions(values).astype(np.int32)
             part = batch.take(pa.array(valid))
-            asks = part.column("is_query").to_numpy(zero_copy_only=False)
-            # Every row is filed once, and a query also visits its partitions.
-            for number, visits in [(np.arange(len(valid)), None),
-                                   (np.repeat(np.flatnonzero(asks), probes), True)]:
-                home = order[:, 0] if visits is None else order[asks, :probes].ravel()
-                rows_of = part.take(pa.array(number))
-                yield pa.RecordBatch.from_pydict({
-                    "partition": home, "asks": np.full(len(number), visits is not None),
-                    "id": rows_of.column("id"), "vector": rows_of.column("vector")})
-
-    filed = rows.mapInArrow(
-        file, "partition int, asks boolean, id long, vector array<double>").checkpoint()
+            yield pa.RecordBatch.from_pydict({
+                "partition": index.partitions(values)[:, 0].astype(np.int32),
+                "is_query": part.column("is_query"), "id": part.column("id"),
+                "vector": part.column("vector")})
+
+    home = rows.mapInArrow(
+        file, "partition int, is_query boolean, id long, vector array<double>").checkpoint()
+    # How many ids each partition adds, as one number per partition; an id counts once.
+    held = np.zeros(fit.partitions, np.int64)
+    for row in (home.groupBy("id").agg(F.min("partition").alias("partition"))
+                .groupBy("partition").count().collect()):
+        held[row["partition"]] = row["count"]
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, values = _valid_rows(batch.column("id"), batch.column("vector"), length)
+            order = index.partitions(values)
+            # A partition is visited if those before it are too few or hold too few others.
+            before = np.cumsum(held[order], axis=1) - held[order]
+            query, place = np.nonzero((np.arange(fit.partitions) < probes) | (before <= k))
+            part = batch.take(pa.array(query))
+            yield pa.RecordBatch.from_pydict({
+                "partition": order[query, place].astype(np.int32),
+                "asks": np.ones(len(query), bool),
+                "id": part.column("id"), "vector": part.column("vector")})
+
+    visits = home.where("is_query").select("id", "vector").mapInArrow(
+        visit, "partition int, asks boolean, id long, vector array<double>").checkpoint()
+    filed = home.select("partition", F.lit(False).alias("asks"), "id", "vector").union(visits)
     cells = F.ceil(F.col("size") / CELL_ROWS).cast("int")
     sizes = filed.groupBy("partition", "asks").agg(F.count(F.lit(1)).alias("size"))
     # At most one row per partition: small whatever the table's size.

@@ -56,6 +56,19 @@ def test_search_against_brute_force(spark, monkeypatch):
     assert hits / (10 * len(found)) >= 0.9
 
 
+def test_every_query_gets_its_neighbours_from_small_clusters(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((60, 6)) * 100
+    rows = [(i, (centres[i % 60] + rng.standard_normal(6)).tolist(), "") for i in range(240)]
+    fit = ann_partitions.Fit(sample=120, partitions=16, epochs=30, held_out=30, recall=0.3)
+    # A repeated id is one neighbour, wherever its vectors are filed.
+    repeated = [(7, centres[i].tolist(), "") for i in range(20)]
+    vectors = spark.createDataFrame(rows + repeated, SCHEMA)
+    found = (ann_partitions.nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, fit=fit)
+             .groupBy("query_id").count().collect())
+    assert sorted(tuple(row) for row in found) == [(i, 10) for i in range(0, 240, 10)]
+
+
 def test_few_rows(spark):
     def search(rows):
         vectors = spark.createDataFrame(rows, SCHEMA)
