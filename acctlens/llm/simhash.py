@@ -43,6 +43,7 @@ HASH_SEED = 42
 CHUNK = 4096  # fingerprints of a crowded shard that share a tree
 ROWS_PER_TASK = 50_000
 PAIRS_AT_ONCE = 4_000_000
+SPREAD = 64  # tasks that may share the fingerprints of one large component
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -233,9 +234,13 @@ def _grouped_rows(docs: DataFrame, id_column: str, text_column: str, shingle_wor
     first = named.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     labels = linked_fingerprints(named, max_bits)
     grouped = (first.join(labels, "fingerprint", "left")
-               .withColumn("label", F.coalesce("label", "fingerprint")))
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(smallest, "label").select("fingerprint", "label", "component_id")
+               .withColumn("linked", F.col("label").isNotNull())
+               .withColumn("label", F.coalesce("label", "fingerprint"))
+               .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.lit(SPREAD)).cast("int")))
+    smallest = (grouped.where("linked").groupBy("label").agg(F.min("first_id").alias("smallest"))
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    components = grouped.join(smallest, ["label", "part"], "left").select(
+        "fingerprint", "label", F.coalesce("smallest", "first_id").alias("component_id"))
     return prints.join(components, "fingerprint", "left")
 
 
@@ -251,15 +256,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
-def _with_fingerprints(docs: DataFrame, text_column: str, shingle_words: int) -> DataFrame:
-    """All columns of every row, and its ``_fingerprint``."""
+def _with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The columns ``id``, ``text`` and ``row`` of every document, and its ``fingerprint``."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_column):
-            found = [fingerprint(text, shingle_words) for text in utf8(part.column(text_column))]
+        for part in text_slices(batches):
+            found = [fingerprint(text, shingle_words) for text in utf8(part.column("text"))]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.int64())],
-                                             [*part.schema.names, "_fingerprint"])
+                                             [*part.schema.names, "fingerprint"])
 
-    return docs.mapInArrow(hashed, StructType([*docs.schema, StructField("_fingerprint",
+    return docs.mapInArrow(hashed, StructType([*docs.schema, StructField("fingerprint",
                                                                          LongType())]))
 
 
@@ -272,21 +277,20 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     smallest fingerprint stays. Different texts under one id are judged each by its own.
     """
     found = _grouped_rows(docs, id_column, text_column, shingle_words, max_bits)
-    found = found.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_id"), "fingerprint", "label", "component_id").checkpoint()
-    first = F.col("_id") == F.col("component_id")
-    copies = found.where(~first).select("_id").distinct()
-    repeated = (found.groupBy("_id").agg(F.count(F.lit(1)).alias("rows"))
-                .where(F.col("rows") > 1).select("_id"))
-    same = docs[id_column] == F.col("_id")
+    found = found.where(F.col("id").isNotNull()).checkpoint()
+    first = F.col("id") == F.col("component_id")
+    copies = found.where(~first).select("id").distinct()
+    repeated = (found.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+                .where(F.col("rows") > 1).select("id"))
+    # Documents travel as one column, so that no name of theirs can clash.
+    whole = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     if repeated.isEmpty():
-        return docs.join(copies, same, "left_anti")
+        return whole.join(copies, "id", "left_anti").select("row.*")
     # An id with several rows does not tell which of them to keep; their fingerprints do.
-    stay = (found.where(first).groupBy("label", "_id").agg(F.min("fingerprint").alias("_print"))
-            .select("_id", "_print"))
-    several = _with_fingerprints(docs.join(repeated, same, "left_semi"), text_column,
-                                 shingle_words)
-    several = several.join(stay, (several[id_column] == stay["_id"])
-                           & (several["_fingerprint"] == stay["_print"]), "left_semi")
-    return docs.join(copies.union(repeated), same, "left_anti").unionByName(
-        several.dropDuplicates([id_column, "_fingerprint"]).drop("_fingerprint"))
+    stay = found.where(first).groupBy("label", "id").agg(F.min("fingerprint").alias("fingerprint"))
+    several = _with_fingerprints(
+        whole.join(repeated, "id", "left_semi").select("id", F.col("row")[text_column]
+                                                       .alias("text"), "row"), shingle_words)
+    several = several.join(stay, ["id", "fingerprint"], "left_semi")
+    return (whole.join(copies.union(repeated), "id", "left_anti").select("row")
+            .union(several.dropDuplicates(["id", "fingerprint"]).select("row")).select("row.*"))

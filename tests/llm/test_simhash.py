@@ -88,6 +88,17 @@ def test_different_texts_under_one_id_stay(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, a), (2, b), (2, c)])
 
 
+def test_documents_may_have_any_columns(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "stone"))
+    names = ["doc_id", "text", "_id", "_fingerprint", "id", "row", "label", "component_id"]
+    rows = [(i, text, 7, 8, 9, 10, 11, 12) for i, text in [(1, a), (2, a), (3, b)]]
+    once = simhash.drop_near_duplicates(spark.createDataFrame(rows, names))
+    assert once.columns == names and sorted(map(tuple, once.collect())) == [rows[0], rows[2]]
+    rows.append((3, a, 7, 8, 9, 10, 11, 12))  # an id with two texts
+    again = simhash.drop_near_duplicates(spark.createDataFrame(rows, names))
+    assert sorted(map(tuple, again.collect())) == [rows[0], rows[2]]
+
+
 def test_links_do_not_depend_on_blocks_or_chunks(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2 ** 63, 6, dtype=np.int64)
