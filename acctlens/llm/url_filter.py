@@ -1,12 +1,16 @@
-"""Judging pages by their address: host rules and a weighted word list.
+"""Judging pages by their address: host rules and a weighted vocabulary.
 
 A rule allows or blocks a host, all its subdomains and the paths that start
 with the rule's path; of several the longest decides. All other addresses are
 searched for listed terms with an Aho-Corasick automaton, from the host to the
-end of query and fragment, with %-escapes decoded. A hit counts only as a whole
-word, with no letter or digit on either side. An address is blocked when the
-weights of its distinct terms reach ``BLOCK_WEIGHT``: one strict term is enough,
-soft terms need company.
+end of query and fragment, with %-escapes decoded and ``-``, ``_`` and ``+`` read
+as spaces. A hit counts only as a whole word, with no letter or digit on either
+side; a few stems that no ordinary word contains also count inside a longer one.
+An address is blocked when the weights of its distinct terms reach
+``BLOCK_WEIGHT``: one strict term is enough, soft terms need company.
+
+Soft terms name a subject that honest pages treat too, such as gambling. Next to a
+word that offers it (``online gambling``, ``sexcams``) they are strict.
 
 Nulls: a null address has no terms and is allowed. An address without ``://``
 has an empty host and path and fits no rule, but its terms count. Equal
@@ -16,7 +20,8 @@ addresses are judged alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import product
 from urllib.parse import unquote
 
 import ahocorasick
@@ -25,15 +30,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_WEIGHT = 2
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "viagra", "cialis",
-                "spam", "phishing", "malware", "warez", "keygen")
-SOFT_TERMS = ("adult", "ads", "bet", "bets", "betting", "bonus", "casino", "cheap", "crack",
-              "dating", "farm", "free", "jackpot", "loans", "lottery", "nude", "pills",
-              "pharmacy", "poker", "replica", "sex", "slots", "track", "tracker", "win", "x")
-TERMS = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, BLOCK_WEIGHT)
+
+# Strict terms that no ordinary word contains.
+STEMS = frozenset("""
+    blowjob camgirl camwhore cumshot gangbang hentai keygen milfs porn viagra warez xvideo
+    xxx
+""".split())
+
+# Strict terms: pornography, prostitution, prescription drugs, piracy and fraud, in English,
+# German, French, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
+STRICT_TERMS = frozenset("""
+    bdsm bukkake cialis creampie deepthroat dildo escorts fetish footjob handjob levitra milf
+    nsfw onlyfans shemale threesome upskirt
+    ficken fotze hobbyhuren huren muschi nutten sexkontakte titten
+    baise escorte nichons partouze putes salope
+    follar putas tetas tetonas
+    mignotte puttane scopare
+    buceta gostosas
+    geile hoeren neuken
+    cipki dupeczki kurwy ruchanie
+    eskortnitsy porevo prostitutki seks
+    kamagra modafinil oxycodone phentermine sildenafil tadalafil tramadol xanax
+    nulled serialz torrentz
+    fullz malware phishing spam
+""".split())
+
+# Soft terms: subjects that honest pages have too.
+SOFT_TERMS = frozenset("""
+    adult babes dating erotic erotica escort naked nude nudes sex sexy
+    baccarat bet bets betting bingo blackjack bookmaker casino casinos gambling jackpot lottery
+    poker roulette slots sportsbook
+    erotik gluecksspiel spielautomaten sportwetten wetten
+    casinospel gokken
+    apuestas loteria tragaperras
+    azzardo scommesse
+    apostas cassino
+    kasyno randki zaklady
+    kazino stavki
+    pills steroids
+    loan loans payday
+    replica replicas torrent torrents
+""".split())
+
+# Words that offer a subject when they stand next to it; ``x`` rates it as pornographic.
+OFFERS = frozenset("""
+    bonus bonuses buy cams cam chat cheap clips discount download downloads free gratis hookup
+    hot kaufen live movies online pics play pornos shop sites spins tube video videos
+    webcam win x
+""".split())
+
+
+def vocabulary(strict: Iterable[str] = STRICT_TERMS | STEMS, soft: Iterable[str] = SOFT_TERMS,
+               offers: Iterable[str] = OFFERS) -> dict[str, int]:
+    """Weights of all terms, with soft ones joined to offers, as two words or as one."""
+    terms = dict.fromkeys(soft, 1)
+    for pair in product(list(terms), offers):
+        for first, second in (pair, pair[::-1]):
+            terms[first + second] = terms[f"{first} {second}"] = BLOCK_WEIGHT
+    return terms | dict.fromkeys(strict, BLOCK_WEIGHT)
+
+
+TERMS = vocabulary()
 
 _ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
-_QUERY = re.compile(r"[?#].*", re.DOTALL)
+_JOINTS = str.maketrans("-_+", "   ")
 _UPPER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
@@ -70,23 +130,18 @@ def term_finder(terms: Mapping[str, int]) -> ahocorasick.Automaton:
 
 
 def terms_in(text: str, finder: ahocorasick.Automaton) -> set[str]:
-    """The distinct terms that occur in ``text`` as whole words."""
+    """The distinct terms that occur in ``text`` as whole words, and stems anywhere."""
     if not len(finder):
         return set()
     edged = f" {text} "
     return {term for end, term in finder.iter(edged)
-            if not edged[end + 1].isalnum() and not edged[end - len(term)].isalnum()}
+            if term in STEMS
+            or not edged[end + 1].isalnum() and not edged[end - len(term)].isalnum()}
 
 
 def address_terms(url: str | None, finder: ahocorasick.Automaton) -> set[str]:
-    """The distinct terms of a whole address.
-
-    Single letters, as in ``adult-x.com``, count only before the query, where clean
-    addresses have them as values (``ref=x``).
-    """
-    whole = url or ""
-    before = terms_in(unquote(_QUERY.sub("", whole)).lower(), finder)
-    return before | {term for term in terms_in(unquote(whole).lower(), finder) if len(term) > 1}
+    """The distinct terms of a whole address."""
+    return terms_in(unquote((url or "").translate(_JOINTS)).lower().translate(_JOINTS), finder)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (),
