@@ -3,7 +3,9 @@
 Sets of any size come from Spark's parallel FP-growth. It ships each
 basket's conditional prefixes to item groups, so a product on many lines only
 makes its own group larger, not one basket. Pairs need no such search: they
-are read off each basket and counted with partial sums.
+are read off each basket and counted with partial sums. A basket is cut into
+blocks for that, so that the pairs of a very large one are made in many rows and
+tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_PRODUCTS = 256  # products of one basket whose pairs are made in one row
+
 
 def baskets(order_lines: DataFrame) -> DataFrame:
     """One row per order with lines: its distinct products."""
@@ -55,9 +59,19 @@ def product_pairs(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
               .where(F.col("_n") >= min_orders).select("product_id"))
     items = F.array_sort(F.collect_list("product_id"))
     b = lines.join(common, "product_id").groupBy("order_id").agg(items.alias("items"))
-    later = F.transform("items", lambda a, i: F.transform(
-        F.slice("items", i + 2, F.size("items")),
+
+    def block(number: str) -> F.Column:
+        return F.slice("items", F.col(number) * BLOCK_PRODUCTS + 1, F.lit(BLOCK_PRODUCTS))
+
+    # Every block meets itself and all later ones, whose products have greater ids.
+    last = F.floor((F.size("items") - 1) / BLOCK_PRODUCTS).cast("int")
+    blocks = (b.withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+              .withColumn("j", F.explode(F.sequence("i", last)))
+              .select("order_id", "i", "j", block("i").alias("left"), block("j").alias("right"))
+              .repartition("order_id", "i", "j"))
+    later = F.transform("left", lambda a, n: F.transform(
+        F.slice("right", F.when(F.col("i") == F.col("j"), n + 2).otherwise(1), F.size("right")),
         lambda c: F.struct(a.alias("product_a"), c.alias("product_b"))))
-    return (b.select(F.explode(F.flatten(later)).alias("pair"))
+    return (blocks.select(F.explode(F.flatten(later)).alias("pair"))
             .groupBy("pair.product_a", "pair.product_b")
             .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acctlens.operators import (abuse, accounts, baskets, closing, graph, history, locations,
-                                logins, orders, quality, replay, reports, sketches)
+                                logins, orders, quality, replay, reports, sales, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
 from acctlens.sources.growing import GrowingTables
@@ -610,3 +610,19 @@ def session_address_changes(spark, root):
 def buyer_retention(spark, root):
     t = Tables(spark, root)
     return orders.buyer_retention(t.shop_orders, t.order_lines)
+
+
+def sales_mart(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the sales lines and their totals, published together; returns the totals."""
+    t = Tables(spark, root)
+    mart = GrowingTables(spark, folder or work_dir(spark, "sales_mart"))
+    lines = mart.write("lines", sales.sales_lines(t.shop_orders, t.order_lines, t.products,
+                                                  t.suppliers, t.users))
+    totals = mart.write("totals", sales.sales_totals(spark.read.parquet(lines)))
+    mart.publish("all", replaced={"lines": lines, "totals": totals})
+    return spark.read.parquet(totals)
+
+
+def shipping_backlog(spark, root):
+    t = Tables(spark, root)
+    return sales.shipping_backlog(t.shop_orders, t.order_lines)
