@@ -10,12 +10,15 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from acctlens.operators import (abuse, accounts, baskets, closing, graph, history, locations,
-                                logins, orders, quality, replay, reports, sales, sketches)
+from acctlens.operators import (abuse, accounts, archive, baskets, closing, forecast, graph,
+                                history, locations, logins, orders, pseudonyms, quality,
+                                recovery, replay, reports, sales, sketches)
 from acctlens.session import work_dir
 from acctlens.sources import ingest
 from acctlens.sources.growing import GrowingTables
@@ -346,6 +349,46 @@ def first_logins(spark: SparkSession, root: str, folder: str | None = None) -> D
     return log.read("first_logins", FIRST_LOGINS, batch)
 
 
+ARCHIVED = StructType([*SCHEMAS["sys_log"].fields]).add("month", DateType())
+
+
+def sys_log_archive(spark: SparkSession, root: str, folder: str | None = None,
+                    cutoff: str = "2024-09-01 00:00:00") -> DataFrame:
+    """Move log rows from before ``cutoff`` to an archive; returns the summary of all moved.
+
+    Archive, remaining log and summary change together, so a run that stops loses and
+    repeats nothing. With the ``folder`` of an earlier run, rows that came late are moved
+    too, and rows that the archive has already are dropped from the log.
+    """
+    books = _growing_log(spark, root, folder)
+    log = books.read("sys_log", SCHEMAS["sys_log"]).distinct()
+    is_old = F.col("attempted_at") < F.lit(cutoff).cast("timestamp_ntz")
+    old = archive.not_archived(
+        log.where(is_old).withColumn("month", F.trunc("attempted_at", "month")),
+        books.read("archive", ARCHIVED, partitioned=True))
+    # Sorted into ranges of time, so that a task writes to few months.
+    moved = books.write("archive", old.repartitionByRange("attempted_at", "sys_log_id"), "month")
+    left = books.write("sys_log", log.where(~is_old))
+    summary = books.write("summary", archive.merged_summaries(
+        books.read("summary", archive.SUMMARY),
+        archive.log_summary(spark.read.schema(ARCHIVED).parquet(moved))))
+    books.publish(f"archived before {cutoff}", added={"archive": moved},
+                  replaced={"sys_log": left, "summary": summary})
+    return books.read("summary", archive.SUMMARY)
+
+
+def analytics_export(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Write accounts, log and orders under pseudonyms; returns the log's copy.
+
+    Exports with the same ``secret`` can be joined. Without one, a new random secret is
+    used once and forgotten.
+    """
+    t, out = Tables(spark, root), work_dir(spark, "analytics_export")
+    names = pseudonyms.Pseudonyms(spark, secret or secrets.token_hex(32))
+    publish(spark, out, pseudonyms.export_tables(t.users, t.sys_log, t.shop_orders, names))
+    return published(spark, out, "sys_log")
+
+
 # Account changes ------------------------------------------------------------
 
 def users_resolve(spark, root):
@@ -430,6 +473,23 @@ def reset_code_status(spark, root):
                                       Tables(spark, root).account_calls)
 
 
+def reset_code_latency(spark, root):
+    return recovery.reset_code_latency(Tables(spark, root).users, _resets(spark, root)[1],
+                                       reset_code_status(spark, root))
+
+
+def lock_recovery(spark, root):
+    """What accounts do after each lock, with resets from the call log and the login page."""
+    t = Tables(spark, root)
+    judged = replay_table(spark, root)
+    page_calls = (spark.read.parquet(table_path(root, "reset_calls")).distinct()
+                  .withColumn("user_id", F.lit(None).cast("bigint")))
+    page_codes = accounts.reset_codes_issue(t.users, page_calls).tables["reset_codes"]
+    resets = _resets(spark, root)[0].outcomes.unionByName(
+        accounts.password_resets_apply(t.users, page_codes, page_calls).outcomes)
+    return recovery.lock_recovery(replay.lockout_intervals(judged), judged, resets)
+
+
 def account_calls_apply(spark, root):
     from acctlens.operators.calls import account_calls_apply as apply_calls
     t = Tables(spark, root)
@@ -626,3 +686,8 @@ def sales_mart(spark: SparkSession, root: str, folder: str | None = None) -> Dat
 def shipping_backlog(spark, root):
     t = Tables(spark, root)
     return sales.shipping_backlog(t.shop_orders, t.order_lines)
+
+
+def demand_forecast(spark, root):
+    t = Tables(spark, root)
+    return forecast.demand_forecast(t.shop_orders, t.order_lines)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,10 +44,10 @@ class GrowingTables:
     def done(self, batch: str) -> bool:
         return any(part[1] == batch for part in self.parts())
 
-    def write(self, name: str, rows: DataFrame) -> str:
+    def write(self, name: str, rows: DataFrame, partition: str | None = None) -> str:
         """Write a part that is not listed yet; returns its path."""
         path = f"{self.folder}/parts/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition)
         return path
 
     def publish(self, batch: str, added: dict[str, str] | None = None,
@@ -60,13 +61,21 @@ class GrowingTables:
         (self.spark.createDataFrame(kept + new, LIST_SCHEMA).coalesce(1)
          .write.parquet(f"{self.folder}/lists/{number:012d}-{uuid.uuid4().hex}"))
 
-    def read(self, name: str, schema: StructType | str, batch: str | None = None) -> DataFrame:
-        """All rows of a table, or those that one batch added."""
+    def read(self, name: str, schema: StructType | str, batch: str | None = None,
+             partitioned: bool = False) -> DataFrame:
+        """All rows of a table, or those that one batch added.
+
+        Parts that are ``partitioned`` into folders are read one by one and put together,
+        since Spark takes the folders of several parts for a single table's.
+        """
         paths = [path for table, of, path in self.parts()
                  if table == name and batch in (None, of)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if partitioned:
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
 
 class UpsertedTable:
