@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 _PRINTED = [value for value in range(256) if chr(value).isprintable() and value != 32]
 _HIDDEN = sorted(set(range(256)) - set(_PRINTED))
 KNOWN_WORDS = 300_000
+KNOWN_LENGTH = 40  # longer words hardly come again
 BYTE_CHARACTERS = {value: 256 + place for place, value in enumerate(_HIDDEN)}
 
 
@@ -59,7 +60,9 @@ def word_encoder(tokenizer: Tokenizer, lower: bool) -> Callable[[list[str]], lis
                 continue
             ids = known.get(parts[0])
             if ids is None:
-                ids = known[parts[0]] = merged(parts[0])
+                ids = merged(parts[0])
+                if len(parts[0]) <= KNOWN_LENGTH:
+                    known[parts[0]] = ids
             found.append(ids if len(parts) == 1 else ids + merged(parts[1]))
         whole = tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
         for i, encoding in zip(rest, whole):

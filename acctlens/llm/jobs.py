@@ -30,7 +30,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned from six sevenths of them."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(_id_remainder(7) == 2, F.lit(False))
-    scores = context_mixing.score_texts(docs, context_mixing.learn(docs.where(~held_out)))
+    scores = context_mixing.score_texts(docs, context_mixing.learn(docs.where(~held_out)),
+                                        is_learned=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score", "bits_per_byte")
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+KEPT_LENGTH = 24 << 20  # characters or bytes of the words in a table
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -76,22 +77,23 @@ class WordTable:
     """Values of distinct words, worked out once and looked up by number.
 
     ``measure`` maps a list of new words to a tuple of arrays with one
-    row per word. The table starts afresh once it holds ``limit`` words,
-    so its memory stays bounded whatever the vocabulary; numbers are
-    valid until the next call of ``numbers``.
+    row per word. The table starts afresh once it holds ``limit`` words or
+    ``KEPT_LENGTH`` of their characters, so its memory stays bounded whatever
+    the vocabulary; numbers are valid until the next call of ``numbers``.
     """
 
     def __init__(self, measure: Callable[[list], tuple[np.ndarray, ...]],
                  limit: int = 600_000) -> None:
         self._measure, self._limit = measure, limit
-        self._index, self.columns = _Index(), ()
+        self._index, self.columns, self._length = _Index(), (), 0
 
     def numbers(self, words: Sequence) -> np.ndarray:
-        if len(self._index) >= self._limit:
-            self._index, self.columns = _Index(), ()
+        if len(self._index) >= self._limit or self._length >= KEPT_LENGTH:
+            self._index, self.columns, self._length = _Index(), (), 0
         found = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
         if self._index.fresh:
             new = self._measure(self._index.fresh)
+            self._length += sum(map(len, self._index.fresh))
             self.columns = (tuple(np.concatenate(pair) for pair in zip(self.columns, new))
                             if self.columns else new)
             self._index.fresh = []
