@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from acctlens.llm import collocations
 
 
@@ -62,6 +64,17 @@ def test_full_hash_table_changes_nothing(spark, monkeypatch):
     assert sorted(tuple(r) for r in got) == _plainly(rows, 9, 2000, 60)
 
 
+def test_phrase_is_counted_in_every_shard_if_its_parts_share_slots():
+    """Other phrases took the slots of `a b` and `b c` two scans before `a`, `b` and `c` came."""
+    reached = np.zeros(1 << 16, np.uint8)
+    for phrases, scan in (([b"a", b"b", b"c"], 3), ([b"a b", b"b c"], 1)):
+        reached[collocations.phrase_slots(phrases, ["en"] * len(phrases), len(reached))] = scan
+    for scan in (4, 5, 6):
+        found = {phrase: int(begun) for phrases, begins, _ in collocations.count_phrases(
+            b"a b c", "en", scan, reached, 3, 3) for phrase, begun in zip(phrases, begins)}
+        assert found[b"a b c"] == 3
+
+
 def test_empty_table(spark):
     assert collocations.collocations(
         spark.createDataFrame([], "lang string, text string")).count() == 0
