@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
+from acctlens.operators.keys import keep
 from acctlens.operators.ordered import global_position
 from acctlens.operators.orders import distinct_lines
 from acctlens.operators.reports import user_activity_summary
@@ -116,7 +117,24 @@ def product_recommendations(shop_orders: DataFrame, order_lines: DataFrame,
             .select("user_id", "rank", "product_id", "catalog_name", "score"))
 
 
+def log_history(sys_log: DataFrame) -> DataFrame:
+    """Log rows ``n`` and failures ``f`` by account, address and normalized email.
+
+    Written once: training reads it many times over.
+    """
+    log = sys_log.select("sys_log_id", "user_id", "ip_address", "email",
+                         "is_authenticated").distinct()
+    return keep(log.groupBy("user_id", "ip_address", email_key("email").alias("_ek")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_authenticated")).alias("f")),
+        "log_history")
+
+
 def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFrame:
+    """``history_features`` of attempts that have an ``email``, from the log itself."""
+    return history_features(rows.withColumn("_ek", email_key("email")), log_history(sys_log), loo)
+
+
+def history_features(rows: DataFrame, history: DataFrame, loo: bool) -> DataFrame:
     """Address, email and account-address history features of attempts.
 
     Rates are smoothed failure shares of the log rows from the same
@@ -124,18 +142,11 @@ def _attempt_features(rows: DataFrame, sys_log: DataFrame, loo: bool) -> DataFra
     account has logged in from it. With ``loo`` (training on the
     log itself) each row's own outcome is left out of all of them.
     """
-    log = (sys_log.select("sys_log_id", "user_id", "ip_address", "email",
-                          "is_authenticated").distinct()
-           .withColumn("_ek", email_key("email")))
-    fail = (~F.col("is_authenticated")).cast("double")
-    by_ip = log.groupBy("ip_address").agg(F.count(F.lit(1)).alias("ip_n"),
-                                           F.sum(fail).alias("ip_f"))
-    by_ek = log.groupBy("_ek").agg(F.count(F.lit(1)).alias("ek_n"),
-                                   F.sum(fail).alias("ek_f"))
-    known = (log.where(F.col("is_authenticated") & F.col("user_id").isNotNull())
-             .groupBy("user_id", "ip_address").agg(F.count(F.lit(1)).alias("_known")))
-    out = (rows.withColumn("_ek", email_key("email"))
-           .join(by_ip, "ip_address", "left").join(by_ek, "_ek", "left")
+    by_ip = history.groupBy("ip_address").agg(F.sum("n").alias("ip_n"), F.sum("f").alias("ip_f"))
+    by_ek = history.groupBy("_ek").agg(F.sum("n").alias("ek_n"), F.sum("f").alias("ek_f"))
+    known = (history.where((F.col("n") > F.col("f")) & F.col("user_id").isNotNull())
+             .groupBy("user_id", "ip_address").agg(F.sum(F.col("n") - F.col("f")).alias("_known")))
+    out = (rows.join(by_ip, "ip_address", "left").join(by_ek, "_ek", "left")
            .join(known, ["user_id", "ip_address"], "left"))
     own = F.col("label") if loo else F.lit(0.0)
     one = F.lit(1.0) if loo else F.lit(0.0)
@@ -163,13 +174,23 @@ RISK_FEATURES = ["ip_fail_rate", "email_fail_rate", "ip_volume", "known_address"
 
 def train_risk_model(sys_log: DataFrame, seed: int = 7):
     """Logistic regression of a log row failing on its history features."""
-    log = sys_log.distinct().withColumn(
-        "label", (~F.col("is_authenticated")).cast("double"))
-    feats = _attempt_features(log, sys_log, loo=True)
+    return _fit_risk_model(log_history(sys_log))
+
+
+def _fit_risk_model(history: DataFrame):
+    """Rows that agree in account, address, email and outcome have the same features, so
+    they train as one row that weighs as much as all of them."""
+    outcomes = F.array(F.struct(F.lit(1.0).alias("label"), F.col("f").alias("weight")),
+                       F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("f")).alias("weight")))
+    log = (history.select("user_id", "ip_address", "_ek", F.inline(outcomes))
+           .where(F.col("weight") > 0))
+    feats = keep(history_features(log, history, loo=True)
+                 .groupBy("label", *RISK_FEATURES).agg(F.sum("weight").cast("double").alias("weight")),
+                 "risk_features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                           regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           maxIter=50, regParam=0.01)])
     return pipe.fit(feats)
 
 
@@ -182,13 +203,13 @@ def login_risk_scores(users: DataFrame, sys_log: DataFrame,
     predicted probability of being a failure.
     """
     from acctlens.operators.logins import accounts_by_email, distinct_attempts
-    model = train_risk_model(sys_log)
-    att = (distinct_attempts(login_attempts)
-           .withColumn("email_key", email_key("email"))
-           .join(accounts_by_email(users).select("email_key", "user_id"),
-                 "email_key", "left"))
-    feats = _attempt_features(att, sys_log, loo=False)
-    scored = model.transform(feats)
+    history = log_history(sys_log)
+    model = _fit_risk_model(history)
+    att = (distinct_attempts(login_attempts.select("attempt_id", "email", "ip_address"))
+           .select("attempt_id", "ip_address", email_key("email").alias("_ek"))
+           .join(accounts_by_email(users).select(F.col("email_key").alias("_ek"), "user_id"),
+                 "_ek", "left"))
+    scored = model.transform(history_features(att, history, loo=False))
     return scored.select("attempt_id", "user_id",
                          vector_to_array("probability")[1].alias("risk"),
                          *RISK_FEATURES)
