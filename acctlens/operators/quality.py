@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions import email_key, utf16_length
+from acctlens.operators.keys import keep, to_all_tasks
 from acctlens.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
 # Required columns of the accounts table.
@@ -58,9 +59,10 @@ def _key_dups(df: DataFrame, table: str, column: str, key) -> DataFrame:
     # Count rows per key value first (a cheap partial aggregate on one
     # column); only rows of repeated values are then compared whole.
     keyed = df.withColumn("_k", key)
-    repeated = (keyed.where(F.col("_k").isNotNull()).groupBy("_k")
-                .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
-    distinct = (keyed.join(repeated.select("_k"), "_k", "left_semi")
+    repeated = keep(keyed.where(F.col("_k").isNotNull()).groupBy("_k")
+                    .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1),
+                    "repeated_keys")
+    distinct = (keyed.join(to_all_tasks(repeated.select("_k")), "_k", "left_semi")
                 .distinct().groupBy("_k").agg(F.count(F.lit(1)).alias("distinct_rows")))
     per_key = repeated.join(distinct, "_k")
     return per_key.select(F.lit(table).alias("table_name"),
@@ -104,73 +106,65 @@ def fk_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_flags(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Raw rows of ``name`` with ``_orphan``: some foreign key has no parent."""
-    df = tables[name]
-    flag = F.lit(False)
-    for i, (child, col, parent, key) in enumerate(FOREIGN_KEYS):
-        if child != name or parent not in tables:
-            continue
-        keys = (tables[parent].select(F.col(key).alias(f"_pk{i}")).distinct()
-                .withColumn(f"_hit{i}", F.lit(True)))
-        df = df.join(keys, df[col] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
-        flag = flag | (F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
-    hits = [c for c in df.columns if c.startswith("_hit")]
-    return df.withColumn("_orphan", flag).drop(*hits)
+def quarantine_rows(tables: dict[str, DataFrame], name: str,
+                    duplicates: DataFrame | None = None,
+                    orphans: DataFrame | None = None) -> DataFrame:
+    """Rows of ``name`` that break a key rule or point to no parent.
+
+    ``reason`` lists NULL_KEY, REPEATED_KEY and ORPHAN as they apply. Results of
+    ``key_duplicates`` and ``fk_orphans`` that are at hand are used again.
+    """
+    key, df = PRIMARY_KEYS[name], tables[name]
+    edges = [column for child, column, parent, _ in FOREIGN_KEYS
+             if child == name and parent in tables]
+    if duplicates is None:
+        duplicates = keep(key_duplicates({name: df}), "key_duplicates")
+    if orphans is None and edges:
+        orphans = keep(fk_orphans(tables), "fk_orphans")
+    repeated = duplicates.where((F.col("table_name") == name) & (F.col("key_column") == key))
+    out = df.join(to_all_tasks(repeated.select(F.col("key_value").cast("bigint").alias("_key"))),
+                  F.col(key) == F.col("_key"), "left")
+    orphan = F.lit(False)
+    for column in edges:
+        missing = orphans.where(F.col("edge") == f"{name}.{column}").select(
+            F.col("child_value").alias(f"_no_{column}"))
+        out = out.join(to_all_tasks(missing), F.col(column) == F.col(f"_no_{column}"), "left")
+        orphan = orphan | F.col(f"_no_{column}").isNotNull()
+    reasons = F.array_compact(F.array(
+        F.when(F.col(key).isNull(), F.lit("NULL_KEY")),
+        F.when(F.col("_key").isNotNull(), F.lit("REPEATED_KEY")),
+        F.when(orphan, F.lit("ORPHAN"))))
+    return (out.withColumn("reason", reasons).where(F.size("reason") > 0)
+            .select(*df.columns, "reason"))
 
 
-def table_report(tables: dict[str, DataFrame]) -> DataFrame:
+def table_report(tables: dict[str, DataFrame],
+                 quarantined: dict[str, DataFrame] | None = None) -> DataFrame:
     """One quality row per table.
 
     ``rows`` raw rows; ``exact_repeats`` rows minus distinct rows;
     ``repeated_keys`` key values on more than one row; ``null_keys`` rows
     with a NULL key; ``orphan_rows`` rows with a dangling foreign key.
-    Rows with a key value of their own cannot repeat another row, so only
-    rows with a repeated or NULL key are compared whole.
+    All but the first are read off the rows of ``quarantine_rows``: a row with
+    a key value of its own cannot repeat another row.
     """
     parts = []
     for name, df in tables.items():
-        key = PRIMARY_KEYS[name]
-        flagged = orphan_flags(tables, name)
-        per_key = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                           F.count_if("_orphan").alias("_o"))
-        shared = per_key.where(F.col(key).isNull() | (F.col("_n") > 1)).select(key)
-        suspects = df.join(shared, df[key].eqNullSafe(shared[key]), "left_semi")
-        dup_rows = suspects.distinct().agg(F.count(F.lit(1)).alias("_d"))
-        counts = per_key.agg(
-            F.sum("_n").alias("rows"),
-            F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))
-                  .otherwise(0)).alias("_shared"),
-            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))),
-                       F.lit(0)).alias("null_keys"),
-            F.sum("_o").alias("orphan_rows"))
+        key = F.col(PRIMARY_KEYS[name])
+        bad = quarantined[name] if quarantined else quarantine_rows(tables, name)
+        found = bad.groupBy(*bad.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
+            F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+            F.sum(F.when(F.array_contains("reason", "ORPHAN"), F.col("_n"))).alias("_orphans"))
+        counts = found.agg(
+            F.sum(F.col("_rows") - F.col("_distinct")).alias("exact_repeats"),
+            F.count_if(key.isNotNull() & (F.col("_rows") > 1)).alias("repeated_keys"),
+            F.sum(F.when(key.isNull(), F.col("_rows"))).alias("null_keys"),
+            F.sum("_orphans").alias("orphan_rows"))
         # Both sides are single-row aggregates.
-        report = counts.withColumn("_j", F.lit(1)).join(
-            dup_rows.withColumn("_j", F.lit(1)), "_j")
-        report = report.withColumn("exact_repeats",
-                                   F.coalesce(F.col("_shared"), F.lit(0)) - F.col("_d"))
+        report = df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(counts)
         parts.append(report.select(
             F.lit(name).alias("table_name"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
               for c in ("rows", "exact_repeats", "repeated_keys", "null_keys",
                         "orphan_rows")]))
     return reduce(DataFrame.unionByName, parts)
-
-
-def quarantine_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Rows of ``name`` that break a key rule or point to no parent.
-
-    ``reason`` lists NULL_KEY, REPEATED_KEY and ORPHAN as they apply.
-    """
-    key = PRIMARY_KEYS[name]
-    flagged = orphan_flags(tables, name)
-    counts = (flagged.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_kn")))
-    out = flagged.join(counts, key, "left")
-    reasons = F.array_compact(F.array(
-        F.when(F.col(key).isNull(), F.lit("NULL_KEY")),
-        F.when(F.col("_kn") > 1, F.lit("REPEATED_KEY")),
-        F.when(F.col("_orphan"), F.lit("ORPHAN"))))
-    return (out.withColumn("reason", reasons).where(F.size("reason") > 0)
-            .select(*tables[name].columns, "reason"))

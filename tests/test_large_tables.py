@@ -36,3 +36,21 @@ def test_risk_training_repeats_no_shuffle(spark, monkeypatch):
     of_email = sum(r[3] == "u1@x.org" for r in rows)
     assert known.email_fail_rate == pytest.approx((failed + 0.5) / (of_email + 1))
     assert (unknown.known_address, unknown.no_address, unknown.ip_fail_rate) == (0, 1, 0.5)
+
+
+@pytest.mark.parametrize("few", [keys.BROADCAST_KEYS, 0])
+def test_audit_of_broken_rows(spark, monkeypatch, few):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", few)
+    orders = [(1, 7), (1, 7), (1, 8), (2, 9), (None, 7), (None, 7), (3, None), (4, 8)]
+    tables = {"shop_orders": spark.createDataFrame(orders, "order_id long, user_id long"),
+              "users": spark.createDataFrame([(7, "a"), (8, "b")], "user_id long, email string")}
+    duplicates = keys.keep(quality.key_duplicates(tables), "duplicates")
+    orphans = keys.keep(quality.fk_orphans(tables), "orphans")
+    bad = quality.quarantine_rows(tables, "shop_orders", duplicates, orphans)
+    if few:
+        assert "hashpartitioning" not in _plan(bad)
+    assert sorted((r[0] or 0, r[1], tuple(r[2])) for r in bad.collect()) == [
+        (0, 7, ("NULL_KEY",)), (0, 7, ("NULL_KEY",)), (1, 7, ("REPEATED_KEY",)),
+        (1, 7, ("REPEATED_KEY",)), (1, 8, ("REPEATED_KEY",)), (2, 9, ("ORPHAN",))]
+    report = {r[0]: tuple(r[1:]) for r in quality.table_report(tables).collect()}
+    assert report == {"shop_orders": (8, 2, 1, 2, 1), "users": (2, 0, 0, 0, 0)}
