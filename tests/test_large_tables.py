@@ -54,3 +54,21 @@ def test_audit_of_broken_rows(spark, monkeypatch, few):
         (1, 7, ("REPEATED_KEY",)), (1, 8, ("REPEATED_KEY",)), (2, 9, ("ORPHAN",))]
     report = {r[0]: tuple(r[1:]) for r in quality.table_report(tables).collect()}
     assert report == {"shop_orders": (8, 2, 1, 2, 1), "users": (2, 0, 0, 0, 0)}
+
+
+def test_deleting_accounts_does_not_sort_the_log(spark):
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    calls = spark.createDataFrame([("delete_user", 1), ("delete_user", 2), ("delete_user", 3)],
+                                  "proc string, user_id long")
+    orders = spark.createDataFrame([(2,)], "user_id long")
+    log = _log(spark, [(i, user, None, "a", True) for i, user in enumerate((1, 2, None, 1))])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        change = accounts.users_delete(users, calls, orders, log)
+        assert "SortMergeJoin" not in _plan(change.tables["sys_log"])
+        assert [r.user_id for r in change.tables["sys_log"].orderBy("sys_log_id").collect()] == [
+            None, 2, None, None]
+        assert [r.user_id for r in change.tables["users"].collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
