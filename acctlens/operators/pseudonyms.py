@@ -42,12 +42,17 @@ class Pseudonyms:
 
 def export_tables(users: DataFrame, sys_log: DataFrame, shop_orders: DataFrame,
                   names: Pseudonyms) -> dict[str, DataFrame]:
-    """Copies of accounts, log and orders without anything that tells who a person is."""
+    """Copies of accounts, log and orders without anything that tells who a person is.
+
+    Pseudonyms are long and cannot be compressed, except where they repeat. So the log
+    rows of an email are put next to each other.
+    """
+    log = (sys_log.repartitionByRange("email", "sys_log_id").distinct()
+           .sortWithinPartitions("email", "ip_address"))
     orders = [names.user() if name == "user_id" else F.col(name) for name in shop_orders.columns]
     return {
         "users": users.distinct().select(names.user(), names.email(), "country", "user_type",
                                          "is_active"),
-        "sys_log": sys_log.distinct().select("sys_log_id", names.user(), names.email(),
-                                             names.address(), "attempted_at",
-                                             "is_authenticated"),
+        "sys_log": log.select("sys_log_id", names.user(), names.email(), names.address(),
+                              "attempted_at", "is_authenticated"),
         "shop_orders": shop_orders.distinct().select(*orders)}

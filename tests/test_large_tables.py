@@ -72,3 +72,12 @@ def test_deleting_accounts_does_not_sort_the_log(spark):
         assert [r.user_id for r in change.tables["users"].collect()] == [2]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_exported_log_keeps_rows_of_an_email_together(spark):
+    log = _log(spark, [(i, None, None, f"u{i % 20}@x.org", True) for i in range(400)])
+    users = spark.createDataFrame([], SCHEMAS["users"])
+    out = pseudonyms.export_tables(users, log.union(log), spark.createDataFrame(
+        [], SCHEMAS["shop_orders"]), pseudonyms.Pseudonyms(spark, "made up"))["sys_log"]
+    emails = [r.email_key for r in out.collect()]
+    assert len(emails) == 400 and len(list(itertools.groupby(emails))) == 20
