@@ -7,13 +7,15 @@ by L-BFGS), and features built with DataFrame aggregates.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,7 +181,8 @@ def train_risk_model(sys_log: DataFrame, seed: int = 7):
 
 def _fit_risk_model(history: DataFrame):
     """Rows that agree in account, address, email and outcome have the same features, so
-    they train as one row that weighs as much as all of them."""
+    they train as one row that weighs as much as all of them. Features are scaled by their
+    deviation over single rows; the estimator's own would depend on the grouping."""
     outcomes = F.array(F.struct(F.lit(1.0).alias("label"), F.col("f").alias("weight")),
                        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("f")).alias("weight")))
     log = (history.select("user_id", "ip_address", "_ek", F.inline(outcomes))
@@ -187,10 +190,17 @@ def _fit_risk_model(history: DataFrame):
     feats = keep(history_features(log, history, loo=True)
                  .groupBy("label", *RISK_FEATURES).agg(F.sum("weight").cast("double").alias("weight")),
                  "risk_features")
+    total = F.sum("weight")
+    variances = feats.agg(*[
+        (F.sum(F.col("weight") * F.col(c) * F.col(c)) - F.sum(F.col("weight") * F.col(c))
+         * F.sum(F.col("weight") * F.col(c)) / total) / F.greatest(total - 1, F.lit(1.0))
+        for c in RISK_FEATURES]).first()
+    scale = [1 / math.sqrt(x) if x and x > 1e-12 else 0.0 for x in variances]
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=RISK_FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
+        ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           maxIter=50, regParam=0.01)])
+                           maxIter=50, regParam=0.01, standardization=False)])
     return pipe.fit(feats)
 
 
