@@ -76,6 +76,24 @@ def test_tables_of_many_tasks_add_up(spark, monkeypatch):
     assert all((sums[0][block] == sums[1][block]).all() for block in sums[0])
 
 
+def test_few_words_make_few_tables(spark, monkeypatch):
+    """Words spread over many partitions do not each fill tables of their own."""
+    added_up, tasks = context_mixing._added_up, []
+
+    def counted(words):
+        tasks.append(words.rdd.getNumPartitions())
+        return added_up(words)
+
+    monkeypatch.setattr(context_mixing, "_added_up", counted)
+    monkeypatch.setattr(context_mixing, "TABLE_WORDS", 3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        context_mixing.learn(spark.createDataFrame([("bako tirmu shalen orko",)], "text string"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks == [2]  # four words and the end token, three to a table
+
+
 def test_bits_form_a_distribution():
     """All one-byte continuations of a word together have probability one."""
     words = [w.encode() for text in made_texts(50, 3) for w in text.split()]
