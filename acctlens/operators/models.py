@@ -8,7 +8,6 @@ by L-BFGS), and features built with DataFrame aggregates.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from acctlens.functions import email_key
 from acctlens.operators.keys import keep
+from acctlens.operators.matching import best_new_items
 from acctlens.operators.ordered import global_position
 from acctlens.operators.orders import distinct_lines
 from acctlens.operators.reports import user_activity_summary
@@ -80,10 +80,8 @@ def product_recommendations(shop_orders: DataFrame, order_lines: DataFrame,
     """Top ``k`` products per buyer that the buyer has not bought.
 
     Implicit-feedback ALS on units bought per (buyer, product). Ids of any
-    size are first numbered densely, as the estimator takes 32-bit ones. To
-    leave ``k`` products once a buyer's own are removed, buyers are asked in
-    groups by how many products they bought, doubling from group to group; a
-    buyer's list is then at most twice their own purchases plus ``k`` long.
+    size are first numbered densely, as the estimator takes 32-bit ones. A
+    buyer's own products are left out while the best ones are searched.
     """
     bought = (distinct_lines(order_lines, "order_id", "product_id", "quantity").join(
         shop_orders.select("order_id", "user_id").where(F.col("user_id").isNotNull()),
@@ -91,28 +89,22 @@ def product_recommendations(shop_orders: DataFrame, order_lines: DataFrame,
         .groupBy("user_id", "product_id")
         .agg(F.sum("quantity").cast("float").alias("units")))
     checkpoint_root(bought.sparkSession)
-    buyers = global_position(bought.groupBy("user_id").agg(
-        F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("group")), ["user_id"], "buyer")
+    buyers = global_position(bought.select("user_id").distinct(), ["user_id"], "buyer")
     items = global_position(bought.select("product_id").distinct(), ["product_id"], "item")
     buyers = buyers.withColumn("buyer", F.col("buyer").cast("int"))
     items = items.withColumn("item", F.col("item").cast("int"))
     rated = (bought.join(buyers, "user_id").join(items, "product_id")
-             .select("buyer", "item", "units", "group").checkpoint())
-    groups = sorted(r[0] for r in rated.select("group").distinct().collect())
+             .select("buyer", "item", "units").checkpoint())
     named = (products.select("product_id", F.col("product_name").alias("catalog_name"))
              .join(items, "product_id", "right"))
-    if not groups:
+    if rated.isEmpty():
         return rated.sparkSession.createDataFrame(
             [], "user_id long, rank int, product_id long, catalog_name string, score double")
     model = ALS(userCol="buyer", itemCol="item", ratingCol="units", implicitPrefs=True,
                 rank=rank, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(rated)
-    found = reduce(DataFrame.unionByName, [
-        model.recommendForUserSubset(rated.where(F.col("group") == group).select("buyer"),
-                                     k + 2 ** group) for group in groups])
-    flat = found.select("buyer", F.explode("recommendations").alias("r")).select(
-        "buyer", "r.item", F.col("r.rating").cast("double").alias("score"))
-    fresh = (flat.join(rated.select("buyer", "item"), ["buyer", "item"], "left_anti")
-             .join(named, "item"))
+    own = rated.groupBy(F.col("buyer").alias("id")).agg(F.collect_list("item").alias("own"))
+    fresh = best_new_items(model.userFactors.join(own, "id"), model.itemFactors, k).join(
+        named, "item")
     ranked = fresh.withColumn("rank", F.row_number().over(
         Window.partitionBy("buyer").orderBy(F.col("score").desc(), "product_id")))
     return (ranked.where(F.col("rank") <= k).join(buyers, "buyer")
