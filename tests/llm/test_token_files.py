@@ -38,6 +38,32 @@ def test_pieces_encode_like_whole_texts():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_words_are_encoded_together():
+    """Thousands of words take few calls of the tokenizer, and get the ids they have alone."""
+    tokenizer = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = []
+
+    class Counted:
+        get_vocab, get_vocab_size = tokenizer.get_vocab, tokenizer.get_vocab_size
+
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return tokenizer.encode_batch_fast(batch, **options)
+
+    rng = random.Random(1)
+    signs = ["ba", "Ko", "tir", "é", "漢", "́", "7", "'s", "!", "\u200b", "Ġ", "😀", "\0"]
+    words = ["".join(rng.choices(signs[:-1], k=rng.randrange(1, 9))) for _ in range(5000)]
+    pieces = [*words, "", "\n", *("\0" + word for word in words[:20]), "\0", "\0  ", "x\0y"]
+    rng.shuffle(pieces)
+    ids, lengths = token_files.piece_encoder(Counted())(pieces)
+    want = [tokenizer.encode(token_files.piece_text(piece)).ids for piece in pieces]
+    assert lengths.tolist() == list(map(len, want))
+    assert ids.tolist() == [i for piece in want for i in piece]
+    assert len(texts) < 100
+    assert [len(part) for part in token_files.piece_encoder(Counted())([])] == [0, 0]
+
+
 def test_files_give_back_every_document(spark, tmp_path):
     tokenizer = Tokenizer.from_file(
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
