@@ -94,18 +94,86 @@ def test_few_words_make_few_tables(spark, monkeypatch):
     assert tasks == [2]  # four words and the end token, three to a table
 
 
+def part_of(counts):
+    """All steps of counted words as one part, and the steps after short contexts."""
+    steps, *places = context_mixing.word_steps([*counts], np.array([*counts.values()]))
+    return steps, context_mixing.add_up(
+        context_mixing.within(steps.near, context_mixing.SHORT), steps.n), places
+
+
 def test_bits_form_a_distribution():
     """All one-byte continuations of a word together have probability one."""
-    words = [w.encode() for text in made_texts(50, 3) for w in text.split()]
-    tables = np.zeros((2, (len(context_mixing.ORDERS) + 1) * context_mixing.SLOTS), np.float32)
-    slots, bits, _ = context_mixing.bit_slots(words)
-    for row in slots:
-        np.add.at(tables, (bits, row), 1)
-    mixer = context_mixing.learn_mixer(tables, words[:200], np.ones(200))
-    slots, bits, first = context_mixing.bit_slots([b"ba" + bytes([value]) for value in range(256)])
-    chance = context_mixing._mix(mixer.predictions[slots], mixer.gate(slots), mixer)[0]
-    paths = np.where(bits, chance, 1 - chance).reshape(256, 4, 8)[:, 2]
-    assert paths.prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
+    words = Counter(w.encode() for text in made_texts(50, 3) for w in text.split())
+    steps, short, _ = part_of(words)
+    mixer = context_mixing.joint_mixer(context_mixing.fit_mixer(steps, short))
+    unseen = {b"ba" + bytes([value]): 0 for value in range(256)}
+    steps, _, (numbers, first) = part_of({**unseen, **words})
+    scores = context_mixing.step_scores(steps, short, mixer)[numbers]
+    assert (10 ** scores[first[:256] + 2]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_every_context_is_counted_by_itself(monkeypatch):
+    """However many contexts there are, none mixes with another."""
+    monkeypatch.setattr(context_mixing, "STEPS_AT_ONCE", 5_000)
+    rng = random.Random(5)
+    words = Counter("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(1, 12))).encode()
+                    for _ in range(20_000))
+    seen = Counter()
+    for word, n in words.items():
+        padded = bytes(6) + b" " + word + b" "
+        for i in range(7, len(padded)):
+            contexts = [padded[i - k:i] for k in context_mixing.ORDERS] + [padded[6:i]]
+            for predictor, context in enumerate(contexts):
+                for bits in range(9):
+                    seen[predictor, context, bits, padded[i] >> 8 - bits] += n
+    steps, short, (numbers, first) = part_of(words)
+    counts = np.empty((len(context_mixing.ORDERS) + 1, 9, len(steps.near)))
+    for some, part in context_mixing.context_counts(steps, short):
+        counts[:, :, some] = part
+    for word, start in list(zip(words, first))[::40]:
+        padded = bytes(6) + b" " + word + b" "
+        for i in range(7, len(padded)):
+            contexts = [padded[i - k:i] for k in context_mixing.ORDERS] + [padded[6:i]]
+            assert counts[:, :, numbers[start + i - 7]].tolist() == [
+                [seen[predictor, context, bits, padded[i] >> 8 - bits] for bits in range(9)]
+                for predictor, context in enumerate(contexts)]
+
+
+def test_weights_learn_from_all_words(spark, monkeypatch):
+    """Every step of every word reaches the mixer, in however many parts they are."""
+    monkeypatch.setattr(context_mixing, "PART_WORDS", 40)
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 500)
+    joint_mixer, learned = context_mixing.joint_mixer, []
+    monkeypatch.setattr(context_mixing, "joint_mixer",
+                        lambda sums: learned.append(sums) or joint_mixer(sums))
+    monkeypatch.setattr(context_mixing, "fit_mixer", lambda steps, short: np.array(
+        [steps.n.sum(), len(steps.n), *np.zeros(10_000)])[:joint_size()])
+    texts = made_texts(200, 4)
+    context_mixing.learn(spark.createDataFrame([(text,) for text in texts], "text string"))
+    words = Counter(token or "" for text in texts for token in tokens(text))
+    steps = {(word + " ")[:i + 1] for word in words for i in range(len(word) + 1)}
+    assert learned[0][:2].tolist() == [sum(n * (len(w) + 1) for w, n in words.items()), len(steps)]
+
+
+def joint_size():
+    mixer = context_mixing.new_mixer()
+    return mixer.weights.size + len(mixer.weights) + 2 * mixer.refined.size
+
+
+def test_scores_do_not_depend_on_parts(spark, monkeypatch):
+    """A word has one score, whichever chunk and part its steps fall into."""
+    texts = spark.createDataFrame([(text,) for text in made_texts(200, 6)], "text string")
+    model = context_mixing.learn(texts)
+    words = model.counts.where("word not like ' %'")
+    found = []
+    for part_words, chunk_bytes, at_once in [(100_000, 1 << 20, 100_000), (40, 500, 50)]:
+        monkeypatch.setattr(context_mixing, "PART_WORDS", part_words)
+        monkeypatch.setattr(context_mixing, "CHUNK_BYTES", chunk_bytes)
+        monkeypatch.setattr(context_mixing, "STEPS_AT_ONCE", at_once)
+        found.append({r.word: (r.n, pytest.approx(r.word_score))
+                      for r in context_mixing.word_scores(words, model).collect()})
+    assert len(found[0]) == model.n_words and found[0] == {
+        word: (n, score.expected) for word, (n, score) in found[1].items()}
 
 
 def test_no_texts(spark):
