@@ -356,6 +356,10 @@ def replay_judged(judged: DataFrame, partitions: int | None = None) -> DataFrame
     ``judged`` has ``attempt_id, user_id, attempted_at, password_ok,
     ip_ok, is_active``. Returns ``REPLAY_SCHEMA`` rows.
     """
+    # The checks join large tables: keep their few columns instead of joining
+    # again for the range sort's samples and for the inactive accounts.
+    judged = _freeze(judged.select("attempt_id", "user_id", "attempted_at", "password_ok",
+                                   "ip_ok", "is_active"))
     folded = fold_judged(judged.where(_is_active()), partitions=partitions)
     return (folded.select(*REPLAY_SCHEMA.fieldNames())
             .unionByName(inactive_outcomes(judged)))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from acctlens.operators import accounts, keys, models, pseudonyms, quality
+from acctlens.operators import accounts, keys, models, pseudonyms, quality, replay
 from acctlens.sources.schemas import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
@@ -81,3 +81,22 @@ def test_exported_log_keeps_rows_of_an_email_together(spark):
         [], SCHEMAS["shop_orders"]), pseudonyms.Pseudonyms(spark, "made up"))["sys_log"]
     emails = [r.email_key for r in out.collect()]
     assert len(emails) == 400 and len(list(itertools.groupby(emails))) == 20
+
+
+def test_attempts_are_checked_once(spark):
+    # Accounts and attempts are made up.
+    users = spark.createDataFrame(
+        [(1, "a@x.org", "-", "s", True), (2, "b@x.org", "-", "s", False),
+         (3, "c@x.org", "-", "s", None)],
+        "user_id long, email string, pwd_hash string, salt string, is_active boolean")
+    rows = [(1, "A@x.org ", "guess"), (1, "A@x.org ", "guess"), (2, "b@x.org", None),
+            (3, "none@x.org", "guess"), (4, "c@x.org", "guess"), (5, "a@x.org", None),
+            (5, "a@x.org", "other")]
+    attempts = spark.createDataFrame(
+        rows, "attempt_id long, email string, password string").selectExpr(
+        "*", "CAST(NULL AS STRING) ip_address", "TIMESTAMP_NTZ'2024-01-01 12:00:00' attempted_at")
+    judged = replay.login_replay(users, _log(spark, [(1, 1, "10.0.0.1", "a@x.org", True)]), attempts)
+    assert "Exchange" not in _plan(judged)
+    assert sorted((r.attempt_id, r.user_id, r.outcome) for r in judged.collect()) == [
+        (1, 1, "BAD_IP"), (2, 2, "DISABLED"), (3, None, "UNKNOWN_USER"), (4, 3, "DISABLED"),
+        (5, 1, "LOCKED"), (5, 1, "LOCKED")]
