Lock reports: put only the rows of locks in order

Symptom: lockout_intervals sorted and shuffled every judged attempt three times to find the few that belong to locks.
Evidence: 815,000 of 900,000 attempts were put in order on 0.10 GB, 280,000 of which start or prolong a lock; 243 MB shuffle written and read.
Fix: rows that leave an account unlocked are never followed by a blocked attempt, so they are dropped before the ordering.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 960 -> 839 s, shuffle 3.44 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3351 -> 2898 s, shuffle 21.46 -> 13.40 GB, spill 0.05 -> 0.00 GB, read 6.40 -> 4.62 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 879 -> 881 s, shuffle 3.42 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.79 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 334 -> 302 MB.

@@ -387,26 +387,22 @@ def lockout_intervals(replay: DataFrame) -> DataFrame:
 
     A lock starts at a BAD_IP or BAD_PASSWORD row with a deadline and
     takes the LOCKED rows that follow it until the account's next other
-    row. Every non-LOCKED row opens a segment; a running count of them (a
-    global scan, so an attacked account is not one task) numbers the
-    segments, and the segments opened by a lock start are the locks. An
-    account's first row is never LOCKED, so no segment mixes accounts.
+    row. Rows that leave the account unlocked are never followed by a
+    LOCKED one, so they are set aside first. A running count of the starts
+    (a global scan, so an attacked account is not one task) numbers the
+    locks. An account's first row is never LOCKED, so no lock mixes accounts.
     """
     from acctlens.operators.ordered import global_scan
-    rows = replay.where(F.col("user_id").isNotNull()
-                        & F.col("outcome").isin("LOCKED", "BAD_IP",
-                                                "BAD_PASSWORD", "SUCCESS"))
     is_start = (F.col("outcome").isin("BAD_IP", "BAD_PASSWORD")
                 & F.col("locked_until").isNotNull())
-    opens = (F.col("outcome") != "LOCKED").cast("long")
-    scanned = global_scan(
-        rows.withColumn("_start", is_start),
-        ["user_id", "attempted_at", "attempt_id"],
-        {"_seg": ("sum", opens, True)})
-    locks = (scanned.groupBy("_seg")
-             .agg(F.max(F.when(F.col("_start"), F.col("attempt_id"))).alias("lock_attempt_id"),
+    rows = replay.where(F.col("user_id").isNotNull()
+                        & (is_start | (F.col("outcome") == "LOCKED")))
+    scanned = global_scan(rows, ["user_id", "attempted_at", "attempt_id"],
+                          {"_lock": ("sum", is_start.cast("long"), True)})
+    locks = (scanned.groupBy("_lock")
+             .agg(F.max(F.when(is_start, F.col("attempt_id"))).alias("lock_attempt_id"),
                   F.min("user_id").alias("user_id"),
-                  F.min(F.when(F.col("_start"), F.col("attempted_at"))).alias("locked_at"),
+                  F.min(F.when(is_start, F.col("attempted_at"))).alias("locked_at"),
                   F.max_by("locked_until", order_key("attempted_at", "attempt_id"))
                   .alias("locked_until"),
                   F.count_if(F.col("outcome") == "LOCKED").alias("blocked_attempts")))

@@ -1,11 +1,11 @@
 """Jobs that must read their large tables without shuffling or re-reading them."""
 
 import itertools
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from acctlens.operators import accounts, keys, models, pseudonyms, quality, replay
+from acctlens.operators import accounts, keys, models, ordered, pseudonyms, quality, replay
 from acctlens.sources.schemas import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
@@ -100,3 +100,18 @@ def test_attempts_are_checked_once(spark):
     assert sorted((r.attempt_id, r.user_id, r.outcome) for r in judged.collect()) == [
         (1, 1, "BAD_IP"), (2, 2, "DISABLED"), (3, None, "UNKNOWN_USER"), (4, 3, "DISABLED"),
         (5, 1, "LOCKED"), (5, 1, "LOCKED")]
+
+
+def test_only_locks_are_put_in_order(spark, monkeypatch):
+    seen, scan = [], ordered.global_scan
+    monkeypatch.setattr(ordered, "global_scan", lambda df, *args: seen.append(df) or scan(df, *args))
+    late = NOON + timedelta(minutes=15)
+    rows = [(1, 7, NOON, "SUCCESS", None), (2, 7, NOON, "BAD_PASSWORD", None),
+            (3, 7, NOON, "BAD_IP", late), (4, 7, NOON, "LOCKED", late),
+            (5, 7, late, "SUCCESS", None), (6, 7, late, "BAD_PASSWORD", late),
+            (7, 8, NOON, "BAD_IP", late), (8, 8, NOON, "LOCKED", late),
+            (9, None, NOON, "UNKNOWN_USER", None), (10, 9, NOON, "DISABLED", None)]
+    locks = replay.lockout_intervals(spark.createDataFrame(rows, replay.REPLAY_SCHEMA))
+    assert sorted(map(tuple, locks.collect())) == [
+        (3, 7, NOON, late, 1), (6, 7, late, late, 0), (7, 8, NOON, late, 1)]
+    assert seen[0].count() == 5
