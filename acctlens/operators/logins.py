Login sessions: shuffle the log once, by account and day

Symptom: session_address_changes shuffled over ten times what it reads.
Evidence: 24 exchanges; the log was dealt out anew for copies, days, sessions and each summary: 780 MB written, 1017 read on 0.07 GB.
Fix: one exchange by account and day serves copies, sessions and changes; only days with rows near midnight, and sessions that change or may cross it, are shuffled further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1109 -> 571 s, shuffle 8.05 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.45 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4849 -> 2208 s, shuffle 49.38 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.69 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 1171 -> 538 s, shuffle 7.37 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.44 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -117,35 +117,48 @@ def login_failure_bursts(verified: DataFrame, n: int = 3,
 
 
 def sessions_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Log rows with an account, each once, with their ``session_start``.
+    """Log rows with an account, each once, with their ``_day`` and ``session_start``.
 
     A session ends when the account's next row comes more than
-    ``gap_minutes`` later. Rows are followed within an account's day. One
-    summary row per account and day carries open sessions over midnight, so
-    an account under a long attack is spread over its days.
+    ``gap_minutes`` later. Rows are followed within an account's day, so an
+    account under a long attack is spread over its days. Only days with rows
+    close to midnight are compared with the days around them. The result
+    stays partitioned by account and day.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    rows = (log.where(F.col("user_id").isNotNull()).distinct()
-            .withColumn("_day", F.to_date("attempted_at")))
+    # Copies share account and day, and the windows' order puts them side by side: one
+    # exchange and one sort serve to drop them and to follow the others.
+    order = ["user_id", "_day", "attempted_at", "sys_log_id"]
+    copies = Window.partitionBy(*order, *[c for c in log.columns if c not in order])
+    rows = (log.withColumn("_day", F.to_date("attempted_at"))
+            .where(F.col("user_id").isNotNull() & F.col("_day").isNotNull())
+            .repartition("user_id", "_day")
+            .withColumn("_copy", F.row_number().over(copies.orderBy("sys_log_id")))
+            .where(F.col("_copy") == 1).drop("_copy"))
     day = Window.partitionBy("user_id", "_day").orderBy("attempted_at", "sys_log_id")
     opens = F.col("attempted_at") > F.lag("attempted_at").over(day) + gap
     rows = rows.withColumn("_opened", F.when(opens, F.col("attempted_at")))
     days = Window.partitionBy("user_id").orderBy("_day")
+    reaches_out = ((F.to_date(F.col("_first") - gap) < F.col("_day"))
+                   | (F.to_date(F.col("_last") + gap) > F.col("_day")))
     daily = (rows.groupBy("user_id", "_day").agg(
         F.min("attempted_at").alias("_first"), F.max("attempted_at").alias("_last"),
         F.max("_opened").alias("_newest"))
+        .where(reaches_out)
         .withColumn("_before", F.lag("_last").over(days))
         .withColumn("_fresh", F.when(F.col("_before").isNull()
                                      | (F.col("_first") > F.col("_before") + gap),
                                      F.col("_first"))))
-    # What a day's first rows belong to: a session of their own, or the last one before.
+    # What a day's first rows belong to if they go on with the last session before.
     carried = F.last(F.coalesce("_newest", "_fresh"), ignorenulls=True).over(
         days.rowsBetween(Window.unboundedPreceding, -1))
-    daily = daily.select("user_id", "_day", F.coalesce("_fresh", carried).alias("_start"))
+    continued = (daily.withColumn("_start", carried).where(F.col("_fresh").isNull())
+                 .select("user_id", "_day", "_start"))
     return (rows.withColumn("_opened", F.max("_opened").over(day))
-            .join(daily, ["user_id", "_day"])
-            .withColumn("session_start", F.coalesce("_opened", "_start"))
-            .drop("_day", "_opened", "_start"))
+            .withColumn("_first", F.min("attempted_at").over(day))
+            .join(continued, ["user_id", "_day"], "left")
+            .withColumn("session_start", F.coalesce("_opened", "_start", "_first"))
+            .drop("_opened", "_start", "_first"))
 
 
 def login_sessions(sys_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -169,32 +182,45 @@ def session_address_changes(sys_log: DataFrame, gap_minutes: int = 30) -> DataFr
     """
     rows = sessions_of(sys_log.select("sys_log_id", "user_id", "attempted_at", "ip_address",
                                       "is_authenticated"), gap_minutes)
-    moment = F.struct("attempted_at", "sys_log_id")
     session = ["user_id", "session_start"]
-    # A day's rows stay in order in one window; its first row looks back through one
-    # summary row per day.
-    located = rows.where(F.col("ip_address").isNotNull()).withColumn(
-        "_day", F.to_date("attempted_at"))
-    day = Window.partitionBy(*session, "_day").orderBy("attempted_at", "sys_log_id")
-    days = Window.partitionBy(*session).orderBy("_day")
-    last = (located.groupBy(*session, "_day").agg(F.max_by("ip_address", moment).alias("_last"))
-            .select(*session, "_day", F.lag("_last").over(days).alias("_carried")))
-    before = F.coalesce(F.lag("ip_address").over(day), "_carried")
-    changes = (located.join(last, [*session, "_day"]).withColumn("_from", before)
-               .where(F.col("_from") != F.col("ip_address"))
-               .groupBy(*session).agg(
-                   F.count(F.lit(1)).alias("changes"),
-                   F.min(F.struct("attempted_at", "sys_log_id", "_from", "ip_address"))
-                   .alias("_first")))
-    ends = rows.groupBy(*session).agg(
-        F.max("attempted_at").alias("session_end"),
-        F.max(F.when(_ok(), moment)).alias("_success"))
-    return changes.join(ends, session).select(
-        *session, "session_end", "changes", F.col("_first.attempted_at").alias("changed_at"),
-        F.col("_first._from").alias("from_address"),
-        F.col("_first.ip_address").alias("to_address"),
-        F.coalesce(F.col("_success") >= F.struct("_first.attempted_at", "_first.sys_log_id"),
-                   F.lit(False)).alias("success_after"))
+    moment = F.struct("attempted_at", "sys_log_id")
+    located = F.struct("attempted_at", "sys_log_id", "ip_address")
+    change = F.struct("attempted_at", "sys_log_id", "_from", "ip_address")
+    has_address = F.col("ip_address").isNotNull()
+    changed = F.col("_from") != F.col("ip_address")
+    earlier = (Window.partitionBy("user_id", "_day", "session_start")
+               .orderBy("attempted_at", "sys_log_id").rowsBetween(Window.unboundedPreceding, -1))
+    parts = (rows.withColumn("_from", F.last("ip_address", ignorenulls=True).over(earlier))
+             .groupBy("user_id", "_day", "session_start").agg(
+                 F.max("attempted_at").alias("_end"),
+                 F.max(F.when(_ok(), moment)).alias("_success"),
+                 F.count_if(changed).alias("_changes"),
+                 F.min(F.when(changed, change)).alias("_change"),
+                 F.min(F.when(has_address, located)).alias("_head"),
+                 F.max(F.when(has_address, located)).alias("_tail")))
+    # A session's part of one day is complete, and of no interest without a change, unless
+    # the session may have begun earlier or go on after midnight.
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    parts = parts.where((F.col("_changes") > 0) | (F.to_date("session_start") < F.col("_day"))
+                        | (F.to_date(F.col("_end") + gap) > F.col("_day")))
+    days = (Window.partitionBy(*session).orderBy("_day")
+            .rowsBetween(Window.unboundedPreceding, -1))
+    overnight = F.when(F.col("_from") != F.col("_head.ip_address"), F.struct(
+        "_head.attempted_at", "_head.sys_log_id", "_from", "_head.ip_address"))
+    return (parts.withColumn("_from", F.last("_tail.ip_address", ignorenulls=True).over(days))
+            .withColumn("_overnight", overnight)
+            .groupBy(*session).agg(
+                F.max("_end").alias("session_end"), F.max("_success").alias("_success"),
+                (F.sum("_changes") + F.count("_overnight")).alias("changes"),
+                F.min(F.coalesce("_overnight", "_change")).alias("_first"))
+            .where(F.col("changes") > 0)
+            .select(*session, "session_end", "changes",
+                    F.col("_first.attempted_at").alias("changed_at"),
+                    F.col("_first._from").alias("from_address"),
+                    F.col("_first.ip_address").alias("to_address"),
+                    F.coalesce(F.col("_success") >= F.struct("_first.attempted_at",
+                                                             "_first.sys_log_id"),
+                               F.lit(False)).alias("success_after")))
 
 
 def credential_stuffing_ips(sys_log: DataFrame, min_emails: int = 5,

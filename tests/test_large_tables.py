@@ -1,11 +1,12 @@
 """Jobs that must read their large tables without shuffling or re-reading them."""
 
 import itertools
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
-from acctlens.operators import accounts, keys, models, ordered, pseudonyms, quality, replay
+from acctlens.operators import accounts, keys, logins, models, ordered, pseudonyms, quality, replay
 from acctlens.sources.schemas import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
@@ -115,3 +116,47 @@ def test_only_locks_are_put_in_order(spark, monkeypatch):
     assert sorted(map(tuple, locks.collect())) == [
         (3, 7, NOON, late, 1), (6, 7, late, late, 0), (7, 8, NOON, late, 1)]
     assert seen[0].count() == 5
+
+
+def _sessions(rows):
+    """Sessions of log rows, found one row after the other."""
+    found = {}
+    for row in sorted({r for r in rows if r[1] is not None and r[4] is not None},
+                      key=lambda r: (r[1], r[4], r[0])):
+        of_account = found.setdefault(row[1], [])
+        if not of_account or row[4] - of_account[-1][-1][4] > timedelta(minutes=30):
+            of_account.append([])
+        of_account[-1].append(row)
+    return [session for of_account in found.values() for session in of_account]
+
+
+def test_sessions_shuffle_the_log_once(spark):
+    # A made-up log: sessions that last for days, copies, rows without account, address or time.
+    dice, rows = random.Random(5), []
+    for user in (1, 2, 3, None):
+        at = NOON
+        for _ in range(250):
+            at += timedelta(minutes=dice.choice([0, 5, 20, 29, 30, 30] * 15 + [31]
+                                                + [400] * 15 * (user == 3)))
+            rows.append((len(rows), user, dice.choice([None, "10.0.0.1", "10.0.0.1", "10.0.0.2"]),
+                         "u@x.org", at, dice.choice([True, False, False, None])))
+    rows += rows[::3] + [(5000, 1, "10.0.0.1", "u@x.org", None, True)]
+    log = spark.createDataFrame(rows, SCHEMAS["sys_log"])
+    changes, sessions = {}, {}
+    for session in _sessions(rows):
+        key = session[0][1], session[0][4]
+        sessions[key] = (session[-1][4], len(session))
+        located = [r for r in session if r[2]]
+        moves = [(a, b) for a, b in itertools.pairwise(located) if a[2] != b[2]]
+        if moves:
+            (a, b), since = moves[0], session.index(moves[0][1])
+            changes[key] = (session[-1][4], len(moves), b[4], a[2], b[2],
+                            any(r[5] for r in session[since:]))
+    assert any(end.date() - start.date() > timedelta(days=1)
+               for (_, start), (end, *_) in changes.items())
+    found = logins.session_address_changes(log)
+    assert {tuple(r[:2]): tuple(r[2:]) for r in found.collect()} == changes
+    assert {tuple(r[:2]): tuple(r[2:4]) for r in logins.login_sessions(log).collect()} == sessions
+    plan = logins.session_address_changes(log)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2  # both by account and day, so shuffled once
+    assert "hashpartitioning(sys_log_id" not in _plan(logins.session_address_changes(log))
