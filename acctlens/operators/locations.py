Location check: verify passwords and read known addresses once

Symptom: login_location_check shuffled about five times what it reads.
Evidence: passwords were verified again for the lockout replay and for each use of the logins, and the log was searched for known addresses in every join; 500 MB written, 532 read on 0.10 GB.
Fix: the verified attempts are written once, without passwords, and used by the replay and the check; the known addresses are checkpointed once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1340 -> 1005 s, shuffle 6.17 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.03 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 304 -> 235 MB; at 6 GB of input CPU 6019 -> 3347 s, shuffle 38.81 -> 16.83 GB, spill 0.29 -> 0.00 GB, read 12.16 -> 6.13 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 873 -> 570 MB; with hot keys, at 1 GB of input CPU 1563 -> 943 s, shuffle 6.17 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.04 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 337 -> 302 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.operators.logins import known_addresses
+from acctlens.operators.ordered import _freeze
 
 ADDRESS_BITS = 32
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -71,7 +72,7 @@ def login_location_check(verified: DataFrame, sys_log: DataFrame, ip_ranges: Dat
     """
     logins = verified.where(F.col("password_ok") & F.col("is_active")).select(
         "attempt_id", "user_id", "ip_address")
-    known = known_addresses(sys_log)
+    known = _freeze(known_addresses(sys_log))  # four joins use it; the log is read once
     countries = address_countries(
         logins.select("ip_address").unionByName(known.select("ip_address")), ip_ranges)
     seen = F.lit(True)

@@ -365,21 +365,26 @@ def replay_judged(judged: DataFrame, partitions: int | None = None) -> DataFrame
             .unionByName(inactive_outcomes(judged)))
 
 
-def judge_attempts(users: DataFrame, sys_log: DataFrame,
-                   login_attempts: DataFrame) -> DataFrame:
-    """Attempts with account, password, address and active-flag checks."""
-    verified = login_verify_credentials(users, login_attempts)
+def judge_attempts(users: DataFrame, sys_log: DataFrame, login_attempts: DataFrame,
+                   verified: DataFrame | None = None) -> DataFrame:
+    """Attempts with account, password, address and active-flag checks.
+
+    ``verified`` is what :func:`login_verify_credentials` found, if it is at hand.
+    """
+    if verified is None:
+        verified = login_verify_credentials(users, login_attempts)
     return with_known_ip(verified, sys_log)
 
 
-def login_replay(users: DataFrame, sys_log: DataFrame,
-                 login_attempts: DataFrame) -> DataFrame:
+def login_replay(users: DataFrame, sys_log: DataFrame, login_attempts: DataFrame,
+                 verified: DataFrame | None = None) -> DataFrame:
     """Judge every attempt against accounts, known addresses and lockouts.
 
     Known addresses come from the supplied log and stay fixed for the
-    whole run; the outcomes do not write back into the log.
+    whole run; the outcomes do not write back into the log. ``verified`` is
+    that of :func:`judge_attempts`.
     """
-    return replay_judged(judge_attempts(users, sys_log, login_attempts))
+    return replay_judged(judge_attempts(users, sys_log, login_attempts, verified))
 
 
 def lockout_intervals(replay: DataFrame) -> DataFrame:

@@ -222,10 +222,13 @@ def login_failure_bursts(spark, root):
     return logins.login_failure_bursts(verified)
 
 
-def replay_table(spark, root) -> DataFrame:
-    """Run the lockout replay and write its outcomes as a table."""
+def replay_table(spark, root, verified: DataFrame | None = None) -> DataFrame:
+    """Run the lockout replay and write its outcomes as a table.
+
+    ``verified`` are the attempts with their password checks, if these are at hand.
+    """
     t = Tables(spark, root)
-    out = replay.login_replay(t.users, t.sys_log, t.login_attempts)
+    out = replay.login_replay(t.users, t.sys_log, t.login_attempts, verified)
     return _save(out, work_dir(spark, "login_replay"))
 
 
@@ -250,8 +253,12 @@ def login_location_check(spark, root):
     t = Tables(spark, root)
     ranges = spark.read.parquet(table_path(root, "ip_ranges"))
     verified = logins.login_verify_credentials(t.users, t.login_attempts)
+    # The replay and the location check both go on from the same password checks.
+    verified = _save(verified.select("attempt_id", "user_id", "attempted_at", "ip_address",
+                                     "password_ok", "is_active"),
+                     work_dir(spark, "verified_attempts"))
     return locations.login_location_check(verified, t.sys_log, ranges,
-                                          replay_table(spark, root))
+                                          replay_table(spark, root, verified))
 
 
 def _growing_log(spark: SparkSession, root: str, folder: str | None) -> GrowingTables:

@@ -90,3 +90,11 @@ def test_job_on_tables(spark, scale):
     want = want[want["attempt_id"].isin(got["attempt_id"])]
     assert dict(zip(located["attempt_id"], located["country_code"])) == dict(
         zip(want["attempt_id"], want["country_code"]))
+
+
+def test_password_checks_and_log_are_used_once(spark):
+    found = jobs.login_location_check(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "email_key" not in plan and "is_authenticated" not in plan
+    replay = jobs.login_replay(spark, data_dir("sf0.001")).select("attempt_id", "outcome")
+    assert found.select("attempt_id", "outcome").exceptAll(replay).count() == 0 < found.count()
